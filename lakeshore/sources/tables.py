@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 REMOVED_DIR = "_removed"
 
 
+def norm_path(path: str) -> str:
+    """One spelling per file: ``file:///x`` and ``file:/x`` both become ``file:/x``."""
+    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+
+
 def _is_local_file(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" not in path and os.path.isfile(local)
@@ -56,21 +61,21 @@ def removed_files(spark: SparkSession, root: str) -> list[str]:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return []
         raise
-    return [row.file_path for row in frame.select("file_path").distinct().collect()]
+    return [norm_path(row.file_path) for row in frame.select("file_path").distinct().collect()]
 
 
 def record_removed(spark: SparkSession, root: str, paths: list[str]) -> None:
     """Append file paths to the ``_removed`` side table of ``root``."""
     if not paths:
         return
-    frame = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    frame = spark.createDataFrame([(norm_path(p),) for p in paths], "file_path string")
     frame.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{REMOVED_DIR}")
 
 
 def live_files(spark: SparkSession, root: str) -> list[str]:
     """Data files of the table at ``root`` that no layout job has replaced."""
     gone = set(removed_files(spark, root))
-    return [f for f in spark.read.parquet(root).inputFiles() if f not in gone]
+    return [norm_path(f) for f in spark.read.parquet(root).inputFiles() if norm_path(f) not in gone]
 
 
 def read_live(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +83,8 @@ def read_live(spark: SparkSession, root: str) -> DataFrame:
     gone = removed_files(spark, root)
     if not gone:
         return spark.read.parquet(root)
-    files = [f for f in spark.read.parquet(root).inputFiles() if f not in set(gone)]
+    gone = set(gone)
+    files = [f for f in spark.read.parquet(root).inputFiles() if norm_path(f) not in gone]
     schema = spark.read.parquet(root).schema
     if not files:
         return spark.createDataFrame([], schema)
@@ -87,7 +93,7 @@ def read_live(spark: SparkSession, root: str) -> DataFrame:
 
 def data_files(spark: SparkSession, root: str) -> list[str]:
     """All data files under ``root``, replaced ones included."""
-    return list(spark.read.parquet(root).inputFiles())
+    return [norm_path(f) for f in spark.read.parquet(root).inputFiles()]
 
 
 def file_sizes(spark: SparkSession, root: str) -> DataFrame:
