@@ -101,7 +101,7 @@ UNION ALL SELECT * FROM county_cases WHERE date >= '2020-06-01'
 def copy_table(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the partitioned reports table with its partitioning and properties."""
     name, _ = cases_table(spark, folder)
-    catalog.set_properties(spark, name, {"owner": "health-data", "quality": "silver"})
+    catalog.set_properties(spark, name, {"data_owner": "health-data", "quality": "silver"})
     target = unique_name("cases_copy")
     catalog.copy_table(spark, name, target, scratch_path(spark, "cases-copy"))
     return spark.table(target).select("date", "county", "state", "fips", "cases", "deaths")
