@@ -342,3 +342,25 @@ def bloom_indexed_write(df: DataFrame, path: str, column: str, fpp: float = 0.05
      .option(f"parquet.bloom.filter.fpp#{column}", str(fpp))
      .parquet(path))
     return expected
+
+
+def append_with_auto_compact(spark: SparkSession, rows: DataFrame, root: str, partition_by: Sequence[str],
+                             target_bytes: int = 24 * 1024 * 1024, min_small_files: int = 50,
+                             bytes_per_row: float = 64.0) -> int:
+    """Append rows sized for ``target_bytes`` per file, then compact partitions full of small files.
+
+    Returns the number of partitions compacted after this append.
+    """
+    _sized_write(rows, root, partition_by, target_bytes, bytes_per_row, None, "append")
+    crowded = small_file_partitions(spark, root, partition_by, target_bytes, min_small_files)
+    values = crowded.select(*partition_by).collect()
+    if not values:
+        return 0
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for c in partition_by:
+            one = one & F.col(c).eqNullSafe(F.lit(v[c]))
+        cond = cond | one
+    compact_selected(spark, root, partition_by, threshold_bytes=target_bytes, where=cond, target_bytes=target_bytes)
+    return len(values)

@@ -140,3 +140,18 @@ def replace_slice(spark: SparkSession, name: str, column: str, low, high, recove
                if str(low) <= p[column] <= str(high) and p[column] not in refilled]
     catalog.drop_partitions(spark, name, emptied)
     return spark.table(name)
+
+
+def auto_compact(spark: SparkSession, folder: str, target_bytes: int = 24 * 1024 * 1024,
+                 min_small_files: int = 50) -> DataFrame:
+    """Append the change feed version by version to a table partitioned by state, compacting as it goes."""
+    from lakeshore.operators.changes import VERSION
+    from lakeshore.plans.cases import case_changes
+
+    changes = case_changes(spark, folder)
+    root = scratch_path(spark, "auto-compact")
+    versions = [r[0] for r in changes.select(VERSION).distinct().orderBy(VERSION).collect()]
+    for v in versions:
+        layout.append_with_auto_compact(spark, changes.where(F.col(VERSION) == v), root, ["state"],
+                                        target_bytes, min_small_files)
+    return tables.read_live(spark, root).select(*changes.columns)

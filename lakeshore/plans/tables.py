@@ -170,3 +170,14 @@ def projected_copy_at_version(spark: SparkSession, folder: str, version: int | N
     target = scratch_path(spark, "projected")
     writes.write_table(state.select(*columns), target, partition_by=[partition_by])
     return spark.read.parquet(target).select(*columns)
+
+
+def ingest_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the records of every valid request body; rejected requests go to a reject table."""
+    from lakeshore.session import table_path
+    from lakeshore.sources import ingest
+
+    work = scratch_path(spark, "ingest")
+    requests = spark.read.parquet(table_path(folder, "ingest_requests"))
+    ingest.ingest_json_arrays(requests, f"{work}/records", f"{work}/rejects")
+    return spark.read.parquet(f"{work}/records")

@@ -269,3 +269,41 @@ def stamp_time(stream: DataFrame, path: str, checkpoint: str, clock: dt.datetime
     """Copy a stream adding ``processed_at``: the micro-batch time, or a fixed ``clock``."""
     stamp = F.lit(clock).cast("timestamp") if clock else F.current_timestamp()
     runner.run_until_caught_up(runner.to_parquet(stream.withColumn("processed_at", stamp), path, checkpoint))
+
+
+# --------------------------------------------------------------------------- JSON-lines files
+
+def json_file_layers(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 7) -> DataFrame:
+    """Pick up new JSON-lines files and feed bronze, silver and a recomputed gold table.
+
+    Files arrive in ``landing/file_date=<date>/``. Bronze is a text stream of the lines with their
+    ``file_date`` and the file's modification time; silver parses bronze as a second stream with
+    the clickstream rules; after every silver micro-batch gold is recomputed in full from silver.
+    Files already seen are never read again (each stream's checkpoint records them).
+    Returns the final gold table.
+    """
+    lines = spark.readStream.format("text").option("maxFilesPerTrigger", str(files_per_trigger)).load(landing)
+    bronze = lines.select(F.col("value").cast("binary").alias("value"),
+                          F.col("_metadata.file_modification_time").alias("timestamp"),
+                          F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r"file_date=(\d{4}-\d{2}-\d{2})", 1))
+                          .alias("event_date"))
+    runner.run_until_caught_up(runner.to_parquet(bronze, f"{work}/bronze", f"{work}/cp-bronze"))
+    bronze_stream = spark.readStream.schema(spark.read.parquet(f"{work}/bronze").schema) \
+        .option("maxFilesPerTrigger", str(files_per_trigger)).parquet(f"{work}/bronze")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = medallion.silver(batch.select(F.lit(None).cast("binary").alias("key"), "value",
+                                             F.lit(None).cast("string").alias("topic"), "timestamp", "event_date"))
+        runner.write_batch(rows, f"{work}/silver", batch_id)
+        silver_now = runner.read_batches(spark, f"{work}/silver")
+        silver_now.transform(medallion.gold_daily_category_metrics).write.mode("overwrite") \
+            .parquet(f"{work}/gold/after={batch_id}")
+    runner.run_until_caught_up(runner.for_each_batch(bronze_stream, handle, f"{work}/cp-silver"))
+    return spark.read.parquet(latest_gold(spark, f"{work}/gold"))
+
+
+def latest_gold(spark: SparkSession, root: str) -> str:
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.parquet").load(root) \
+        .select(F.regexp_extract("path", r"/after=(\d+)/", 1).cast("long").alias("b")).agg(F.max("b")).first()[0]
+    return f"{root}/after={found}"
