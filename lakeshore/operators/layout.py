@@ -333,10 +333,15 @@ def clustering_keys(spark: SparkSession, name: str) -> list[str]:
 # --------------------------------------------------------------------------- Bloom filters
 
 def bloom_indexed_write(df: DataFrame, path: str, column: str, fpp: float = 0.05, headroom: float = 1.25) -> int:
-    """Write with a Parquet Bloom filter on ``column`` sized for ``headroom`` x its distinct values."""
+    """Write with a Parquet Bloom filter on ``column`` sized for ``headroom`` x its distinct values.
+
+    Dictionary encoding is turned off for that column only: the Parquet writer skips the Bloom
+    filter of a column chunk that it could encode entirely as a dictionary.
+    """
     distinct = df.agg(F.countDistinct(column)).first()[0] or 0
     expected = max(1, math.ceil(headroom * distinct))
     (df.write.mode("errorifexists")
+     .option(f"parquet.enable.dictionary#{column}", "false")
      .option(f"parquet.bloom.filter.enabled#{column}", "true")
      .option(f"parquet.bloom.filter.expected.ndv#{column}", str(expected))
      .option(f"parquet.bloom.filter.fpp#{column}", str(fpp))

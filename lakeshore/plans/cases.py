@@ -129,7 +129,8 @@ def merge_conditional(spark: SparkSession, folder: str) -> DataFrame:
 
 _STATE_AT_SQL = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC,
+    CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC) AS rn
   FROM case_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {v})
 SELECT date, county, state, fips, cases, deaths FROM ranked WHERE rn = 1 AND _change_type <> 'delete'
 """

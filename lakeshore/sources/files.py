@@ -16,11 +16,12 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, comment:
              empty_as_null: Sequence[str] | None = None) -> DataFrame:
     """Read CSV files with a header line, skipping comment lines, into the declared schema.
 
-    Empty fields read as null; ``empty_as_null`` also turns quoted empty strings of those columns
-    into null.
+    An unquoted empty field reads as null and a quoted empty field (``""``) as an empty string, so
+    a file written by :func:`sink_csv` reads back exactly; ``empty_as_null`` also turns empty
+    strings of those columns into null.
     """
     rows = (spark.read.schema(schema).option("header", "true").option("comment", comment)
-            .option("mode", "FAILFAST").csv(path))
+            .option("nullValue", "\u0000").option("mode", "FAILFAST").csv(path))
     for c in empty_as_null or []:
         rows = rows.withColumn(c, F.when(F.col(c) != F.lit(""), F.col(c)))
     return rows

@@ -198,7 +198,7 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     data = ch.data_columns(batch)
     rows = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE))
     value = F.struct(*[F.col(c) for c in data if c not in keys], F.col(ch.CHANGE_TYPE), F.col(ch.VERSION))
-    return (rows.groupBy(*keys).agg(F.max_by(value, F.col(ch.VERSION)).alias("_c"),
+    return (rows.groupBy(*keys).agg(F.max_by(value, ch.change_order()).alias("_c"),
                                     F.max(F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)).alias("_deleted"))
             .select(*[F.col(k) for k in keys], *[F.col("_c")[c].alias(c) for c in data if c not in keys],
                     F.col("_c")[ch.CHANGE_TYPE].alias(ch.CHANGE_TYPE), "_deleted"))
