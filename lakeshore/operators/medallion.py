@@ -22,14 +22,38 @@ def bronze(messages: DataFrame) -> DataFrame:
                            utc_date("timestamp").alias("event_date"))
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Give the CPU-heavy parse at least one task per core.
+
+    A batch read of a few large files (or of one file with a single row group) yields fewer input
+    partitions than cores; those rows are dealt round-robin across the cores first. Inputs that
+    already have enough partitions, and streams, are left as they are, so at scale this adds no
+    shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def classify(bronze_rows: DataFrame) -> DataFrame:
-    """Bronze rows plus the decoded text, the parsed payload and the rejection reason (null if kept)."""
-    text = payload_text("value")
-    parsed = parse_payload(text)
-    return (bronze_rows
-            .withColumn("_text", text)
-            .withColumn("_payload", parsed)
-            .withColumn("_reason", rejection_reason(F.col("value"), F.col("_text"), F.col("_payload"))))
+    """Bronze rows plus the decoded text, the parsed payload and the rejection reason (null if kept).
+
+    The payload is parsed once per row in a projection; the reason is then produced by a one-row
+    generator over that projection. A filter on the reason therefore stays above the parse: the
+    optimizer can neither push it below the shuffle that spreads the rows nor copy the JSON parse
+    into every reference to it.
+    """
+    bronze_rows = spread_for_parsing(bronze_rows)
+    cols = bronze_rows.columns
+    parsed = bronze_rows.select(*cols, payload_text("value").alias("_text"))
+    parsed = parsed.select(*cols, "_text", parse_payload(F.col("_text")).alias("_payload"))
+    reason = rejection_reason(F.col("value"), F.col("_text"), F.col("_payload"))
+    one = F.array(F.struct(F.col("_text").alias("_text"), F.col("_payload").alias("_payload"),
+                           reason.alias("_reason")))
+    return parsed.select(*cols, F.inline(one))
 
 
 def silver_from_classified(classified: DataFrame) -> DataFrame:
