@@ -220,10 +220,25 @@ def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str]
     return CompactReport(before, len(tables.live_files(spark, root)), len(chosen))
 
 
+def file_listing(spark: SparkSession, root: str, partition_by: Sequence[str]) -> DataFrame:
+    """Live data files with their sizes and partition values, from a storage listing (no file is opened)."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
+    listed = listed.where(~F.col("path").rlike(r"/_[^/]*/"))
+    gone = tables.removed_files(spark, root)
+    norm = F.regexp_replace("path", "^file:///", "file:/")
+    if gone:
+        listed = listed.where(~norm.isin(gone))
+    cols = [F.expr(f"nullif(reflect('java.net.URLDecoder', 'decode', "
+                   f"regexp_extract(path, '/{c}=([^/]*)/', 1), 'UTF-8'), '__HIVE_DEFAULT_PARTITION__')").alias(c)
+            for c in partition_by]
+    return listed.select(norm.alias("file_path"), F.col("length").alias("file_size"), *cols)
+
+
 def small_file_partitions(spark: SparkSession, root: str, partition_by: Sequence[str], target_bytes: int,
                           min_small_files: int) -> DataFrame:
     """Partitions holding at least ``min_small_files`` live files below ``target_bytes``."""
-    inv = _file_inventory(spark, root, partition_by)
+    inv = file_listing(spark, root, partition_by)
     return (inv.where(F.col("file_size") < F.lit(target_bytes)).groupBy(*partition_by)
             .agg(F.count(F.lit(1)).alias("small_files")).where(F.col("small_files") >= min_small_files))
 

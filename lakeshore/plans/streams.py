@@ -194,4 +194,4 @@ def case_change_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = pipelines.upsert_stream(_stream(spark, folder, "case_changes"), f"{work}/table",
                                    dated_cases(spark, folder), f"{work}/checkpoint", CASE_KEYS,
                                    ["cases", "deaths"])
-    return spark.read.parquet(pipelines.latest_version_path(spark, root))
+    return pipelines.read_upserted(spark, root)

@@ -25,11 +25,12 @@ def load_cases_partitioned(spark: SparkSession, cases: DataFrame, name: str, loc
     bad = typed.where(F.col("date").isNull()).count()
     if bad:
         raise quality.WriteRefused(f"{bad} rows have a null or unreadable date")
-    schema = StructType([StructField(f.name, f.dataType, f.name != "date") for f in typed.schema.fields])
-    catalog.create_table(spark, name, schema, location, partition_by=["date"])
-    typed.select(*[c for c in typed.columns if c != "date"], "date").repartition("date") \
-        .write.mode("append").format("parquet").insertInto(name)
-    spark.catalog.refreshTable(name)
+    if catalog.table_exists(spark, name):
+        raise ValueError(f"table {name} already exists")
+    ordered = typed.select(*[c for c in typed.columns if c != "date"], "date")
+    ordered.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(location)
+    schema = StructType([StructField(f.name, f.dataType, f.name != "date") for f in ordered.schema.fields])
+    catalog.adopt_parquet(spark, name, location, schema, ["date"])
     return spark.table(name).select(*cases.columns)
 
 

@@ -109,13 +109,30 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def save_as_table(df: DataFrame, name: str, location: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None) -> None:
-    """``saveAsTable`` at an explicit location; ``mode`` error fails on an existing table, ignore keeps it."""
-    writer = df.write.format("parquet").mode(mode).option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    if properties and df.sparkSession.catalog.tableExists(name):
-        set_properties(df.sparkSession, name, properties)
+    """``saveAsTable`` at an explicit location; ``mode`` error fails on an existing table, ignore keeps it.
+
+    A partitioned table is written as files first and then registered with one
+    ``RECOVER PARTITIONS``, which lists the folders in parallel instead of adding partitions one
+    by one.
+    """
+    spark = df.sparkSession
+    if partition_by and mode in ("errorifexists", "error", "ignore"):
+        if table_exists(spark, name):
+            if mode == "ignore":
+                return
+            raise ValueError(f"table {name} already exists")
+        ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+        ordered.write.format("parquet").mode("errorifexists").partitionBy(*partition_by).save(location)
+        _register_existing(spark, name, ordered.schema, location, partition_by)
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
+    else:
+        writer = df.write.format("parquet").mode(mode).option("path", location)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(name)
+    if properties and spark.catalog.tableExists(name):
+        set_properties(spark, name, properties)
 
 
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
@@ -202,6 +219,7 @@ def _register_existing(spark: SparkSession, name: str, schema: StructType, locat
                        partition_by: Sequence[str]) -> None:
     if table_exists(spark, name):
         raise ValueError(f"table {name} already exists")
-    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" + ("" if f.nullable else " NOT NULL")
+                     for f in schema.fields)
     parts = ", ".join(quote_ident(c) for c in partition_by)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION {sql_literal(location)}")

@@ -193,44 +193,61 @@ def fanout(changes: DataFrame, all_path: str, deletes_path: str, checkpoint: str
     runner.run_until_caught_up(runner.for_each_batch(changes, handle, checkpoint))
 
 
+KEY_VERSION, TOMBSTONE = "_key_version", "_tombstone"
+
+
 def reduce_batch(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: the latest change of the batch and whether the batch deleted the key before it."""
+    """Per key: the latest change of the batch, its version, and whether the batch deleted the key."""
     data = ch.data_columns(batch)
     rows = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE))
     value = F.struct(*[F.col(c) for c in data if c not in keys], F.col(ch.CHANGE_TYPE), F.col(ch.VERSION))
     return (rows.groupBy(*keys).agg(F.max_by(value, ch.change_order()).alias("_c"),
                                     F.max(F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)).alias("_deleted"))
             .select(*[F.col(k) for k in keys], *[F.col("_c")[c].alias(c) for c in data if c not in keys],
-                    F.col("_c")[ch.CHANGE_TYPE].alias(ch.CHANGE_TYPE), "_deleted"))
+                    F.col("_c")[ch.CHANGE_TYPE].alias(ch.CHANGE_TYPE), F.col("_c")[ch.VERSION].alias(ch.VERSION),
+                    "_deleted"))
+
+
+def _on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str = ""):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[prefix + k])
+    return cond
 
 
-def upsert_batch(target: DataFrame, reduced: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """Apply one reduced batch to the target rows as if its versions were merged in order.
+def upsert_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
+    """Apply one micro-batch of changes to a versioned target, as if merged in version order.
 
-    A key whose last change is a delete disappears. A key deleted earlier in the batch and written
-    again ends as one row. Otherwise matched rows take the new values and an unmatched key is
-    inserted once.
+    Target rows carry the version of the last change applied to their key (``_key_version``) and
+    deleted keys stay as tombstones, so a change not newer than what a key has already seen is
+    ignored however batches are cut or replayed. Per key, among the newer changes: a final delete
+    leaves a tombstone; a key deleted earlier in the batch and written again ends as one row;
+    otherwise matched rows take the new values and an unmatched key is inserted once.
     """
-    cols = target.columns
+    data = [c for c in target.columns if c not in (KEY_VERSION, TOMBSTONE)]
+    seen = target.groupBy(*keys).agg(F.max(KEY_VERSION).alias("_seen"))
+    rel = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE))
+    fresh = (rel.join(seen, _on(rel, seen, keys), "left")
+             .where(seen["_seen"].isNull() | (rel[ch.VERSION] > seen["_seen"])).select(*[rel[c] for c in rel.columns]))
+    reduced = reduce_batch(fresh, keys)
     src = reduced.select(*[F.col(c).alias("_s_" + c) for c in reduced.columns])
-    on = F.lit(True)
-    for k in keys:
-        on = on & target[k].eqNullSafe(src["_s_" + k])
-    hit = target.withColumn("_t", F.lit(True)).join(src, on, "left")
-    is_hit = F.col("_s_" + ch.CHANGE_TYPE).isNotNull()
-    survivors = hit.where(~is_hit | ((F.col("_s_" + ch.CHANGE_TYPE) != F.lit(ch.DELETE))
-                                     & ~F.col("_s__deleted")))
-    updated = survivors.select(*[F.when(is_hit & F.lit(c in update), F.col("_s_" + c)).otherwise(F.col(c)).alias(c)
-                                 for c in cols])
-    present = target.select(*keys).distinct()
-    fresh_on = F.lit(True)
-    for k in keys:
-        fresh_on = fresh_on & reduced[k].eqNullSafe(present[k])
-    unmatched = reduced.join(present, fresh_on, "left_anti")
-    restarted = reduced.where(F.col("_deleted")).join(present, fresh_on, "left_semi")
-    inserts = (unmatched.unionByName(restarted)
-               .where(F.col(ch.CHANGE_TYPE) != F.lit(ch.DELETE)).select(*cols))
-    return updated.unionByName(inserts)
+    joined = target.join(src, _on(target, src, keys, "_s_"), "left")
+    hit = F.col("_s_" + ch.CHANGE_TYPE).isNotNull()
+    untouched = joined.where(~hit).select(*target.columns)
+    updated = (joined.where(hit & ~F.col(TOMBSTONE) & ~F.col("_s__deleted")
+                            & (F.col("_s_" + ch.CHANGE_TYPE) != F.lit(ch.DELETE)))
+               .select(*[(F.col("_s_" + c) if c in update else F.col(c)).alias(c) for c in data],
+                       F.col("_s_" + ch.VERSION).alias(KEY_VERSION), F.lit(False).alias(TOMBSTONE)))
+    live_keys = target.where(~F.col(TOMBSTONE)).select(*keys).distinct()
+    writes_row = reduced.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.DELETE))
+    singles = (writes_row.join(live_keys, _on(writes_row, live_keys, keys), "left_anti")
+               .unionByName(writes_row.where(F.col("_deleted"))
+                            .join(live_keys, _on(writes_row, live_keys, keys), "left_semi")))
+    singles = singles.select(*data, F.col(ch.VERSION).alias(KEY_VERSION), F.lit(False).alias(TOMBSTONE))
+    tombs = reduced.where(F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)).select(
+        *[F.col(c) if c in keys else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in data],
+        F.col(ch.VERSION).alias(KEY_VERSION), F.lit(True).alias(TOMBSTONE))
+    return untouched.unionByName(updated).unionByName(singles).unionByName(tombs)
 
 
 def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, checkpoint: str,
@@ -239,21 +256,26 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
 
     Versions live in ``<target_root>/v=<batch id>``; a batch reads the newest version below its own
     id and writes its own, so the target is never overwritten while it is read and a replayed batch
-    rewrites the same version from the same input. Returns the root.
+    rewrites the same version from the same input. Read the result with :func:`read_upserted`.
     """
     spark = changes.sparkSession
     if not _exists(spark, f"{target_root}/v=-1"):
-        initial.write.mode("overwrite").parquet(f"{target_root}/v=-1")
+        (initial.withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
+         .write.mode("overwrite").parquet(f"{target_root}/v=-1"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        base = latest_version_path(spark, target_root, below=batch_id)
-        current = spark.read.parquet(base)
-        upsert_batch(current, reduce_batch(batch, keys), keys, update) \
-            .write.mode("overwrite").parquet(f"{target_root}/v={batch_id}")
+        current = spark.read.parquet(latest_version_path(spark, target_root, below=batch_id))
+        upsert_batch(current, batch, keys, update).write.mode("overwrite").parquet(f"{target_root}/v={batch_id}")
     runner.run_until_caught_up(runner.for_each_batch(changes, handle, checkpoint))
     return target_root
 
 
+def read_upserted(spark: SparkSession, target_root: str) -> DataFrame:
+    """Current rows of a table maintained by :func:`upsert_stream` (tombstones left out)."""
+    rows = spark.read.parquet(latest_version_path(spark, target_root))
+    return rows.where(~F.col(TOMBSTONE)).drop(KEY_VERSION, TOMBSTONE)
+
+
 def latest_version_path(spark: SparkSession, root: str, below: int | None = None) -> str:
     """Folder of the newest table version under ``root`` (optionally below a batch id)."""
     versions = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \

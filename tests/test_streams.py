@@ -43,9 +43,11 @@ def test_upsert_stream_equals_ordered_merges(spark):
     _feed(spark, src, [_row(1, "A", 1, 9, "update_postimage", 0), _row(3, "C", 3, 1, "insert", 0)])
     _feed(spark, src, [_row(1, "A", 1, 9, "delete", 1), _row(1, "A", 1, 11, "insert", 2),
                        _row(2, "B", None, 7, "delete", 2), _row(4, "D", 4, 1, "delete", 2)])
+    # a late file carrying an older change must not undo newer ones
+    _feed(spark, src, [_row(1, "A", 1, 3, "update_postimage", 0), _row(2, "B", None, 8, "insert", 1)])
     feed = read_stream(spark, src, SCHEMA, maxFilesPerTrigger="1")
     root = pipelines.upsert_stream(feed, f"{work}/table", target, f"{work}/cp", KEYS, ["cases", "deaths"])
-    out = sorted(tuple(r) for r in spark.read.parquet(pipelines.latest_version_path(spark, root)).collect())
+    out = sorted(tuple(r) for r in pipelines.read_upserted(spark, root).collect())
     assert out == [(dt.date(2020, 3, 1), "A", "S", 1, 11, 0), (dt.date(2020, 3, 3), "C", "S", 3, 1, 0)]
 
 
