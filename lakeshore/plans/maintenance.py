@@ -155,3 +155,18 @@ def auto_compact(spark: SparkSession, folder: str, target_bytes: int = 24 * 1024
         layout.append_with_auto_compact(spark, changes.where(F.col(VERSION) == v), root, ["state"],
                                         target_bytes, min_small_files)
     return tables.read_live(spark, root).select(*changes.columns)
+
+
+def reorder_columns(spark: SparkSession, folder: str, indexed: int = 2) -> DataFrame:
+    """Move cases first and deaths after it; statistics written afterwards cover the new first columns."""
+    from lakeshore.operators.relational import move_column
+
+    moved = county_cases(spark, folder).transform(lambda d: move_column(d, "cases", first=True)) \
+        .transform(lambda d: move_column(d, "deaths", after="cases"))
+    root = scratch_path(spark, "reordered")
+    writes.write_table(moved, root)
+    layout.collect_file_stats(spark, root, n=indexed)
+    return spark.read.parquet(root)
+
+
+REORDER_COLUMNS_SQL = "SELECT cases, deaths, date, county, state, fips FROM county_cases"
