@@ -200,3 +200,15 @@ def replace_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPLACE_TABLE_SQL = "SELECT DISTINCT state, county, fips FROM county_cases"
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Read current rows by table name: the reports registered as a view and read with ``spark.table``."""
+    from lakeshore.session import unique_name
+
+    name = unique_name("county_cases_view")
+    county_cases(spark, folder).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+SCAN_TABLE_SQL = "SELECT * FROM county_cases"

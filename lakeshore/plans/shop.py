@@ -128,3 +128,28 @@ def cluster_by(spark: SparkSession, folder: str) -> DataFrame:
     layout.cluster_table(spark, spark.table(name), name, scratch_path(spark, "unclustered"), [])
     return spark.table(name)
 
+
+
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Read Parquet by path through SQL: the file is exposed as a view and queried by name."""
+    view = unique_name("shop_events_view")
+    spark.read.parquet(table_path(folder, "shop_events")).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT * FROM {view}")
+
+
+SCAN_PARQUET_SQL = "SELECT * FROM shop_events"
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Select, rename, derive and drop columns in one projection (pruned at the Parquet scan)."""
+    return (shop_events(spark, folder)
+            .select(F.col("event_time").alias("event_at"), "event_type", "product_id", "price", "user_id",
+                    F.to_date(F.substring("event_time", 1, 10)).alias("event_date"),
+                    (F.col("event_type") == F.lit("purchase")).alias("is_purchase")))
+
+
+PROJECT_COLUMNS_SQL = """
+SELECT event_time AS event_at, event_type, product_id, price, user_id,
+  CAST(substr(event_time, 1, 10) AS DATE) AS event_date, event_type = 'purchase' AS is_purchase
+FROM shop_events
+"""
