@@ -67,7 +67,7 @@ def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "dedupe")
     messages = _stream(spark, folder, "topic_messages")
     pipelines.dedupe_redeliveries(messages, f"{work}/table", f"{work}/checkpoint")
-    return _batch_rows(spark, f"{work}/table", messages.schema)
+    return pipelines.read_first_arrivals(spark, f"{work}/table", messages.columns)
 
 
 def _silver_of_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,25 +61,43 @@ def typed_ingest(messages: DataFrame, path: str, checkpoint: str, fail_fast: boo
     runner.run_until_caught_up(runner.to_parquet(rows, path, checkpoint, partition_by=["event_type"]))
 
 
+def message_digest() -> "Column":
+    """SHA-256 of (key, value) with null markers: the identity of a message's copies."""
+    def part(c: str):
+        return F.coalesce(F.concat(F.lit(b"\x01"), F.col(c)), F.lit(b"\x00"))
+    return F.sha2(F.concat(part("key"), F.lit(b"|"), part("value")), 256)
+
+
+DEDUPE_ORDER = ["timestamp", "partition", "offset", "topic"]
+
+
 def dedupe_redeliveries(messages: DataFrame, path: str, checkpoint: str) -> None:
     """Keep the first arrival of each (key, value): earliest time, then partition, then offset.
 
-    Copies inside a micro-batch are reduced with ``min_by``; copies of messages already emitted by
-    earlier batches are removed with a hash anti join on (key, value) against the output.
+    Copies are grouped by a SHA-256 digest of key and value. A streaming ``min_by`` aggregation
+    keeps the earliest copy per digest in Spark's state store (JVM side, spilled by the state store
+    provider); in update mode each micro-batch emits only the digests whose earliest copy changed,
+    written under its batch id. :func:`read_first_arrivals` takes the earliest emitted copy per
+    digest, so the result is exact however far apart copies arrive, and each batch costs work in
+    proportion to its own rows.
     """
-    spark = messages.sparkSession
     cols = messages.columns
+    order = F.struct(*[F.col(c) for c in DEDUPE_ORDER])
+    best = (messages.withColumn("_digest", message_digest())
+            .groupBy("_digest").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_m"))
+            .select("_digest", "_m.*"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rank = F.struct("timestamp", "partition", "offset")
-        first = (batch.groupBy("key", "value").agg(F.min_by(F.struct(*cols), rank).alias("_m"))
-                 .select("_m.*"))
-        if _exists(spark, path):
-            earlier = spark.read.parquet(path).where(F.col(runner.BATCH_COLUMN) < batch_id).select("key", "value")
-            first = first.join(earlier, [first["key"].eqNullSafe(earlier["key"]),
-                                         first["value"].eqNullSafe(earlier["value"])], "left_anti")
-        runner.write_batch(first.select(*cols), path, batch_id)
-    runner.run_until_caught_up(runner.for_each_batch(messages, handle, checkpoint))
+        runner.write_batch(batch, path, batch_id)
+    runner.run_until_caught_up(runner.for_each_batch(best, handle, checkpoint, output_mode="update"))
+
+
+def read_first_arrivals(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The deduplicated messages written by :func:`dedupe_redeliveries`."""
+    rows = spark.read.parquet(path)
+    order = F.struct(*[F.col(c) for c in DEDUPE_ORDER])
+    return (rows.groupBy("_digest").agg(F.min_by(F.struct(*[F.col(c) for c in columns]), order).alias("_m"))
+            .select("_m.*"))
 
 
 def hourly_counts(silver_stream: DataFrame, path: str, checkpoint: str, lateness: str = "4 days") -> None:

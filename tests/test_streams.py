@@ -85,3 +85,23 @@ def test_change_order_prefers_delete_within_version(spark):
     rows = [_row(1, "A", 1, 5, "update_postimage", 1), _row(1, "A", 1, 5, "delete", 1), _row(1, "A", 1, 4, "insert", 0)]
     h = spark.createDataFrame(rows, SCHEMA)
     assert ch.as_of_version(h, KEYS, 1).count() == 0
+
+
+def test_dedupe_keeps_earliest_copy_across_batches(spark):
+    work = scratch_path(spark, "dedupe")
+    src = f"{work}/msgs"
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    t = dt.datetime(2024, 1, 1)
+    # Made-up broker messages: copies of one payload arrive in three files, the earliest one last.
+    spark.createDataFrame([(b"1", b"a", "t", 0, 5, t + dt.timedelta(minutes=5), 0),
+                           (None, b"b", "t", 1, 1, t, 0)], schema).coalesce(1).write.parquet(src)
+    spark.createDataFrame([(b"1", b"a", "t.retry", 2, 9, t + dt.timedelta(minutes=9), 0),
+                           (None, None, "t", 1, 2, t, 0)], schema).coalesce(1).write.mode("append").parquet(src)
+    spark.createDataFrame([(b"1", b"a", "t", 3, 1, t + dt.timedelta(minutes=1), 0),
+                           (None, None, "t", 0, 7, t, 0)], schema).coalesce(1).write.mode("append").parquet(src)
+    stream = read_stream(spark, src, schema, maxFilesPerTrigger="1")
+    pipelines.dedupe_redeliveries(stream, f"{work}/out", f"{work}/cp")
+    got = sorted(((r.key, r.value, r.partition, r.offset) for r in
+                  pipelines.read_first_arrivals(spark, f"{work}/out", stream.columns).collect()), key=repr)
+    assert got == sorted([(b"1", b"a", 3, 1), (None, b"b", 1, 1), (None, None, 0, 7)], key=repr)
