@@ -193,5 +193,5 @@ def case_change_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "upsert")
     root = pipelines.upsert_stream(_stream(spark, folder, "case_changes"), f"{work}/table",
                                    dated_cases(spark, folder), f"{work}/checkpoint", CASE_KEYS,
-                                   ["cases", "deaths"])
-    return pipelines.read_upserted(spark, root)
+                                   ["cases", "deaths"], partition_by="date")
+    return pipelines.read_upserted(spark, root).select("date", "county", "state", "fips", "cases", "deaths")

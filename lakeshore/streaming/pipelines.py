@@ -237,21 +237,35 @@ def upsert_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str], updat
     """Apply one micro-batch of changes to a versioned target, as if merged in version order.
 
     Target rows carry the version of the last change applied to their key (``_key_version``) and
-    deleted keys stay as tombstones, so a change not newer than what a key has already seen is
-    ignored however batches are cut or replayed. Per key, among the newer changes: a final delete
-    leaves a tombstone; a key deleted earlier in the batch and written again ends as one row;
-    otherwise matched rows take the new values and an unmatched key is inserted once.
+    deleted keys stay as tombstones. Per key, among the changes newer than that version: a final
+    delete leaves a tombstone; a key deleted earlier and written again ends as one row; otherwise
+    matched rows take the new values and an unmatched key is inserted once. A change not newer than
+    the key's version changes no values, but a late delete still collapses the key's repeated rows
+    to one, as it would have done in version order.
     """
     data = [c for c in target.columns if c not in (KEY_VERSION, TOMBSTONE)]
     seen = target.groupBy(*keys).agg(F.max(KEY_VERSION).alias("_seen"))
     rel = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE))
-    fresh = (rel.join(seen, _on(rel, seen, keys), "left")
-             .where(seen["_seen"].isNull() | (rel[ch.VERSION] > seen["_seen"])).select(*[rel[c] for c in rel.columns]))
+    with_seen = rel.join(seen, _on(rel, seen, keys), "left").select(*[rel[c] for c in rel.columns], seen["_seen"])
+    is_fresh = F.col("_seen").isNull() | (F.col(ch.VERSION) > F.col("_seen"))
+    fresh = with_seen.where(is_fresh).drop("_seen")
+    late_deletes = (with_seen.where(~is_fresh & (F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)))
+                    .select(*keys).distinct().withColumn("_late_delete", F.lit(True)))
     reduced = reduce_batch(fresh, keys)
+    reduced = (reduced.join(late_deletes, _on(reduced, late_deletes, keys), "left")
+               .select(*[reduced[c] for c in reduced.columns if c != "_deleted"],
+                       (reduced["_deleted"] | F.coalesce(late_deletes["_late_delete"], F.lit(False))).alias("_deleted")))
     src = reduced.select(*[F.col(c).alias("_s_" + c) for c in reduced.columns])
     joined = target.join(src, _on(target, src, keys, "_s_"), "left")
     hit = F.col("_s_" + ch.CHANGE_TYPE).isNotNull()
-    untouched = joined.where(~hit).select(*target.columns)
+    not_hit = joined.where(~hit).select(*target.columns)
+    collapse = late_deletes.join(reduced.select(*keys), _on(late_deletes, reduced, keys), "left_anti")
+    plain = not_hit.join(collapse, _on(not_hit, collapse, keys), "left_anti")
+    to_collapse = not_hit.join(collapse, _on(not_hit, collapse, keys), "left_semi")
+    rest = [c for c in target.columns if c not in keys]
+    collapsed = (to_collapse.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]),
+                                                         F.struct(*[F.col(c) for c in rest])).alias("_r"))
+                 .select(*keys, *[F.col("_r")[c].alias(c) for c in rest]).select(*target.columns))
     updated = (joined.where(hit & ~F.col(TOMBSTONE) & ~F.col("_s__deleted")
                             & (F.col("_s_" + ch.CHANGE_TYPE) != F.lit(ch.DELETE)))
                .select(*[(F.col("_s_" + c) if c in update else F.col(c)).alias(c) for c in data],
@@ -265,32 +279,45 @@ def upsert_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str], updat
     tombs = reduced.where(F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)).select(
         *[F.col(c) if c in keys else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in data],
         F.col(ch.VERSION).alias(KEY_VERSION), F.lit(True).alias(TOMBSTONE))
-    return untouched.unionByName(updated).unionByName(singles).unionByName(tombs)
+    return plain.unionByName(collapsed).unionByName(updated).unionByName(singles).unionByName(tombs)
 
 
 def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, checkpoint: str,
-                  keys: Sequence[str], update: Sequence[str]) -> str:
-    """Merge a change stream into a table, one new table version per micro-batch.
-
-    Versions live in ``<target_root>/v=<batch id>``; a batch reads the newest version below its own
-    id and writes its own, so the target is never overwritten while it is read and a replayed batch
-    rewrites the same version from the same input. Read the result with :func:`read_upserted`.
+                  keys: Sequence[str], update: Sequence[str], partition_by: str) -> str:
+    """Merge a change stream into a table partitioned by ``partition_by`` (one of the keys).
+
+    Each micro-batch rewrites only the partitions its changes touch. Their new contents are first
+    written to ``_staging/batch=<id>`` with a completion marker, then swapped in by Spark's dynamic
+    partition overwrite; the target is never overwritten from a plan that reads it, and a replayed
+    batch redoes the swap from its staged rows. Each key's applied version and tombstones make a
+    late or repeated change a no-op. Read the result with :func:`read_upserted`.
     """
+    if partition_by not in keys:
+        raise ValueError("the partition column must be one of the keys")
     spark = changes.sparkSession
-    if not _exists(spark, f"{target_root}/v=-1"):
+    if not _exists(spark, target_root):
         (initial.withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
-         .write.mode("overwrite").parquet(f"{target_root}/v=-1"))
+         .repartition(partition_by).write.partitionBy(partition_by).parquet(target_root))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(latest_version_path(spark, target_root, below=batch_id))
-        upsert_batch(current, batch, keys, update).write.mode("overwrite").parquet(f"{target_root}/v={batch_id}")
+        staging = f"{target_root}/_staging/batch={batch_id}"
+        marker = f"{target_root}/_staging/done={batch_id}"
+        if not _exists(spark, marker):
+            touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+            current = spark.read.parquet(target_root)
+            current = current.where(F.col(partition_by).isin(touched)) if touched else current.limit(0)
+            upsert_batch(current, batch, keys, update).write.mode("overwrite").parquet(staging)
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+        staged = spark.read.parquet(staging)
+        (staged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(target_root))
     runner.run_until_caught_up(runner.for_each_batch(changes, handle, checkpoint))
     return target_root
 
 
 def read_upserted(spark: SparkSession, target_root: str) -> DataFrame:
     """Current rows of a table maintained by :func:`upsert_stream` (tombstones left out)."""
-    rows = spark.read.parquet(latest_version_path(spark, target_root))
+    rows = spark.read.parquet(target_root)
     return rows.where(~F.col(TOMBSTONE)).drop(KEY_VERSION, TOMBSTONE)
 
 

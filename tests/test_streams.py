@@ -46,8 +46,10 @@ def test_upsert_stream_equals_ordered_merges(spark):
     # a late file carrying an older change must not undo newer ones
     _feed(spark, src, [_row(1, "A", 1, 3, "update_postimage", 0), _row(2, "B", None, 8, "insert", 1)])
     feed = read_stream(spark, src, SCHEMA, maxFilesPerTrigger="1")
-    root = pipelines.upsert_stream(feed, f"{work}/table", target, f"{work}/cp", KEYS, ["cases", "deaths"])
-    out = sorted(tuple(r) for r in pipelines.read_upserted(spark, root).collect())
+    root = pipelines.upsert_stream(feed, f"{work}/table", target, f"{work}/cp", KEYS, ["cases", "deaths"],
+                                   partition_by="date")
+    out = sorted(tuple(r) for r in pipelines.read_upserted(spark, root)
+                 .select("date", "county", "state", "fips", "cases", "deaths").collect())
     assert out == [(dt.date(2020, 3, 1), "A", "S", 1, 11, 0), (dt.date(2020, 3, 3), "C", "S", 3, 1, 0)]
 
 
@@ -105,3 +107,42 @@ def test_dedupe_keeps_earliest_copy_across_batches(spark):
     got = sorted(((r.key, r.value, r.partition, r.offset) for r in
                   pipelines.read_first_arrivals(spark, f"{work}/out", stream.columns).collect()), key=repr)
     assert got == sorted([(b"1", b"a", 3, 1), (None, b"b", 1, 1), (None, None, 0, 7)], key=repr)
+
+
+def sequential_merge(target_rows, change_rows):
+    """Plain-Python statement of merging each version in turn (before-images ignored)."""
+    import collections
+
+    table = collections.defaultdict(list)
+    for r in target_rows:
+        table[(r.fips, r.date, r.county, r.state)].append([r.date, r.county, r.state, r.fips, r.cases, r.deaths])
+    rank = {"insert": 1, "update_postimage": 2, "delete": 3}
+    by_version = collections.defaultdict(dict)
+    for c in change_rows:
+        if c._change_type == "update_preimage":
+            continue
+        key = (c.fips, c.date, c.county, c.state)
+        old = by_version[c._commit_version].get(key)
+        if old is None or rank[c._change_type] >= rank[old._change_type]:
+            by_version[c._commit_version][key] = c
+    for v in sorted(by_version):
+        for key, c in by_version[v].items():
+            if c._change_type == "delete":
+                table.pop(key, None)
+            elif table.get(key):
+                for row in table[key]:
+                    row[4], row[5] = c.cases, c.deaths
+            else:
+                table[key] = [[c.date, c.county, c.state, c.fips, c.cases, c.deaths]]
+    return collections.Counter(tuple(r) for rows in table.values() for r in rows)
+
+
+def test_case_upsert_stream_equals_sequential_merge(spark, small):
+    import collections
+
+    from lakeshore.plans import streams
+    from lakeshore.plans.cases import case_changes, dated_cases
+
+    expected = sequential_merge(dated_cases(spark, small).collect(), case_changes(spark, small).collect())
+    got = collections.Counter(tuple(r) for r in streams.case_change_upsert_stream(spark, small).collect())
+    assert got == expected
