@@ -191,11 +191,45 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
     rows = tables.read_live(spark, root)
     _sized_write(rows, target_root, partition_by, target_bytes, bytes_per_row, spread, "errorifexists")
     inventory.unpersist()
-    after = len(tables.data_files(spark, target_root))
+    merge_leftovers(spark, target_root, partition_by, target_bytes, bytes_per_row)
+    after = len(tables.live_files(spark, target_root))
     collect_file_stats(spark, target_root)
     return CompactReport(totals.files, after, totals.files)
 
 
+def merge_leftovers(spark: SparkSession, root: str, partition_by: Sequence[str], target_bytes: int,
+                    bytes_per_row: float, max_rounds: int = 8) -> int:
+    """Merge the part-filled files that a spread write leaves, until in every partition the two
+    smallest files together exceed the target.
+
+    Each round rewrites only partitions that still break the rule, and only their files below the
+    target; a round spreads large leftovers over several tasks again, so the leftover volume
+    shrinks about eightfold per round. Returns the number of rounds run.
+    """
+    schema = spark.read.parquet(root).schema
+    for done in range(max_rounds):
+        listing = file_listing(spark, root, partition_by).where(F.col("file_size") < F.lit(target_bytes)).cache()
+        sizes = listing.groupBy(*partition_by).agg(F.array_sort(F.collect_list("file_size")).alias("_s"),
+                                                   F.sum("file_size").alias("_bytes"))
+        crowded = sizes.where((F.size("_s") >= 2) & (F.col("_s")[0] + F.col("_s")[1] <= F.lit(target_bytes)))
+        crowded = crowded.select(*partition_by, F.greatest(F.lit(1), F.ceil(
+            F.col("_bytes") / F.lit(target_bytes * 8.0))).cast("int").alias("_nb")).cache()
+        if crowded.isEmpty():
+            listing.unpersist()
+            crowded.unpersist()
+            return done
+        picked = listing.join(crowded, [listing[c].eqNullSafe(crowded[c]) for c in partition_by], "left_semi") \
+            if partition_by else listing
+        files = [r.file_path for r in picked.select("file_path").collect()]
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*files)
+        _sized_write(rows, root, partition_by, target_bytes, bytes_per_row,
+                     crowded if partition_by else None, "append")
+        tables.record_removed(spark, root, files)
+        listing.unpersist()
+        crowded.unpersist()
+    return max_rounds
+
+
 def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str],
                      threshold_bytes: int = 1024 * 1024, where: Column | None = None,
                      target_bytes: int = 20 * 1024 * 1024) -> CompactReport:

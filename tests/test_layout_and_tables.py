@@ -146,3 +146,19 @@ def test_bloom_filter_written(spark):
     plain_size = os.path.getsize(glob.glob(os.path.join(local(plain), "*.parquet"))[0])
     assert size - plain_size >= 1024
     assert sorted(spark.read.parquet(path).collect()) == sorted(df.collect())
+
+
+def test_compaction_size_rule(spark):
+    rows = spark.range(60000).select(F.col("id"), (F.col("id") % 2).alias("p"),
+                                     F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    root = scratch_path(spark, "many")
+    rows.repartition(40).write.partitionBy("p").parquet(root)
+    total = sum(os.path.getsize(f) for f in glob.glob(os.path.join(local(root), "p=*", "*.parquet")))
+    target = max(total // 40, 4096)
+    dest = scratch_path(spark, "sized")
+    layout.compact(spark, root, dest, ["p"], target_bytes=target)
+    live = tables.live_files(spark, dest)
+    for part in ("p=0", "p=1"):
+        sizes = sorted(os.path.getsize(local(f)) for f in live if f"/{part}/" in f)
+        assert len(sizes) >= 2 and sizes[0] + sizes[1] > target
+    assert tables.read_live(spark, dest).count() == 60000
