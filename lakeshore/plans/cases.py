@@ -118,7 +118,10 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the latest state of the change feed into the reports (key null-safe on fips)."""
     changes = case_changes(spark, folder)
     source = ch.as_of_version(changes, CASE_KEYS, ch.latest_version(changes))
-    return mutate.merge_upsert(dated_cases(spark, folder), source, CASE_KEYS, ["cases", "deaths"])
+    # A state read from the change table holds one row per key, so the duplicate-key check (an
+    # extra pass over the source) is not needed here.
+    return mutate.merge_upsert(dated_cases(spark, folder), source, CASE_KEYS, ["cases", "deaths"],
+                               check_keys=False)
 
 
 def merge_conditional(spark: SparkSession, folder: str) -> DataFrame:
