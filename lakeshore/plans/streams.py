@@ -187,11 +187,16 @@ def change_fanout_idempotent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_change_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the change feed, batch by batch, into the county cases read with typed dates."""
+    """Merge the change feed, batch by batch, into the county cases read with typed dates.
+
+    The table is partitioned by report month, generated from the date key, so a batch rewrites only
+    the months its changes fall in.
+    """
     from lakeshore.plans.cases import dated_cases
 
     work = scratch_path(spark, "upsert")
     root = pipelines.upsert_stream(_stream(spark, folder, "case_changes"), f"{work}/table",
                                    dated_cases(spark, folder), f"{work}/checkpoint", CASE_KEYS,
-                                   ["cases", "deaths"], partition_by="date")
-    return pipelines.read_upserted(spark, root).select("date", "county", "state", "fips", "cases", "deaths")
+                                   ["cases", "deaths"], partition_by="report_month",
+                                   partition_expr=F.date_format("date", "yyyy-MM"))
+    return pipelines.read_upserted(spark, root, ["date", "county", "state", "fips", "cases", "deaths"])

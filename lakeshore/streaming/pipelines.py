@@ -242,49 +242,69 @@ def upsert_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str], updat
     matched rows take the new values and an unmatched key is inserted once. A change not newer than
     the key's version changes no values, but a late delete still collapses the key's repeated rows
     to one, as it would have done in version order.
+
+    Two shuffles: one aggregation over target keys and changes decides what happens to each key
+    (partial aggregates, so a hot key costs one row per task), and one join applies the decisions.
     """
     data = [c for c in target.columns if c not in (KEY_VERSION, TOMBSTONE)]
-    seen = target.groupBy(*keys).agg(F.max(KEY_VERSION).alias("_seen"))
-    rel = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE))
-    with_seen = rel.join(seen, _on(rel, seen, keys), "left").select(*[rel[c] for c in rel.columns], seen["_seen"])
-    is_fresh = F.col("_seen").isNull() | (F.col(ch.VERSION) > F.col("_seen"))
-    fresh = with_seen.where(is_fresh).drop("_seen")
-    late_deletes = (with_seen.where(~is_fresh & (F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)))
-                    .select(*keys).distinct().withColumn("_late_delete", F.lit(True)))
-    reduced = reduce_batch(fresh, keys)
-    reduced = (reduced.join(late_deletes, _on(reduced, late_deletes, keys), "left")
-               .select(*[reduced[c] for c in reduced.columns if c != "_deleted"],
-                       (reduced["_deleted"] | F.coalesce(late_deletes["_late_delete"], F.lit(False))).alias("_deleted")))
-    src = reduced.select(*[F.col(c).alias("_s_" + c) for c in reduced.columns])
-    joined = target.join(src, _on(target, src, keys, "_s_"), "left")
-    hit = F.col("_s_" + ch.CHANGE_TYPE).isNotNull()
-    not_hit = joined.where(~hit).select(*target.columns)
-    collapse = late_deletes.join(reduced.select(*keys), _on(late_deletes, reduced, keys), "left_anti")
-    plain = not_hit.join(collapse, _on(not_hit, collapse, keys), "left_anti")
-    to_collapse = not_hit.join(collapse, _on(not_hit, collapse, keys), "left_semi")
-    rest = [c for c in target.columns if c not in keys]
-    collapsed = (to_collapse.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]),
-                                                         F.struct(*[F.col(c) for c in rest])).alias("_r"))
-                 .select(*keys, *[F.col("_r")[c].alias(c) for c in rest]).select(*target.columns))
-    updated = (joined.where(hit & ~F.col(TOMBSTONE) & ~F.col("_s__deleted")
-                            & (F.col("_s_" + ch.CHANGE_TYPE) != F.lit(ch.DELETE)))
-               .select(*[(F.col("_s_" + c) if c in update else F.col(c)).alias(c) for c in data],
-                       F.col("_s_" + ch.VERSION).alias(KEY_VERSION), F.lit(False).alias(TOMBSTONE)))
-    live_keys = target.where(~F.col(TOMBSTONE)).select(*keys).distinct()
-    writes_row = reduced.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.DELETE))
-    singles = (writes_row.join(live_keys, _on(writes_row, live_keys, keys), "left_anti")
-               .unionByName(writes_row.where(F.col("_deleted"))
-                            .join(live_keys, _on(writes_row, live_keys, keys), "left_semi")))
-    singles = singles.select(*data, F.col(ch.VERSION).alias(KEY_VERSION), F.lit(False).alias(TOMBSTONE))
-    tombs = reduced.where(F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)).select(
-        *[F.col(c) if c in keys else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in data],
-        F.col(ch.VERSION).alias(KEY_VERSION), F.lit(True).alias(TOMBSTONE))
-    return plain.unionByName(collapsed).unionByName(updated).unionByName(singles).unionByName(tombs)
+    rest = [c for c in data if c not in keys]
+    is_delete = F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)
+    changes = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE)).select(
+        *keys, F.lit(None).cast("bigint").alias("_tver"), F.lit(False).alias("_live"),
+        F.lit(None).alias("_trow").cast(_struct_of(target, rest)),
+        F.struct(*[F.col(c) for c in rest], F.col(ch.CHANGE_TYPE), F.col(ch.VERSION)).alias("_c"),
+        ch.change_order().alias("_o"), F.when(is_delete, F.col(ch.VERSION)).alias("_del"))
+    targets = target.select(
+        *keys, F.col(KEY_VERSION).alias("_tver"), (~F.col(TOMBSTONE)).alias("_live"),
+        F.when(~F.col(TOMBSTONE), F.struct(*[F.col(c) for c in rest])).alias("_trow"),
+        F.lit(None).cast(changes.schema["_c"].dataType).alias("_c"),
+        F.lit(None).cast(changes.schema["_o"].dataType).alias("_o"), F.lit(None).cast("bigint").alias("_del"))
+    per_key = targets.unionByName(changes).groupBy(*keys).agg(
+        F.max("_tver").alias("seen"), F.max("_live").alias("has_live"),
+        F.min_by("_trow", "_trow").alias("rep"), F.max_by("_c", "_o").alias("last"),
+        F.max("_del").alias("max_del"), F.min("_del").alias("min_del"))
+    seen, last = F.col("seen"), F.col("last")
+    fresh = last.isNotNull() & (seen.isNull() | (last[ch.VERSION] > seen))
+    deleted_fresh = F.col("max_del").isNotNull() & (seen.isNull() | (F.col("max_del") > seen))
+    late_delete = seen.isNotNull() & F.col("min_del").isNotNull() & (F.col("min_del") <= seen)
+    live = F.coalesce(F.col("has_live"), F.lit(False))
+    action = (F.when(fresh & (last[ch.CHANGE_TYPE] == F.lit(ch.DELETE)), F.lit("tomb"))
+              .when(fresh & (deleted_fresh | late_delete | ~live), F.lit("single"))
+              .when(fresh, F.lit("update"))
+              .when(late_delete & live, F.lit("collapse")))
+    decisions = per_key.select(*keys, action.alias("_action"), "last", "rep", "seen").where(
+        F.col("_action").isNotNull())
+    dec = decisions.select(*[F.col(k).alias("_d_" + k) for k in keys], "_action", "last")
+    joined = target.join(dec, _on(target, dec, keys, "_d_"), "left")
+    act = F.col("_action")
+    kept = joined.where(act.isNull() | (act == F.lit("update")) & ~F.col(TOMBSTONE)).select(
+        *[F.when(act == F.lit("update"), F.col("last")[c]).otherwise(F.col(c)).alias(c) if c in update
+          else F.col(c) for c in data],
+        F.when(act == F.lit("update"), F.col("last")[ch.VERSION]).otherwise(F.col(KEY_VERSION)).alias(KEY_VERSION),
+        F.col(TOMBSTONE))
+    fresh_rows = decisions.where(act.isin("single", "tomb", "collapse")).select(
+        *[F.col(c) if c in keys else
+          F.when(act == F.lit("single"), F.col("last")[c]).when(act == F.lit("collapse"), F.col("rep")[c])
+          .cast(target.schema[c].dataType).alias(c) for c in data],
+        F.when(act == F.lit("collapse"), F.col("seen")).otherwise(F.col("last")[ch.VERSION]).alias(KEY_VERSION),
+        (act == F.lit("tomb")).alias(TOMBSTONE))
+    return kept.unionByName(fresh_rows)
+
+
+def _struct_of(target: DataFrame, cols: Sequence[str]):
+    """The struct type of ``cols`` of ``target``."""
+    from pyspark.sql.types import StructType
+    return StructType([target.schema[c] for c in cols])
 
 
 def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, checkpoint: str,
-                  keys: Sequence[str], update: Sequence[str], partition_by: str) -> str:
-    """Merge a change stream into a table partitioned by ``partition_by`` (one of the keys).
+                  keys: Sequence[str], update: Sequence[str], partition_by: str,
+                  partition_expr: "Column | None" = None) -> str:
+    """Merge a change stream into a table partitioned by ``partition_by``.
+
+    ``partition_by`` is one of the keys, or the name of a column generated by ``partition_expr``
+    from key columns only (for example the month of a date key), so every change of a key falls in
+    the key's own partition.
 
     Each micro-batch rewrites only the partitions its changes touch. Their new contents are first
     written to ``_staging/batch=<id>`` with a completion marker, then swapped in by Spark's dynamic
@@ -292,21 +312,27 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
     batch redoes the swap from its staged rows. Each key's applied version and tombstones make a
     late or repeated change a no-op. Read the result with :func:`read_upserted`.
     """
-    if partition_by not in keys:
-        raise ValueError("the partition column must be one of the keys")
+    if partition_by not in keys and partition_expr is None:
+        raise ValueError("the partition column must be one of the keys or generated from them")
     spark = changes.sparkSession
+    part_keys = list(keys) if partition_by in keys else list(keys) + [partition_by]
+
+    def with_part(df: DataFrame) -> DataFrame:
+        return df if partition_by in keys else df.withColumn(partition_by, partition_expr)
+
     if not _exists(spark, target_root):
-        (initial.withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
+        (with_part(initial).withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
          .repartition(partition_by).write.partitionBy(partition_by).parquet(target_root))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = with_part(batch)
         staging = f"{target_root}/_staging/batch={batch_id}"
         marker = f"{target_root}/_staging/done={batch_id}"
         if not _exists(spark, marker):
             touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
             current = spark.read.parquet(target_root)
             current = current.where(F.col(partition_by).isin(touched)) if touched else current.limit(0)
-            upsert_batch(current, batch, keys, update).write.mode("overwrite").parquet(staging)
+            upsert_batch(current, batch, part_keys, update).write.mode("overwrite").parquet(staging)
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
         staged = spark.read.parquet(staging)
         (staged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -315,10 +341,10 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
     return target_root
 
 
-def read_upserted(spark: SparkSession, target_root: str) -> DataFrame:
+def read_upserted(spark: SparkSession, target_root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current rows of a table maintained by :func:`upsert_stream` (tombstones left out)."""
-    rows = spark.read.parquet(target_root)
-    return rows.where(~F.col(TOMBSTONE)).drop(KEY_VERSION, TOMBSTONE)
+    rows = spark.read.parquet(target_root).where(~F.col(TOMBSTONE)).drop(KEY_VERSION, TOMBSTONE)
+    return rows.select(*columns) if columns else rows
 
 
 def latest_version_path(spark: SparkSession, root: str, below: int | None = None) -> str:
