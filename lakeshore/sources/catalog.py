@@ -171,18 +171,11 @@ def repoint(spark: SparkSession, name: str, df: DataFrame, new_location: str) ->
     writer.save(new_location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(new_location)}")
     if parts:
-        for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_spec(row[0])})")
+        drop_partitions(spark, name, list_partitions(spark, name))
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
-def _spec(partition: str) -> str:
-    """``a=1/b=x`` as a partition spec ``a='1', b='x'``."""
-    pairs = [p.split("=", 1) for p in partition.split("/")]
-    return ", ".join(f"{quote_ident(k)} = {sql_literal(_unescape(v))}" for k, v in pairs)
-
-
 def _unescape(value: str) -> str:
     from urllib.parse import unquote
     return unquote(value)
