@@ -26,13 +26,13 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Give the CPU-heavy parse at least one task per core.
 
     A batch read of a few large files (or of one file with a single row group) yields fewer input
-    partitions than cores; those rows are dealt round-robin across the cores first. Inputs that
-    already have enough partitions, and streams, are left as they are, so at scale this adds no
-    shuffle.
+    partitions than cores; those rows are dealt round-robin across the cores first, and batch
+    inputs that already have enough partitions are left as they are. A stream is always dealt out:
+    a broker source gives one task per topic partition, far fewer than a cluster's cores.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(cores)
     if rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores)
     return rows
