@@ -81,9 +81,11 @@ def hourly_event_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the silver backlog in event-time order under a ten-second watermark; counts per minute."""
+    from lakeshore.plans.clickstream import silver_rows
+
     work = scratch_path(spark, "watermark")
-    pipelines.watermarked_minute_counts(_silver_of_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return pipelines.replay_in_event_time_order(spark, silver_rows(spark, folder), work)
 
 
 def stream_append(spark: SparkSession, folder: str) -> DataFrame:

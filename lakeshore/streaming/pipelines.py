@@ -125,19 +125,46 @@ def latest_window_counts(spark: SparkSession, path: str) -> DataFrame:
             .select("window_start", "_l.window_end", "event_type", "_l.events"))
 
 
-def watermarked_minute_counts(silver_stream: DataFrame, path: str, checkpoint: str,
-                              delay: str = "10 seconds") -> None:
-    """Replay under a short watermark: counts per minute and type in append mode.
+def minute_counts(stream: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Events per minute of event time and type under a ``delay`` watermark (append mode).
 
-    Rows arriving more than ``delay`` behind the greatest event time seen are dropped by the
-    stateful aggregation; a window is written once the watermark passes its end.
+    Rows more than ``delay`` behind the greatest event time of earlier micro-batches are dropped by
+    the stateful aggregation; a window is written once the watermark passes its end.
     """
-    counted = (silver_stream.withColumn("event_ts", parse_event_instant("event_time"))
-               .where(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
-               .groupBy(F.window("event_ts", "1 minute"), "event_type").count()
-               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                       "event_type", F.col("count").alias("events")))
-    runner.run_until_caught_up(runner.to_parquet(counted, path, checkpoint))
+    return (stream.withColumn("event_ts", parse_event_instant("event_time"))
+            .where(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
+            .groupBy(F.window("event_ts", "1 minute"), "event_type").count()
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "event_type", F.col("count").alias("events")))
+
+
+def replay_in_event_time_order(spark: SparkSession, backlog: DataFrame, work: str, chunks: int = 8,
+                               delay: str = "10 seconds") -> DataFrame:
+    """Replay a backlog through :func:`minute_counts` in event-time order.
+
+    The backlog is saved once (reliable checkpoint), cut into ``chunks`` equal event-time ranges,
+    and each range is appended to a staging folder in order and drained by the same streaming
+    query before the next arrives; the watermark therefore advances range by range, and only rows
+    that are late in event time are dropped. Rows without a readable event time are not counted.
+    Returns the counts written.
+    """
+    staged = (backlog.withColumn("_ts", parse_event_instant("event_time")).where(F.col("_ts").isNotNull())
+              .checkpoint(eager=True))
+    bounds = staged.agg(F.min("_ts").alias("lo"), F.max("_ts").alias("hi")).first()
+    schema = backlog.schema
+    if bounds.lo is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, event_type string, events bigint")
+    span = (bounds.hi - bounds.lo) / chunks
+    edges = [bounds.lo + span * i for i in range(chunks)] + [bounds.hi]
+    for i in range(chunks):
+        low, high = edges[i], edges[i + 1]
+        cond = (F.col("_ts") >= F.lit(low)) & ((F.col("_ts") < F.lit(high)) if i < chunks - 1
+                                              else (F.col("_ts") <= F.lit(high)))
+        staged.where(cond).select(*schema.fieldNames()).write.mode("append").parquet(f"{work}/staging")
+        source = spark.readStream.schema(schema).parquet(f"{work}/staging")
+        runner.run_until_caught_up(runner.to_parquet(minute_counts(source, delay), f"{work}/counts",
+                                                     f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/counts")
 
 
 # --------------------------------------------------------------------------- change feeds

@@ -146,3 +146,17 @@ def test_case_upsert_stream_equals_sequential_merge(spark, small):
     expected = sequential_merge(dated_cases(spark, small).collect(), case_changes(spark, small).collect())
     got = collections.Counter(tuple(r) for r in streams.case_change_upsert_stream(spark, small).collect())
     assert got == expected
+
+
+def test_event_time_replay_counts_closed_windows(spark):
+    base = dt.datetime(2024, 10, 1, 12, 0, 0)
+    # Made-up clickstream rows: broker order is shuffled, event times span twenty minutes.
+    times = [base + dt.timedelta(seconds=37 * i) for i in range(33)]
+    order = sorted(range(33), key=lambda i: (i * 7) % 33)
+    rows = [((times[i]).strftime("%Y-%m-%dT%H:%M:%SZ"), "view" if i % 3 else "cart") for i in order]
+    backlog = spark.createDataFrame(rows + [("not a time", "view")], "event_time string, event_type string")
+    counts = pipelines.replay_in_event_time_order(spark, backlog, scratch_path(spark, "replay"), chunks=4)
+    watermark = max(times) - dt.timedelta(seconds=10)
+    closed = [t for t in times if t.replace(second=0) + dt.timedelta(minutes=1) <= watermark]
+    assert counts.agg(F.sum("events")).first()[0] == len(closed)
+    assert counts.where(F.col("window_start") == dt.datetime(2024, 10, 1, 12, 0)).count() == 2
