@@ -215,3 +215,40 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SCAN_TABLE_SQL = "SELECT * FROM county_cases"
+
+
+_MERGE_BASE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC,
+    CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC) AS rn
+  FROM case_changes WHERE _change_type <> 'update_preimage'),
+last_change AS (SELECT * FROM ranked WHERE rn = 1),
+tgt AS (SELECT CAST(date AS DATE) AS date, county, state, fips, cases, deaths FROM county_cases)
+"""
+
+MERGE_UPSERT_SQL = _MERGE_BASE_SQL + """,
+src AS (SELECT date, county, state, fips, cases, deaths FROM last_change WHERE _change_type <> 'delete')
+SELECT t.date, t.county, t.state, t.fips,
+  CASE WHEN s.county IS NOT NULL THEN s.cases ELSE t.cases END AS cases,
+  CASE WHEN s.county IS NOT NULL THEN s.deaths ELSE t.deaths END AS deaths
+FROM tgt t LEFT JOIN src s
+  ON t.date = s.date AND t.county = s.county AND t.state = s.state AND t.fips IS NOT DISTINCT FROM s.fips
+UNION ALL
+SELECT s.date, s.county, s.state, s.fips, s.cases, s.deaths FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE t.date = s.date AND t.county = s.county AND t.state = s.state
+                  AND t.fips IS NOT DISTINCT FROM s.fips)
+"""
+
+MERGE_CONDITIONAL_SQL = _MERGE_BASE_SQL + """
+SELECT t.date, t.county, t.state, t.fips,
+  CASE WHEN s.county IS NOT NULL THEN s.cases ELSE t.cases END AS cases,
+  CASE WHEN s.county IS NOT NULL THEN s.deaths ELSE t.deaths END AS deaths
+FROM tgt t LEFT JOIN last_change s
+  ON t.date = s.date AND t.county = s.county AND t.state = s.state AND t.fips IS NOT DISTINCT FROM s.fips
+WHERE s.county IS NULL OR s._change_type <> 'delete'
+UNION ALL
+SELECT s.date, s.county, s.state, s.fips, s.cases, s.deaths FROM last_change s
+WHERE s._change_type <> 'delete' AND NOT EXISTS (
+  SELECT 1 FROM tgt t WHERE t.date = s.date AND t.county = s.county AND t.state = s.state
+  AND t.fips IS NOT DISTINCT FROM s.fips)
+"""
