@@ -115,3 +115,24 @@ def zorder_rewrite(spark: SparkSession, folder: str, files: int = 8) -> DataFram
     target = scratch_path(spark, "taxi-zorder")
     layout.zorder_rewrite(spark, taxi_trips(spark, folder), ["PULocationID", "DOLocationID"], target, files)
     return spark.read.parquet(target)
+
+
+def _interleave_sql(a: str, b: str, width: int) -> str:
+    """SQL for the Z-order value of two columns (each term parenthesised: SQL gives the bit
+    operators one precedence)."""
+    terms = []
+    for i in range(width):
+        terms.append(f"((({a} >> {i}) & 1) << {2 * i + 1})")
+        terms.append(f"((({b} >> {i}) & 1) << {2 * i})")
+    return " | ".join(terms)
+
+
+ZORDER_KEY_SQL = f"""
+WITH p AS (SELECT DISTINCT PULocationID, DOLocationID FROM taxi_trips),
+z AS (SELECT PULocationID, DOLocationID, CAST({_interleave_sql("PULocationID", "DOLocationID", 9)} AS BIGINT) AS z_value
+      FROM p),
+b AS (SELECT min(z_value) AS lo, max(z_value) AS hi FROM z),
+k AS (SELECT z.*, CASE WHEN b.hi = b.lo THEN 1
+             ELSE greatest(1, CAST(ceil(10.0 * (z_value - b.lo) / (b.hi - b.lo)) AS INTEGER)) END AS k FROM z, b)
+SELECT PULocationID, DOLocationID, z_value, CAST(dense_rank() OVER (ORDER BY k) AS INTEGER) AS zbin FROM k
+"""
