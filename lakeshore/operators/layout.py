@@ -20,6 +20,7 @@ from lakeshore.operators.relational import typed_value
 from lakeshore.sources import tables
 
 STATS_DIR = "_stats"
+BROADCAST_PARTITIONS = 1_000_000
 CLUSTER_KEYS_PROPERTY = "lakeshore.clustering.keys"
 MIN, MAX, NULLS = "min__", "max__", "nulls__"
 
@@ -68,10 +69,7 @@ def collect_file_stats(spark: SparkSession, root: str, n: int = 32) -> DataFrame
 def read_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the live files of ``root`` (rows of replaced files left out)."""
     stats = spark.read.parquet(f"{root.rstrip('/')}/{STATS_DIR}")
-    gone = tables.removed_files(spark, root)
-    if gone:
-        stats = stats.where(~F.col("file_path").isin(gone))
-    return stats
+    return tables.without_removed(spark, root, stats)
 
 
 def may_match(schema: T.StructType, conditions: Iterable[Sequence]) -> Column:
@@ -160,7 +158,9 @@ def _sized_write(rows: DataFrame, path: str, partition_by: Sequence[str], target
     """
     max_rows = max(1, int(target_bytes / max(bytes_per_row, 1e-9)))
     if spread is not None:
-        rows = rows.join(F.broadcast(spread), [rows[c].eqNullSafe(spread[c]) for c in partition_by], "left") \
+        # one row per partition: broadcast while the partition count is bounded, else a shuffle join
+        side = F.broadcast(spread) if spread.count() <= BROADCAST_PARTITIONS else spread
+        rows = rows.join(side, [rows[c].eqNullSafe(spread[c]) for c in partition_by], "left") \
             .select(*[rows[c] for c in rows.columns], spread["_nb"])
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c != "_nb"]), F.coalesce(F.col("_nb"), F.lit(1)))
         rows = rows.withColumn("_b", bucket).repartition(*partition_by, "_b").drop("_b", "_nb")
@@ -173,7 +173,7 @@ def _sized_write(rows: DataFrame, path: str, partition_by: Sequence[str], target
 
 
 def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequence[str] = (),
-            target_bytes: int = 20 * 1024 * 1024, max_partitions_broadcast: int = 1_000_000) -> CompactReport:
+            target_bytes: int = 20 * 1024 * 1024) -> CompactReport:
     """Rewrite the live files of ``root`` into ``target_root`` as files near ``target_bytes``.
 
     The input is never overwritten; statistics are rebuilt for the new files.
@@ -185,9 +185,8 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
     spread = None
     if partition_by:
         per_part = inventory.groupBy(*partition_by).agg(F.sum("file_size").alias("_bytes"))
-        if per_part.count() <= max_partitions_broadcast:
-            spread = per_part.select(*partition_by, F.greatest(F.lit(1), F.ceil(
-                F.col("_bytes") / F.lit(target_bytes * 8.0))).cast("int").alias("_nb"))
+        spread = per_part.select(*partition_by, F.greatest(F.lit(1), F.ceil(
+            F.col("_bytes") / F.lit(target_bytes * 8.0))).cast("int").alias("_nb"))
     rows = tables.read_live(spark, root)
     _sized_write(rows, target_root, partition_by, target_bytes, bytes_per_row, spread, "errorifexists")
     inventory.unpersist()
@@ -259,10 +258,8 @@ def file_listing(spark: SparkSession, root: str, partition_by: Sequence[str]) ->
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
     listed = listed.where(~F.col("path").rlike(r"/_[^/]*/"))
-    gone = tables.removed_files(spark, root)
     norm = F.regexp_replace("path", "^file:///", "file:/")
-    if gone:
-        listed = listed.where(~norm.isin(gone))
+    listed = tables.without_removed(spark, root, listed, "path")
     cols = [F.expr(f"nullif(reflect('java.net.URLDecoder', 'decode', "
                    f"regexp_extract(path, '/{c}=([^/]*)/', 1), 'UTF-8'), '__HIVE_DEFAULT_PARTITION__')").alias(c)
             for c in partition_by]

@@ -32,10 +32,7 @@ def read_marks(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return spark.createDataFrame([], "file_path string, row_index bigint")
         raise
-    gone = tables.removed_files(spark, root)
-    if gone:
-        marks = marks.where(~F.col("file_path").isin(gone))
-    return marks.distinct()
+    return tables.without_removed(spark, root, marks).distinct()
 
 
 def soft_delete(spark: SparkSession, root: str, predicate: Column) -> int:

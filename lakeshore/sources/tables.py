@@ -64,6 +64,27 @@ def removed_files(spark: SparkSession, root: str) -> list[str]:
     return [norm_path(row.file_path) for row in frame.select("file_path").distinct().collect()]
 
 
+def removed_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ``_removed`` side table of ``root`` as a DataFrame (None when nothing was replaced)."""
+    marker = f"{root.rstrip('/')}/{REMOVED_DIR}"
+    try:
+        frame = spark.read.parquet(marker)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
+            return None
+        raise
+    return frame.select(F.regexp_replace("file_path", "^file:///", "file:/").alias("file_path")).distinct()
+
+
+def without_removed(spark: SparkSession, root: str, rows: DataFrame, column: str = "file_path") -> DataFrame:
+    """``rows`` minus those whose ``column`` names a replaced file (a hash anti join, no driver list)."""
+    gone = removed_table(spark, root)
+    if gone is None:
+        return rows
+    return rows.join(gone.withColumnRenamed("file_path", "_gone_path"),
+                     F.regexp_replace(F.col(column), "^file:///", "file:/") == F.col("_gone_path"), "left_anti")
+
+
 def record_removed(spark: SparkSession, root: str, paths: list[str]) -> None:
     """Append file paths to the ``_removed`` side table of ``root``."""
     if not paths:

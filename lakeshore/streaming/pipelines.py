@@ -219,8 +219,9 @@ def skip_change_commits(changes: DataFrame, history: DataFrame, path: str, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changing = (history.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.INSERT)).select(ch.VERSION).distinct())
-        kept = (batch.where(F.col(ch.CHANGE_TYPE) == F.lit(ch.INSERT))
-                .join(F.broadcast(changing), ch.VERSION, "left_anti"))
+        # one row per changing version: broadcast while that count is bounded, else a shuffle join
+        side = F.broadcast(changing) if changing.count() <= 1_000_000 else changing
+        kept = (batch.where(F.col(ch.CHANGE_TYPE) == F.lit(ch.INSERT)).join(side, ch.VERSION, "left_anti"))
         runner.write_batch(kept.select(*data, ch.VERSION), path, batch_id)
     runner.run_until_caught_up(runner.for_each_batch(changes, handle, checkpoint))
 
