@@ -28,7 +28,7 @@ def delete_where(df: DataFrame, predicate: Column | None = None) -> DataFrame:
     """Remove the rows where the predicate is true; without a predicate remove every row."""
     if predicate is None:
         return df.where(F.lit(False))
-    return df.where(~F.coalesce(predicate, F.lit(False)))
+    return df.where(~predicate | predicate.isNull())
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str = SRC) -> Column:

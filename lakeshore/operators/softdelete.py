@@ -37,7 +37,7 @@ def read_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def soft_delete(spark: SparkSession, root: str, predicate: Column) -> int:
     """Mark the live rows where ``predicate`` is true; returns the number of rows marked."""
-    rows = _positioned(tables.read_live(spark, root)).where(F.coalesce(predicate, F.lit(False)))
+    rows = _positioned(tables.read_live(spark, root)).where(predicate)
     delete_id = uuid.uuid4().hex
     marks_path = f"{root.rstrip('/')}/{MARKS_DIR}"
     rows.select(*POSITION).withColumn("delete_id", F.lit(delete_id)).write.mode("append").parquet(marks_path)
