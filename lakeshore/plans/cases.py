@@ -17,6 +17,7 @@ UTC = dt.timezone.utc
 
 
 def county_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The county case reports of ``folder``."""
     return spark.read.parquet(table_path(folder, "county_cases"))
 
 
@@ -26,6 +27,7 @@ def dated_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of the county cases table in ``folder``."""
     return spark.read.parquet(table_path(folder, "case_changes"))
 
 
@@ -62,6 +64,7 @@ FROM county_cases WHERE strftime(CAST(date AS DATE), '%m-%d') = '03-01' GROUP BY
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with exact repeats removed (whole-row comparison, nulls equal)."""
     return county_cases(spark, folder).distinct()
 
 
@@ -80,6 +83,7 @@ SELECT * FROM county_cases ORDER BY date DESC NULLS FIRST, state ASC NULLS FIRST
 
 
 def limit_rows(spark: SparkSession, folder: str, n: int = 50, skip: int = 100) -> DataFrame:
+    """Reports ``skip + 1`` to ``skip + n`` in date, state, county, fips, cases, deaths order."""
     return relational.limit_rows(county_cases(spark, folder), _ordered_keys(False), n=n, skip=skip)
 
 
@@ -104,6 +108,7 @@ FROM county_cases
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports left after deleting those with more than 100 deaths (null deaths stay)."""
     return mutate.delete_where(county_cases(spark, folder), F.col("deaths") > 100)
 
 
@@ -111,6 +116,7 @@ DELETE_WHERE_SQL = "SELECT * FROM county_cases WHERE NOT coalesce(deaths > 100,
 
 
 def rows_as_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report as one compact JSON object."""
     return relational.rows_as_json(county_cases(spark, folder))
 
 
@@ -140,6 +146,7 @@ SELECT date, county, state, fips, cases, deaths FROM ranked WHERE rn = 1 AND _ch
 
 
 def as_of_version(spark: SparkSession, folder: str, version: int = 30) -> DataFrame:
+    """The cases table as it stood at ``version``, rebuilt from its change feed."""
     return ch.as_of_version(case_changes(spark, folder), CASE_KEYS, version)
 
 
@@ -148,6 +155,7 @@ AS_OF_VERSION_SQL = _STATE_AT_SQL.format(v=30)
 
 def as_of_timestamp(spark: SparkSession, folder: str,
                     when: dt.datetime = dt.datetime(2021, 6, 21, 12, 0, tzinfo=UTC)) -> DataFrame:
+    """The cases table as it stood at the last commit at or before ``when``."""
     return ch.as_of_timestamp(case_changes(spark, folder), CASE_KEYS, when)
 
 
@@ -156,6 +164,7 @@ AS_OF_TIMESTAMP_SQL = _STATE_AT_SQL.format(
 
 
 def changes_by_version(spark: SparkSession, folder: str, start: int = 10, end: int | None = 20) -> DataFrame:
+    """Change rows of versions ``start`` to ``end`` (inclusive)."""
     return ch.changes_by_version(case_changes(spark, folder), start, end)
 
 
@@ -165,6 +174,7 @@ CHANGES_BY_VERSION_SQL = "SELECT * FROM case_changes WHERE _commit_version BETWE
 def changes_by_timestamp(spark: SparkSession, folder: str,
                          start: dt.datetime = dt.datetime(2021, 6, 11, tzinfo=UTC),
                          end: dt.datetime | None = dt.datetime(2021, 6, 21, tzinfo=UTC)) -> DataFrame:
+    """Change rows committed between ``start`` and ``end`` (inclusive)."""
     return ch.changes_by_timestamp(case_changes(spark, folder), start, end)
 
 
@@ -187,6 +197,7 @@ def restore_table(spark: SparkSession, folder: str, version: int = 20,
 
 
 def refresh_summary(spark: SparkSession, folder: str, last_seen: int = 30) -> DataFrame:
+    """Whether a reader that saw ``last_seen`` is stale, and how many changes it lacks."""
     return ch.pending_summary(case_changes(spark, folder), last_seen)
 
 

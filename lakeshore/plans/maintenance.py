@@ -32,6 +32,7 @@ def two_deletes(spark: SparkSession, folder: str) -> str:
 
 
 def soft_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows marked by two soft deletes (deaths above 500, then zero cases) on a written copy."""
     return softdelete.marked_rows(spark, two_deletes(spark, folder))
 
 
@@ -39,6 +40,7 @@ SOFT_DELETE_SQL = "SELECT * FROM county_cases WHERE coalesce(deaths > 500, false
 
 
 def merge_on_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the written copy that no soft delete marked."""
     return softdelete.read_visible(spark, two_deletes(spark, folder))
 
 
@@ -46,6 +48,7 @@ MERGE_ON_READ_SQL = "SELECT * FROM county_cases WHERE NOT (coalesce(deaths > 500
 
 
 def purge_soft_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """The written copy after rewriting only the files that carry marks."""
     root = two_deletes(spark, folder)
     softdelete.purge(spark, root)
     return tables.read_live(spark, root)
@@ -61,6 +64,7 @@ def cases_from_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aggregate_from_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and case range answered from per-file statistics."""
     return cases_from_stats(spark, written_copy(spark, folder))
 
 
@@ -70,6 +74,7 @@ CASE_RULES_SQL = {"cases_nonneg": "cases >= 0", "deaths_le_cases": "deaths <= ca
 
 
 def case_rules() -> dict[str, Column]:
+    """The check rules on county reports as column expressions."""
     return {name: F.expr(rule) for name, rule in CASE_RULES_SQL.items()}
 
 

@@ -11,6 +11,7 @@ from lakeshore.session import scratch_path, table_path, unique_name
 
 
 def shop_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The clickstream export table of ``folder``."""
     return spark.read.parquet(table_path(folder, "shop_events"))
 
 
@@ -26,6 +27,7 @@ DEFAULT_FILTER = [("event_type", "=", "cart"), ("price", ">=", 100), ("price", "
 
 
 def filter_tuples(spark: SparkSession, folder: str, conditions=None) -> DataFrame:
+    """Events matching ``(column, op, value)`` conditions (default: carts priced 100 to 500)."""
     return relational.filter_tuples(shop_events(spark, folder), DEFAULT_FILTER if conditions is None else conditions)
 
 
@@ -33,6 +35,7 @@ FILTER_TUPLES_SQL = "SELECT * FROM shop_events WHERE event_type = 'cart' AND pri
 
 
 def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """A repeatable Bernoulli sample of the events."""
     return relational.sample_rows(shop_events(spark, folder), fraction, seed)
 
 
@@ -88,6 +91,7 @@ UNION ALL SELECT 'brand', count(*) FILTER (WHERE brand IS NULL) FROM shop_events
 
 def write_sized_files(spark: SparkSession, folder: str, max_rows_per_file: int | None = 50_000,
                       file_count: int | None = None) -> DataFrame:
+    """Events written with at most ``max_rows_per_file`` rows per file (or ``file_count`` files), read back."""
     target = scratch_path(spark, "sized")
     writes.write_table(shop_events(spark, folder), target, max_rows_per_file=max_rows_per_file,
                        file_count=file_count)
@@ -110,6 +114,7 @@ SCAN_PARTITION_SQL = "SELECT event_time, brand, price FROM shop_events WHERE eve
 
 
 def bloom_indexed_write(spark: SparkSession, folder: str, column: str = "user_session") -> DataFrame:
+    """Events written with a Parquet Bloom filter on ``column``, read back."""
     from lakeshore.operators import layout
 
     target = scratch_path(spark, "bloom")

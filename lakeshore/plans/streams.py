@@ -34,6 +34,7 @@ def _batch_rows(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def bronze_land_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broker message landed unparsed by a checkpointed stream, partitioned by UTC date."""
     work = scratch_path(spark, "bronze")
     pipelines.land_bronze(_stream(spark, folder, "topic_messages"), f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table").select(*medallion.BRONZE_COLUMNS)
@@ -56,6 +57,7 @@ def medallion_top_categories_stream(spark: SparkSession, folder: str) -> DataFra
 
 
 def typed_message_ingest(spark: SparkSession, folder: str, fail_fast: bool = False) -> DataFrame:
+    """Broker messages to typed rows partitioned by event type, exactly once."""
     work = scratch_path(spark, "typed")
     pipelines.typed_ingest(_stream(spark, folder, "topic_messages"), f"{work}/table", f"{work}/checkpoint",
                            fail_fast)
@@ -64,6 +66,7 @@ def typed_message_ingest(spark: SparkSession, folder: str, fail_fast: bool = Fal
 
 
 def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker messages without redelivered copies (earliest copy kept)."""
     work = scratch_path(spark, "dedupe")
     messages = _stream(spark, folder, "topic_messages")
     pipelines.dedupe_redeliveries(messages, f"{work}/table", f"{work}/checkpoint")
@@ -75,6 +78,7 @@ def _silver_of_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_event_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per event-time hour and type from a stream with four days of allowed lateness."""
     work = scratch_path(spark, "hourly")
     pipelines.hourly_counts(_silver_of_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
     return pipelines.latest_window_counts(spark, f"{work}/table")
@@ -89,6 +93,7 @@ def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The events copied by a checkpointed file stream."""
     work = scratch_path(spark, "append")
     pipelines.copy_stream(_stream(spark, folder, "shop_events"), f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
@@ -106,6 +111,7 @@ def stream_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_stamp_time(spark: SparkSession, folder: str, clock: dt.datetime | None = None) -> DataFrame:
+    """The events copied by a stream, each stamped with its micro-batch time."""
     work = scratch_path(spark, "stamp")
     pipelines.stamp_time(_stream(spark, folder, "shop_events"), f"{work}/table", f"{work}/checkpoint", clock)
     return spark.read.parquet(f"{work}/table")
@@ -132,6 +138,7 @@ def stream_replicate(spark: SparkSession, folder: str,
 
 
 def stream_change_feed(spark: SparkSession, folder: str, starting_version: int = 0) -> DataFrame:
+    """Change rows streamed from ``starting_version`` on."""
     work = scratch_path(spark, "feed")
     changes = _stream(spark, folder, "case_changes")
     pipelines.copy_stream(changes.where(F.col(ch.VERSION) >= F.lit(starting_version)), f"{work}/table",
@@ -141,6 +148,7 @@ def stream_change_feed(spark: SparkSession, folder: str, starting_version: int =
 
 def stream_from_timestamp(spark: SparkSession, folder: str,
                           starting_timestamp: dt.datetime = dt.datetime(2021, 7, 1, tzinfo=UTC)) -> DataFrame:
+    """Change rows streamed from the first commit at or after ``starting_timestamp``."""
     work = scratch_path(spark, "feed-ts")
     changes = _stream(spark, folder, "case_changes")
     pipelines.copy_stream(changes.where(F.col(ch.COMMIT_TS) >= F.lit(starting_timestamp)), f"{work}/table",
@@ -164,6 +172,7 @@ def stream_ignore_deletes(spark: SparkSession, folder: str, starting_version: in
 
 
 def stream_ignore_changes(spark: SparkSession, folder: str, starting_version: int = 0) -> DataFrame:
+    """Inserted and rewritten rows streamed past updates and deletes."""
     work = scratch_path(spark, "ignore-changes")
     pipelines.ignore_changes(_stream(spark, folder, "case_changes"), f"{work}/table", f"{work}/checkpoint",
                              starting_version)
@@ -171,6 +180,7 @@ def stream_ignore_changes(spark: SparkSession, folder: str, starting_version: in
 
 
 def stream_skip_change_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserted rows of versions that only insert, streamed with their version."""
     work = scratch_path(spark, "skip-commits")
     history = spark.read.parquet(table_path(folder, "case_changes"))
     pipelines.skip_change_commits(_stream(spark, folder, "case_changes"), history, f"{work}/table",
@@ -179,6 +189,7 @@ def stream_skip_change_commits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_fanout_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+    """Each micro-batch of the change feed written to two sinks, replay-safe."""
     work = scratch_path(spark, "fanout")
     changes = _stream(spark, folder, "case_changes")
     pipelines.fanout(changes, f"{work}/all_changes", f"{work}/deletes", f"{work}/checkpoint")

@@ -35,12 +35,14 @@ def load_cases_partitioned(spark: SparkSession, cases: DataFrame, name: str, loc
 
 
 def cases_table(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """County cases loaded as a date-partitioned catalog table; returns its name and rows."""
     name = unique_name("cases")
     rows = load_cases_partitioned(spark, county_cases(spark, folder), name, scratch_path(spark, "cases"))
     return name, rows
 
 
 def cases_load_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """County cases loaded as a table partitioned by a required report date."""
     return cases_table(spark, folder)[1]
 
 
@@ -147,6 +149,7 @@ def refresh_if_stale(spark: SparkSession, folder: str, last_seen: int = 30) -> D
 
 def refresh_local_copy(spark: SparkSession, changes: DataFrame, local: str, last_seen: int,
                        current: int) -> DataFrame:
+    """Apply the changes after ``last_seen`` to a local copy, writing the copy for ``current``."""
     held = spark.read.parquet(f"{local}/version={last_seen}")
     pending = changes.where(F.col(ch.VERSION) > F.lit(last_seen))
     ch.apply_changes(held, pending, CASE_KEYS).write.parquet(f"{local}/version={current}")

@@ -16,10 +16,12 @@ DROPOFF_DATE = "tpep_dropoff_date"
 
 
 def taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The taxi trips table of ``folder``."""
     return spark.read.parquet(table_path(folder, "taxi_trips"))
 
 
 def global_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip count, largest total amount and latest dropoff."""
     return taxi_trips(spark, folder).agg(F.count(F.lit(1)).alias("trips"),
                                          F.max("total_amount").alias("max_total_amount"),
                                          F.max("tpep_dropoff_datetime").alias("max_dropoff"))
@@ -32,6 +34,7 @@ FROM taxi_trips
 
 
 def cross_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (vendor, payment type) pair."""
     trips = taxi_trips(spark, folder)
     return relational.cross_join(trips.select("VendorID").distinct(), trips.select("payment_type").distinct())
 
@@ -43,6 +46,7 @@ SELECT v.VendorID, p.payment_type FROM (SELECT DISTINCT VendorID FROM taxi_trips
 
 
 def write_compressed(spark: SparkSession, folder: str, codec: str = "zstd") -> DataFrame:
+    """Trips written with ``codec`` compression, read back."""
     target = scratch_path(spark, f"taxi-{codec}")
     writes.write_compressed(taxi_trips(spark, folder), target, codec)
     return spark.read.parquet(target)
@@ -62,6 +66,7 @@ def dropoff_partitioned_table(spark: SparkSession, folder: str) -> str:
 
 
 def taxi_partition_by_dropoff_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with their generated dropoff date, as a table partitioned by it."""
     name = dropoff_partitioned_table(spark, folder)
     return spark.table(name)
 
@@ -82,6 +87,7 @@ def taxi_purge_stray_dates(spark: SparkSession, folder: str, cutoff: dt.date = d
 
 
 def zorder_key(spark: SparkSession, folder: str, width: int = 9) -> DataFrame:
+    """Z-order value and dense equal-width bin of every pickup/dropoff zone pair."""
     pairs = taxi_trips(spark, folder).select("PULocationID", "DOLocationID").distinct()
     return layout.zorder_bins(pairs, "PULocationID", "DOLocationID", width)
 
@@ -95,6 +101,7 @@ def stats_table(spark: SparkSession, folder: str, files: int = 8) -> str:
 
 
 def collect_file_stats(spark: SparkSession, folder: str, n: int = 32) -> DataFrame:
+    """Per-file statistics of the first ``n`` columns of a written trips table."""
     root = scratch_path(spark, "taxi-stats")
     writes.write_table(taxi_trips(spark, folder), root, file_count=8)
     return layout.stats_long(layout.collect_file_stats(spark, root, n))
@@ -104,6 +111,7 @@ DEFAULT_SKIP_FILTER = [("PULocationID", "=", 1), ("trip_distance", ">", 10)]
 
 
 def skip_files(spark: SparkSession, folder: str, conditions=None) -> DataFrame:
+    """Trips matching filter tuples, reading only files whose statistics allow a match."""
     report = layout.skip_files(spark, stats_table(spark, folder), conditions or DEFAULT_SKIP_FILTER)
     return report.rows
 
@@ -112,6 +120,7 @@ SKIP_FILES_SQL = "SELECT * FROM taxi_trips WHERE PULocationID = 1 AND trip_dista
 
 
 def zorder_rewrite(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
+    """Trips rewritten in Z-order of pickup and dropoff zone."""
     target = scratch_path(spark, "taxi-zorder")
     layout.zorder_rewrite(spark, taxi_trips(spark, folder), ["PULocationID", "DOLocationID"], target, files)
     return spark.read.parquet(target)

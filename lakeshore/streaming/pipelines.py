@@ -119,6 +119,7 @@ def hourly_counts(silver_stream: DataFrame, path: str, checkpoint: str, lateness
 
 
 def latest_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest total per window and type among the update batches."""
     rows = spark.read.parquet(path)
     keys = ["window_start", "event_type"]
     return (rows.groupBy(*keys).agg(F.max_by(F.struct("window_end", "events"), runner.BATCH_COLUMN).alias("_l"))
@@ -171,6 +172,7 @@ def replay_in_event_time_order(spark: SparkSession, backlog: DataFrame, work: st
 
 def copy_stream(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
                 processing_time: str | None = None) -> None:
+    """Copy a stream to Parquet; with ``processing_time`` poll until caught up, then stop."""
     query = runner.to_parquet(stream, path, checkpoint, partition_by, processing_time)
     if processing_time:
         query.processAllAvailable()
@@ -424,6 +426,7 @@ def json_file_layers(spark: SparkSession, landing: str, work: str, files_per_tri
 
 
 def latest_gold(spark: SparkSession, root: str) -> str:
+    """Folder of the newest gold table written by :func:`json_file_layers`."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", "*.parquet").load(root) \
         .select(F.regexp_extract("path", r"/after=(\d+)/", 1).cast("long").alias("b")).agg(F.max("b")).first()[0]

@@ -36,6 +36,7 @@ def to_parquet(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequ
 
 def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                    output_mode: str = "append", processing_time: str | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query with a checkpoint."""
     writer = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
