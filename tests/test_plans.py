@@ -130,3 +130,14 @@ def test_clone_refuses_non_empty_target(spark, small):
     assert rows.count() == cases.as_of_version(spark, small, 5).count()
     with pytest.raises(ValueError):
         tables.clone_state(spark, changes, 5, target)
+
+
+def test_bits_round_trip_and_flatten(spark, small):
+    from lakeshore.plans import functions
+    bits = functions.fn_bits_and_strings(spark, small)
+    assert bits.where(F.col("pu_back") != F.col("PULocationID")).count() == 0
+    assert bits.where(F.length("pu_bits") != 9).count() == 0
+    flat = functions.flatten_struct(spark, small)
+    lines = spark.read.parquet(f"{small}/commit_log.parquet").where(F.col("action").startswith('{"commitInfo"'))
+    assert flat.count() == lines.count()
+    assert "operation" in flat.columns and "commitInfo" not in flat.columns
