@@ -263,3 +263,35 @@ WHERE s._change_type <> 'delete' AND NOT EXISTS (
   SELECT 1 FROM tgt t WHERE t.date = s.date AND t.county = s.county AND t.state = s.state
   AND t.fips IS NOT DISTINCT FROM s.fips)
 """
+
+
+def _state_sql(name: str, bound: str) -> str:
+    return f"""{name} AS (
+  SELECT date, county, state, fips, cases, deaths FROM (
+    SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC,
+      CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC) AS rn
+    FROM case_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {bound})
+  WHERE rn = 1 AND _change_type <> 'delete')"""
+
+
+_SAME_KEY = ("a.date = b.date AND a.county = b.county AND a.state = b.state "
+             "AND a.fips IS NOT DISTINCT FROM b.fips")
+
+RESTORE_TABLE_SQL = f"""
+WITH {_state_sql("now_state", "(SELECT max(_commit_version) FROM case_changes)")},
+{_state_sql("then_state", "20")},
+head AS (SELECT max(_commit_version) + 1 AS v, max(_commit_timestamp) + INTERVAL 1 DAY AS t FROM case_changes)
+SELECT a.*, 'update_preimage' AS _change_type, head.v AS _commit_version, head.t AS _commit_timestamp
+FROM now_state a JOIN then_state b ON {_SAME_KEY}, head
+WHERE a.cases IS DISTINCT FROM b.cases OR a.deaths IS DISTINCT FROM b.deaths
+UNION ALL
+SELECT b.*, 'update_postimage', head.v, head.t
+FROM now_state a JOIN then_state b ON {_SAME_KEY}, head
+WHERE a.cases IS DISTINCT FROM b.cases OR a.deaths IS DISTINCT FROM b.deaths
+UNION ALL
+SELECT a.*, 'delete', head.v, head.t FROM now_state a, head
+WHERE NOT EXISTS (SELECT 1 FROM then_state b WHERE {_SAME_KEY})
+UNION ALL
+SELECT b.*, 'insert', head.v, head.t FROM then_state b, head
+WHERE NOT EXISTS (SELECT 1 FROM now_state a WHERE {_SAME_KEY})
+"""
