@@ -21,15 +21,16 @@ META_COLUMNS = [CHANGE_TYPE, VERSION, COMMIT_TS]
 INSERT, DELETE, PRE, POST = "insert", "delete", "update_preimage", "update_postimage"
 
 
-def change_order() -> Column:
+def change_order(values: Sequence[str] = ()) -> Column:
     """Order of changes: by version, and inside one version insert, then update, then delete.
 
     A version can update a row and then delete it; the delete carries the updated values and is
-    the change that stands.
+    the change that stands. Two changes of one kind for one key in one version are ordered by
+    their ``values`` (nulls lowest), so the pick never depends on row order.
     """
     rank = (F.when(F.col(CHANGE_TYPE) == F.lit(DELETE), F.lit(3))
             .when(F.col(CHANGE_TYPE) == F.lit(POST), F.lit(2)).otherwise(F.lit(1)))
-    return F.struct(F.col(VERSION), rank)
+    return F.struct(F.col(VERSION), rank, *[F.col(c) for c in values])
 
 
 def data_columns(changes: DataFrame) -> list[str]:
@@ -62,8 +63,9 @@ def latest_changes(changes: DataFrame, keys: Sequence[str], up_to: int | None =
         rows = rows.where(F.col(VERSION) <= F.lit(up_to))
     if from_version is not None:
         rows = rows.where(F.col(VERSION) >= F.lit(from_version))
-    value = F.struct(*[F.col(c) for c in cols if c not in keys], F.col(CHANGE_TYPE), F.col(VERSION))
-    picked = rows.groupBy(*keys).agg(F.max_by(value, change_order()).alias("_c"))
+    values = [c for c in cols if c not in keys]
+    value = F.struct(*[F.col(c) for c in values], F.col(CHANGE_TYPE), F.col(VERSION))
+    picked = rows.groupBy(*keys).agg(F.max_by(value, change_order(values)).alias("_c"))
     return picked.select(*[F.col(c) if c in keys else F.col("_c")[c].alias(c) for c in cols],
                          F.col("_c")[CHANGE_TYPE].alias(CHANGE_TYPE), F.col("_c")[VERSION].alias(VERSION))
 
@@ -140,8 +142,8 @@ def restore_changes(changes: DataFrame, keys: Sequence[str], version: int,
     value = F.struct(*[F.col(c) for c in values], F.col(CHANGE_TYPE))
     old_enough = F.col(VERSION) <= F.lit(version)
     per_key = rows.groupBy(*keys).agg(
-        F.max_by(value, change_order()).alias("_now"),
-        F.max_by(F.when(old_enough, value), F.when(old_enough, change_order())).alias("_then"))
+        F.max_by(value, change_order(values)).alias("_now"),
+        F.max_by(F.when(old_enough, value), F.when(old_enough, change_order(values))).alias("_then"))
     now_live = F.col("_now").isNotNull() & (F.col("_now")[CHANGE_TYPE] != F.lit(DELETE))
     then_live = F.col("_then").isNotNull() & (F.col("_then")[CHANGE_TYPE] != F.lit(DELETE))
     differs = F.lit(False)

@@ -139,7 +139,8 @@ def merge_conditional(spark: SparkSession, folder: str) -> DataFrame:
 _STATE_AT_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC,
-    CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC) AS rn
+    CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC,
+    cases DESC NULLS LAST, deaths DESC NULLS LAST) AS rn
   FROM case_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {v})
 SELECT date, county, state, fips, cases, deaths FROM ranked WHERE rn = 1 AND _change_type <> 'delete'
 """
@@ -231,7 +232,8 @@ SCAN_TABLE_SQL = "SELECT * FROM county_cases"
 _MERGE_BASE_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC,
-    CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC) AS rn
+    CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC,
+    cases DESC NULLS LAST, deaths DESC NULLS LAST) AS rn
   FROM case_changes WHERE _change_type <> 'update_preimage'),
 last_change AS (SELECT * FROM ranked WHERE rn = 1),
 tgt AS (SELECT CAST(date AS DATE) AS date, county, state, fips, cases, deaths FROM county_cases)
@@ -269,7 +271,8 @@ def _state_sql(name: str, bound: str) -> str:
     return f"""{name} AS (
   SELECT date, county, state, fips, cases, deaths FROM (
     SELECT *, row_number() OVER (PARTITION BY fips, date, county, state ORDER BY _commit_version DESC,
-      CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC) AS rn
+      CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2 ELSE 1 END DESC,
+    cases DESC NULLS LAST, deaths DESC NULLS LAST) AS rn
     FROM case_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {bound})
   WHERE rn = 1 AND _change_type <> 'delete')"""
 

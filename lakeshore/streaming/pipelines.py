@@ -249,7 +249,8 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     data = ch.data_columns(batch)
     rows = batch.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.PRE))
     value = F.struct(*[F.col(c) for c in data if c not in keys], F.col(ch.CHANGE_TYPE), F.col(ch.VERSION))
-    return (rows.groupBy(*keys).agg(F.max_by(value, ch.change_order()).alias("_c"),
+    values = [c for c in data if c not in keys]
+    return (rows.groupBy(*keys).agg(F.max_by(value, ch.change_order(values)).alias("_c"),
                                     F.max(F.col(ch.CHANGE_TYPE) == F.lit(ch.DELETE)).alias("_deleted"))
             .select(*[F.col(k) for k in keys], *[F.col("_c")[c].alias(c) for c in data if c not in keys],
                     F.col("_c")[ch.CHANGE_TYPE].alias(ch.CHANGE_TYPE), F.col("_c")[ch.VERSION].alias(ch.VERSION),
@@ -283,7 +284,7 @@ def upsert_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str], updat
         *keys, F.lit(None).cast("bigint").alias("_tver"), F.lit(False).alias("_live"),
         F.lit(None).alias("_trow").cast(_struct_of(target, rest)),
         F.struct(*[F.col(c) for c in rest], F.col(ch.CHANGE_TYPE), F.col(ch.VERSION)).alias("_c"),
-        ch.change_order().alias("_o"), F.when(is_delete, F.col(ch.VERSION)).alias("_del"))
+        ch.change_order(rest).alias("_o"), F.when(is_delete, F.col(ch.VERSION)).alias("_del"))
     targets = target.select(
         *keys, F.col(KEY_VERSION).alias("_tver"), (~F.col(TOMBSTONE)).alias("_live"),
         F.when(~F.col(TOMBSTONE), F.struct(*[F.col(c) for c in rest])).alias("_trow"),

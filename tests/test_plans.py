@@ -50,7 +50,8 @@ def test_merge_conditional_matches_plain_python(spark, small):
         if c._change_type == "update_preimage":
             continue
         key = (c.fips, c.date, c.county, c.state)
-        order = (c._commit_version, rank[c._change_type])
+        order = (c._commit_version, rank[c._change_type], (c.cases is not None, c.cases or 0),
+                 (c.deaths is not None, c.deaths or 0))
         if key not in latest or order >= latest[key][0]:
             latest[key] = (order, c)
     target = collections.defaultdict(list)

@@ -123,7 +123,10 @@ def sequential_merge(target_rows, change_rows):
             continue
         key = (c.fips, c.date, c.county, c.state)
         old = by_version[c._commit_version].get(key)
-        if old is None or rank[c._change_type] >= rank[old._change_type]:
+
+        def order(x):
+            return (rank[x._change_type], (x.cases is not None, x.cases or 0), (x.deaths is not None, x.deaths or 0))
+        if old is None or order(c) >= order(old):
             by_version[c._commit_version][key] = c
     for v in sorted(by_version):
         for key, c in by_version[v].items():
