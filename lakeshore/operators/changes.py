@@ -19,6 +19,7 @@ VERSION = "_commit_version"
 COMMIT_TS = "_commit_timestamp"
 META_COLUMNS = [CHANGE_TYPE, VERSION, COMMIT_TS]
 INSERT, DELETE, PRE, POST = "insert", "delete", "update_preimage", "update_postimage"
+REPEAT_CHUNK = 10_000
 
 
 def change_order(values: Sequence[str] = ()) -> Column:
@@ -121,9 +122,16 @@ def capture_changes(old: DataFrame, new: DataFrame, change_type: str = CHANGE_TY
     counted = tagged.groupBy(*cols).agg(F.sum("_old").alias("_m"), F.sum("_new").alias("_n"))
     diff = counted.where(F.col("_m") != F.col("_n"))
     kind = F.when(F.col("_n") > F.col("_m"), F.lit(INSERT)).otherwise(F.lit(DELETE))
-    return (diff.select(*cols, kind.alias(change_type),
-                        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_n") - F.col("_m")).cast("int"))).alias("_x"))
-            .drop("_x"))
+    gap = F.abs(F.col("_n") - F.col("_m"))
+    # A row repeated many times is generated in chunks dealt across tasks, not in one task.
+    chunk = F.lit(REPEAT_CHUNK)
+    chunks = (diff.select(*cols, kind.alias(change_type), gap.alias("_gap"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_gap") / chunk).cast("long") - 1)).alias("_i")))
+    spread = int(diff.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.where(F.col("_gap") <= chunk).unionByName(
+        chunks.where(F.col("_gap") > chunk).repartition(spread))
+    size = F.least(chunk, F.col("_gap") - F.col("_i") * chunk).cast("int")
+    return chunks.select(*cols, change_type, F.explode(F.array_repeat(F.lit(1), size)).alias("_x")).drop("_x")
 
 
 def restore_changes(changes: DataFrame, keys: Sequence[str], version: int,

@@ -49,28 +49,31 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"merge source holds several rows for key {repeated[0].asDict()}")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                 update_columns: Sequence[str] | None = None, check_keys: bool = True) -> DataFrame:
-    """Update matched target rows from the source, insert unmatched source rows, keep the rest.
+def _matched_and_new(target: DataFrame, source: DataFrame, keys: Sequence[str]):
+    """Target rows with their source match (left join) and source rows whose key the target lacks.
 
-    One full outer join on the key; presence flags, not null keys, tell matched rows apart.
+    A left join keeps a hot target key splittable by adaptive skew handling (a full outer join is
+    not); the unmatched source rows are found against the target's distinct keys, which Spark
+    pre-aggregates per task, so a hot key costs one row per task there.
     """
+    src = _prefixed(source.withColumn("_present", F.lit(True)))
+    matched = target.join(src, null_safe_on(target, src, keys), "left")
+    target_keys = target.select(*keys).distinct()
+    unmatched = source.join(target_keys, [source[k].eqNullSafe(target_keys[k]) for k in keys], "left_anti")
+    return matched, unmatched
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                 update_columns: Sequence[str] | None = None, check_keys: bool = True) -> DataFrame:
+    """Update matched target rows from the source, insert unmatched source rows, keep the rest."""
     if check_keys:
         assert_unique_keys(source, keys)
     update_columns = list(update_columns or [c for c in target.columns if c not in keys])
-    src = _prefixed(source.select(*target.columns).withColumn("_present", F.lit(True)))
-    tgt = target.withColumn("_t_present", F.lit(True))
-    joined = tgt.join(src, null_safe_on(tgt, src, keys), "full")
-    matched = F.col("_t_present").isNotNull() & F.col(SRC + "_present").isNotNull()
-    target_only = F.col(SRC + "_present").isNull()
-    cols = []
-    for c in target.columns:
-        if c in update_columns:
-            value = F.when(matched, F.col(SRC + c)).when(target_only, F.col(c)).otherwise(F.col(SRC + c))
-        else:
-            value = F.when(target_only | matched, F.col(c)).otherwise(F.col(SRC + c))
-        cols.append(value.alias(c))
-    return joined.select(*cols)
+    matched, unmatched = _matched_and_new(target, source.select(*target.columns), keys)
+    hit = F.col(SRC + "_present").isNotNull()
+    updated = matched.select(*[F.when(hit, F.col(SRC + c)).otherwise(F.col(c)).alias(c) if c in update_columns
+                               else F.col(c) for c in target.columns])
+    return updated.unionByName(unmatched.select(*target.columns))
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
@@ -85,18 +88,11 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     """
     if check_keys:
         assert_unique_keys(changes, keys)
-    src = _prefixed(changes.select(*target.columns, change_type).withColumn("_present", F.lit(True)))
-    tgt = target.withColumn("_t_present", F.lit(True))
-    joined = tgt.join(src, null_safe_on(tgt, src, keys), "full")
-    has_t = F.col("_t_present").isNotNull()
-    has_s = F.col(SRC + "_present").isNotNull()
+    matched, unmatched = _matched_and_new(target, changes.select(*target.columns, change_type), keys)
+    hit = F.col(SRC + "_present").isNotNull()
     is_delete = F.coalesce(F.col(SRC + change_type) == F.lit(delete_value), F.lit(False))
-    kept = joined.where((has_t & ~(has_s & is_delete)) | (~has_t & has_s & ~is_delete))
-    cols = []
-    for c in target.columns:
-        if c in update_columns:
-            value = F.when(has_s, F.col(SRC + c)).otherwise(F.col(c))
-        else:
-            value = F.when(has_t, F.col(c)).otherwise(F.col(SRC + c))
-        cols.append(value.alias(c))
-    return kept.select(*cols)
+    kept = matched.where(~(hit & is_delete)).select(
+        *[F.when(hit, F.col(SRC + c)).otherwise(F.col(c)).alias(c) if c in update_columns else F.col(c)
+          for c in target.columns])
+    inserted = unmatched.where(~F.coalesce(F.col(change_type) == F.lit(delete_value), F.lit(False)))
+    return kept.unionByName(inserted.select(*target.columns))

@@ -118,3 +118,12 @@ def test_limit_with_skip(spark):
     df = spark.range(100).withColumnRenamed("id", "v")
     got = [r.v for r in relational.limit_rows(df, [F.col("v").desc()], n=5, skip=10).collect()]
     assert got == [89, 88, 87, 86, 85]
+
+
+def test_capture_changes_many_copies(spark):
+    one = spark.createDataFrame([("2020-03-01", "A", "S", 5, 10, 1)], CASES)
+    old = one.crossJoin(spark.range(25003).select()).unionByName(spark.createDataFrame(ROWS, CASES))
+    new = spark.createDataFrame(ROWS, CASES)
+    diff = ch.capture_changes(old, new)
+    counts = {(r._change_type, r.cases): r["count"] for r in diff.groupBy("_change_type", "cases").count().collect()}
+    assert counts == {("delete", 10): 25003}
