@@ -48,12 +48,21 @@ def file_stats_wide(df: DataFrame, n: int = 32) -> DataFrame:
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
 
 
+def _as_text(col: Column, dtype: T.DataType, session_tz: str) -> Column:
+    """A value as text; timestamps rendered in UTC whatever the session time zone."""
+    if isinstance(dtype, T.TimestampType):
+        return F.to_utc_timestamp(col, session_tz).cast("string")
+    return col.cast("string")
+
+
 def stats_long(wide: DataFrame) -> DataFrame:
-    """Statistics as one row per file and column, values as text."""
+    """Statistics as one row per file and column, values as text (timestamps in UTC)."""
     cols = [c[len(MIN):] for c in wide.columns if c.startswith(MIN)]
+    tz = wide.sparkSession.conf.get("spark.sql.session.timeZone")
+    types = {f.name: f.dataType for f in wide.schema.fields}
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                 F.col(MIN + c).cast("string").alias("min_value"),
-                                 F.col(MAX + c).cast("string").alias("max_value"),
+                                 _as_text(F.col(MIN + c), types[MIN + c], tz).alias("min_value"),
+                                 _as_text(F.col(MAX + c), types[MAX + c], tz).alias("max_value"),
                                  F.col(NULLS + c).cast("bigint").alias("null_count")) for c in cols])
     return (wide.select("file_path", "num_records", F.explode(entries).alias("_s"))
             .select("file_path", "_s.column_name", "num_records", "_s.min_value", "_s.max_value", "_s.null_count"))
