@@ -196,7 +196,10 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
         per_part = inventory.groupBy(*partition_by).agg(F.sum("file_size").alias("_bytes"))
         spread = per_part.select(*partition_by, F.greatest(F.lit(1), F.ceil(
             F.col("_bytes") / F.lit(target_bytes * 8.0))).cast("int").alias("_nb"))
-    rows = tables.read_live(spark, root)
+    from lakeshore.operators.softdelete import read_visible
+
+    # Marked rows are left out, so soft deletes stay deleted once their files are rewritten.
+    rows = read_visible(spark, root)
     _sized_write(rows, target_root, partition_by, target_bytes, bytes_per_row, spread, "errorifexists")
     inventory.unpersist()
     merge_leftovers(spark, target_root, partition_by, target_bytes, bytes_per_row)
@@ -206,35 +209,38 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
 
 
 def merge_leftovers(spark: SparkSession, root: str, partition_by: Sequence[str], target_bytes: int,
-                    bytes_per_row: float, max_rounds: int = 8) -> int:
-    """Merge the part-filled files that a spread write leaves, until in every partition the two
-    smallest files together exceed the target.
+                    bytes_per_row: float | None = None, max_rounds: int = 16) -> int:
+    """Merge small files until in every partition the two smallest files together exceed the target.
 
-    Each round rewrites only partitions that still break the rule, and only their files below the
-    target; a round spreads large leftovers over several tasks again, so the leftover volume
-    shrinks about eightfold per round. Returns the number of rounds run.
+    Each round looks only at file metadata: per partition, the files are ordered by size and the
+    smallest ones whose sizes add up to at most the target are rewritten as one file (so the new
+    file is not above the target, and each round removes at least one file per offending
+    partition). Partitions that already keep the rule are not touched. Returns the rounds run.
     """
+    from pyspark.sql import Window
+
     schema = spark.read.parquet(root).schema
     for done in range(max_rounds):
-        listing = file_listing(spark, root, partition_by).where(F.col("file_size") < F.lit(target_bytes)).cache()
-        sizes = listing.groupBy(*partition_by).agg(F.array_sort(F.collect_list("file_size")).alias("_s"),
-                                                   F.sum("file_size").alias("_bytes"))
-        crowded = sizes.where((F.size("_s") >= 2) & (F.col("_s")[0] + F.col("_s")[1] <= F.lit(target_bytes)))
-        crowded = crowded.select(*partition_by, F.greatest(F.lit(1), F.ceil(
-            F.col("_bytes") / F.lit(target_bytes * 8.0))).cast("int").alias("_nb")).cache()
-        if crowded.isEmpty():
-            listing.unpersist()
-            crowded.unpersist()
-            return done
-        picked = listing.join(crowded, [listing[c].eqNullSafe(crowded[c]) for c in partition_by], "left_semi") \
-            if partition_by else listing
+        listing = file_listing(spark, root, partition_by)
+        order = Window.partitionBy(*partition_by).orderBy("file_size", "file_path")
+        ranked = (listing.withColumn("_cum", F.sum("file_size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                  .withColumn("_n", F.row_number().over(order)))
+        offending = ranked.where((F.col("_n") == 2) & (F.col("_cum") <= F.lit(target_bytes))).select(*partition_by)
+        picked = ranked.where(F.col("_cum") <= F.lit(target_bytes))
+        if partition_by:
+            picked = picked.join(offending, [picked[c].eqNullSafe(offending[c]) for c in partition_by], "left_semi")
+        elif offending.isEmpty():
+            picked = picked.limit(0)
         files = [r.file_path for r in picked.select("file_path").collect()]
+        if len(files) < 2:
+            return done
         rows = spark.read.schema(schema).option("basePath", root).parquet(*files)
-        _sized_write(rows, root, partition_by, target_bytes, bytes_per_row,
-                     crowded if partition_by else None, "append")
+        rows = rows.repartition(*partition_by) if partition_by else rows.repartition(1)
+        writer = rows.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(root)
         tables.record_removed(spark, root, files)
-        listing.unpersist()
-        crowded.unpersist()
     return max_rounds
 
 
@@ -255,8 +261,12 @@ def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str]
     if not chosen:
         return CompactReport(before, before, 0)
     stats = picked.agg(F.sum("rows").alias("rows"), F.sum("file_size").alias("bytes")).first()
+    from lakeshore.operators.softdelete import POSITION, read_marks
+
     schema = spark.read.parquet(root).schema
-    rows = spark.read.schema(schema).option("basePath", root).parquet(*chosen)
+    rows = (spark.read.schema(schema).option("basePath", root).parquet(*chosen)
+            .select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+            .join(read_marks(spark, root), POSITION, "left_anti").select(*schema.fieldNames()))
     _sized_write(rows, root, partition_by, target_bytes, stats.bytes / max(stats.rows, 1), None, "append")
     tables.record_removed(spark, root, chosen)
     return CompactReport(before, len(tables.live_files(spark, root)), len(chosen))

@@ -162,3 +162,16 @@ def test_compaction_size_rule(spark):
         sizes = sorted(os.path.getsize(local(f)) for f in live if f"/{part}/" in f)
         assert len(sizes) >= 2 and sizes[0] + sizes[1] > target
     assert tables.read_live(spark, dest).count() == 60000
+
+
+def test_compaction_keeps_soft_deletes(spark):
+    rows = spark.range(200).select(F.col("id"), (F.col("id") % 2).alias("p"))
+    root = scratch_path(spark, "marked")
+    rows.repartition(10).write.partitionBy("p").parquet(root)
+    softdelete.soft_delete(spark, root, F.col("id") < 20)
+    target = scratch_path(spark, "compacted")
+    layout.compact(spark, root, target, ["p"])
+    assert tables.read_live(spark, target).count() == 180
+    layout.compact_selected(spark, root, ["p"], threshold_bytes=1 << 20)
+    assert softdelete.read_visible(spark, root).count() == 180
+    assert tables.read_live(spark, root).count() == 180
