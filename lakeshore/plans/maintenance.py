@@ -175,3 +175,9 @@ def reorder_columns(spark: SparkSession, folder: str, indexed: int = 2) -> DataF
 
 
 REORDER_COLUMNS_SQL = "SELECT cases, deaths, date, county, state, fips FROM county_cases"
+
+
+PURGE_SOFT_DELETES_SQL = MERGE_ON_READ_SQL
+MAP_COLUMNS_SQL = "SELECT * FROM county_cases"
+SINK_CSV_SQL = "SELECT * FROM county_cases"
+AUTO_COMPACT_SQL = "SELECT * FROM case_changes"

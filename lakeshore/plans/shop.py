@@ -158,3 +158,8 @@ SELECT event_time AS event_at, event_type, product_id, price, user_id,
   CAST(substr(event_time, 1, 10) AS DATE) AS event_date, event_type = 'purchase' AS is_purchase
 FROM shop_events
 """
+
+
+WRITE_SIZED_FILES_SQL = "SELECT * FROM shop_events"
+BLOOM_INDEXED_WRITE_SQL = "SELECT * FROM shop_events"
+CLUSTER_BY_SQL = "SELECT * FROM shop_events"

@@ -213,3 +213,36 @@ def case_change_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
                                    ["cases", "deaths"], partition_by="report_month",
                                    partition_expr=F.date_format("date", "yyyy-MM"))
     return pipelines.read_upserted(spark, root, ["date", "county", "state", "fips", "cases", "deaths"])
+
+
+BRONZE_LAND_MESSAGES_SQL = """
+SELECT key, value, topic, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM topic_messages
+"""
+STREAM_DEDUPE_REDELIVERIES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset", topic) AS rn
+  FROM topic_messages) WHERE rn = 1
+"""
+STREAM_APPEND_SQL = "SELECT * FROM shop_events"
+STREAM_CHAIN_SQL = "SELECT * FROM shop_events WHERE event_type = 'purchase'"
+STREAM_REPLICATE_SQL = "SELECT event_time, event_type, brand, price FROM shop_events"
+STREAM_CHANGE_FEED_SQL = "SELECT * FROM case_changes WHERE _commit_version >= 0"
+STREAM_FROM_TIMESTAMP_SQL = "SELECT * FROM case_changes WHERE _commit_timestamp >= TIMESTAMPTZ '2021-07-01 00:00:00+00'"
+STREAM_IGNORE_CHANGES_SQL = """
+SELECT date, county, state, fips, cases, deaths FROM case_changes WHERE _change_type IN ('insert', 'update_postimage')
+"""
+STREAM_IGNORE_DELETES_SQL = """
+SELECT date, county, state, fips, cases, deaths FROM case_changes
+WHERE _change_type = 'insert' AND _commit_version < coalesce(
+  (SELECT min(_commit_version) FROM case_changes WHERE _change_type IN ('update_preimage', 'update_postimage')),
+  9223372036854775807)
+"""
+STREAM_SKIP_CHANGE_COMMITS_SQL = """
+SELECT date, county, state, fips, cases, deaths, _commit_version FROM case_changes
+WHERE _change_type = 'insert'
+  AND _commit_version NOT IN (SELECT _commit_version FROM case_changes WHERE _change_type <> 'insert')
+"""
+CHANGE_FANOUT_IDEMPOTENT_SQL = """
+SELECT 'all_changes' AS sink, * FROM case_changes
+UNION ALL SELECT 'deletes' AS sink, * FROM case_changes WHERE _change_type = 'delete'
+"""

@@ -185,3 +185,20 @@ def ingest_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     requests = spark.read.parquet(table_path(folder, "ingest_requests"))
     ingest.ingest_json_arrays(requests, f"{work}/records", f"{work}/rejects")
     return spark.read.parquet(f"{work}/records")
+
+
+CASES_LOAD_PARTITIONED_SQL = """
+SELECT CAST(date AS DATE) AS date, county, state, fips, cases, deaths FROM county_cases
+"""
+OVERWRITE_TABLE_SQL = CASES_LOAD_PARTITIONED_SQL + " WHERE CAST(date AS DATE) >= DATE '2021-01-01'"
+WRITE_IF_ABSENT_SQL = "SELECT * FROM county_cases"
+COPY_TABLE_SQL = CASES_LOAD_PARTITIONED_SQL
+
+
+def _state_sql(version: int) -> str:
+    from lakeshore.plans.cases import _STATE_AT_SQL
+    return _STATE_AT_SQL.format(v=version)
+
+
+CLONE_AT_VERSION_SQL = _state_sql(20)
+PROJECTED_COPY_AT_VERSION_SQL = "SELECT date, state, fips, cases FROM (" + _state_sql(40) + ")"

@@ -145,3 +145,12 @@ k AS (SELECT z.*, CASE WHEN b.hi = b.lo THEN 1
              ELSE greatest(1, CAST(ceil(10.0 * (z_value - b.lo) / (b.hi - b.lo)) AS INTEGER)) END AS k FROM z, b)
 SELECT PULocationID, DOLocationID, z_value, CAST(dense_rank() OVER (ORDER BY k) AS INTEGER) AS zbin FROM k
 """
+
+
+WRITE_COMPRESSED_SQL = "SELECT * FROM taxi_trips"
+ZORDER_REWRITE_SQL = "SELECT * FROM taxi_trips"
+TAXI_PARTITION_BY_DROPOFF_DATE_SQL = """
+SELECT *, CAST(timezone('UTC', tpep_dropoff_datetime) AS DATE) AS tpep_dropoff_date FROM taxi_trips
+"""
+TAXI_PURGE_STRAY_DATES_SQL = ("SELECT * FROM (" + TAXI_PARTITION_BY_DROPOFF_DATE_SQL
+                              + ") WHERE tpep_dropoff_date >= DATE '2024-03-01'")
