@@ -246,3 +246,28 @@ CHANGE_FANOUT_IDEMPOTENT_SQL = """
 SELECT 'all_changes' AS sink, * FROM case_changes
 UNION ALL SELECT 'deletes' AS sink, * FROM case_changes WHERE _change_type = 'delete'
 """
+
+
+def _hourly_sql() -> str:
+    from lakeshore.plans.clickstream import SILVER_CLEAN_MESSAGES_SQL
+
+    return "WITH silver AS (" + SILVER_CLEAN_MESSAGES_SQL + """),
+timed AS (
+  SELECT event_type, CASE
+    WHEN regexp_matches(event_time, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$')
+      THEN try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')
+    WHEN regexp_matches(event_time, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}$')
+      THEN try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')
+        - to_minutes(CAST((CASE WHEN substr(event_time, 20, 1) = '-' THEN -1 ELSE 1 END)
+            * (CAST(substr(event_time, 21, 2) AS INTEGER) * 60 + CAST(substr(event_time, 24, 2) AS INTEGER)) AS BIGINT))
+    WHEN regexp_matches(event_time, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC$')
+      THEN try_strptime(substr(event_time, 1, 19), '%Y-%m-%d %H:%M:%S')
+    END AS t
+  FROM silver)
+SELECT date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end, event_type,
+  count(*) AS events
+FROM timed WHERE t IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+HOURLY_EVENT_COUNTS_STREAM_SQL = _hourly_sql()
