@@ -104,3 +104,17 @@ def flatten_struct(spark: SparkSession, folder: str) -> DataFrame:
             .select("table_root", "version", "commitInfo.*")
             .select("table_root", "version", "timestamp", "userName", "operation", "readVersion",
                     "isolationLevel", "isBlindAppend", "userMetadata"))
+
+
+FLATTEN_STRUCT_SQL = """
+SELECT regexp_extract(log_file, '^(.*)/_log/[^/]*$', 1) AS table_root,
+  CAST(regexp_extract(log_file, '/_log/0*(\\d+)\\.json$', 1) AS BIGINT) AS version,
+  CAST(json_extract_string(action, '$.commitInfo.timestamp') AS BIGINT) AS "timestamp",
+  json_extract_string(action, '$.commitInfo.userName') AS userName,
+  json_extract_string(action, '$.commitInfo.operation') AS operation,
+  CAST(json_extract_string(action, '$.commitInfo.readVersion') AS BIGINT) AS readVersion,
+  json_extract_string(action, '$.commitInfo.isolationLevel') AS isolationLevel,
+  CAST(json_extract_string(action, '$.commitInfo.isBlindAppend') AS BOOLEAN) AS isBlindAppend,
+  json_extract_string(action, '$.commitInfo.userMetadata') AS userMetadata
+FROM commit_log WHERE json_keys(action)[1] = 'commitInfo'
+"""

@@ -271,3 +271,14 @@ FROM timed WHERE t IS NOT NULL GROUP BY 1, 2, 3
 
 
 HOURLY_EVENT_COUNTS_STREAM_SQL = _hourly_sql()
+
+
+def _typed_sql() -> str:
+    from lakeshore.plans.clickstream import SILVER_CLEAN_MESSAGES_SQL
+
+    return ("WITH silver AS (" + SILVER_CLEAN_MESSAGES_SQL + """)
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM silver""")
+
+
+TYPED_MESSAGE_INGEST_SQL = _typed_sql()
