@@ -202,3 +202,29 @@ def _state_sql(version: int) -> str:
 
 CLONE_AT_VERSION_SQL = _state_sql(20)
 PROJECTED_COPY_AT_VERSION_SQL = "SELECT date, state, fips, cases FROM (" + _state_sql(40) + ")"
+
+
+# Acceptance rules for request bodies in SQL: method exactly POST; a JSON array of at least one
+# object; each object has only the keys id and name, id a 32-bit integer, name text or null.
+INGEST_JSON_ARRAYS_SQL = """
+WITH req AS (SELECT DISTINCT * FROM ingest_requests),
+shaped AS (
+  SELECT request_id, body FROM req
+  WHERE http_method = 'POST' AND body IS NOT NULL AND coalesce(json_valid(body), false)
+    AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0),
+elems AS (
+  SELECT request_id, i + 1 AS position, json_extract(body, '$[' || i || ']') AS e
+  FROM shaped, range(CAST(json_array_length(body) AS BIGINT)) t(i)),
+checked AS (
+  SELECT request_id, position, e,
+    json_type(e) = 'OBJECT'
+    AND len(list_filter(json_keys(e), lambda k: k NOT IN ('id', 'name'))) = 0
+    AND coalesce(json_type(e, '$.id') IN ('BIGINT', 'UBIGINT'), false)
+    AND TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) IS NOT NULL
+    AND coalesce(json_type(e, '$.name') IN ('VARCHAR', 'NULL'), true) AS ok
+  FROM elems),
+accepted AS (SELECT request_id FROM checked GROUP BY request_id HAVING bool_and(ok))
+SELECT c.request_id, CAST(c.position AS INTEGER) AS position,
+  CAST(json_extract_string(c.e, '$.id') AS INTEGER) AS id, json_extract_string(c.e, '$.name') AS name
+FROM checked c JOIN accepted a ON c.request_id = a.request_id
+"""
