@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.tables import stored
@@ -23,7 +23,7 @@ from lakeshore.llm.token_ids import ended_ids
 LONGEST, CHECKPOINT, BLOCK = 16, 256, 1 << 18
 #: Stands for a missing doc_id in the files.
 NO_ID = -(1 << 63)
-BLOCKS = "part int, block int, n_ids long, doc_ids binary, lengths binary, offsets binary, bits binary"
+BLOCKS = "part int, before long, n_ids long, doc_ids binary, lengths binary, offsets binary, bits binary"
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -122,23 +122,23 @@ class Code:
 
 
 def encode_blocks(code: Code):
-    """From sorted (part, doc_id, ids) rows of one part: its blocks."""
+    """From sorted (part, doc_id, ids) rows its blocks, each with the ids that its part has before it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, np.ndarray]] = []
-        part, block, size = None, 0, 0
+        part, before, size = None, 0, 0
 
         def closed() -> pa.RecordBatch:
             ids = np.concatenate([x for _, x in held])
             bits, offsets = code.encode(ids)
-            row = [part, block, len(ids), np.array([d for d, _ in held], "<i8").tobytes(), np.array([len(x) for _, x in held], "<u4").tobytes(), offsets.tobytes(), bits.tobytes()]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=["part", "block", "n_ids", "doc_ids", "lengths", "offsets", "bits"])
+            row = [part, before, len(ids), np.array([d for d, _ in held], "<i8").tobytes(), np.array([len(x) for _, x in held], "<u4").tobytes(), offsets.tobytes(), bits.tobytes()]
+            kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=["part", "before", "n_ids", "doc_ids", "lengths", "offsets", "bits"])
 
         for batch in batches:
             for p, doc, ids in zip(batch.column("part").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("ids")):
                 if held and (size >= BLOCK or p != part):
                     yield closed()
-                    held, size, block = [], 0, block + 1
+                    held, size, before = [], 0, before + size if p == part else 0
                 part = p
                 held.append((doc, np.frombuffer(ids.as_buffer(), "<u4")))
                 size += len(held[-1][1])
@@ -172,11 +172,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(f"{path}/code").toArrow()
     code = Code(table["id"].to_numpy(), table["length"].to_numpy())
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))  # a row for each part, not for each block
-    parts = sizes.select(F.col("part").alias("of"), (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
-    within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")
-    starts = (blocks.select("part", "block", "n_ids").withColumn("within", within).join(parts, F.col("part") == F.col("of"))
-              .select(F.col("part").alias("of"), F.col("block").alias("nth"), (F.col("within") + F.col("part_start")).alias("start")))
+    sizes = sorted(map(tuple, blocks.groupBy("part").agg(F.sum("n_ids")).collect()))  # a row for each part, not for each block
+    starts = {part: sum(n for _, n in sizes[:i]) for i, (part, _) in enumerate(sizes)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,11 +181,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = code.decode(np.frombuffer(row["bits"], np.uint8), np.frombuffer(row["offsets"], "<u4"), row["n_ids"]).astype("<u4")
                 ends = np.concatenate([[0], np.cumsum(np.frombuffer(row["lengths"], "<u4"), dtype=np.int64)])
                 runs = pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(row["start"] + ends[:-1]), runs], names=["doc_id", "start", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts[row["part"]] + row["before"] + ends[:-1]), runs], names=["doc_id", "start", "ids"])
 
-    return (blocks.join(starts, (F.col("part") == F.col("of")) & (F.col("block") == F.col("nth")))
-            .select("n_ids", "doc_ids", "lengths", "offsets", "bits", "start").mapInArrow(run, "doc_id long, start long, ids binary")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
+    return blocks.mapInArrow(run, "doc_id long, start long, ids binary").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def token_round_trip(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
