@@ -106,10 +106,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, group: int = GROUP) -> DataFra
                 .append_column("open", pa.array((room[bin_of] > 0) & missed)))
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    done, rest, n, before, turn = None, pieces, pieces.count(), None, 0
+    rest = stored(pieces, "pieces")
+    done, n, before, turn = None, rest.count(), None, 0
     while True:
         groups = max(1, n // group)
-        dealt = rest.withColumn("group", F.lit(turn << 24) + F.pmod(F.xxhash64(F.lit(turn), *schema), F.lit(groups)))
+        dealt = rest.withColumn("group", F.lit(turn << 24) + F.pmod(F.xxhash64(F.lit(turn), F.monotonically_increasing_id()), F.lit(groups)))
         packed = stored(dealt.groupBy("group").applyInArrow(run, types + ", sequence_id long, offset long, open boolean"), "packed")
         n, bins = packed.where("open").agg(F.count("*"), F.count_distinct("sequence_id")).first()
         if groups == 1 or not n or before == bins:

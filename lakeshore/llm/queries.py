@@ -15,7 +15,7 @@ from lakeshore.llm.quality_rules import apply_quality_rules
 from lakeshore.llm.repeated_passages import remove_repeated_passages
 from lakeshore.llm.simhash import near_duplicates
 from lakeshore.llm.source_mix import mix_sources
-from lakeshore.llm.tables import SPACE_CLASS, documents, stored
+from lakeshore.llm.tables import SPACE_CLASS, documents
 from lakeshore.llm.token_files import token_round_trip
 from lakeshore.session import scratch_path, table_path
 
@@ -75,5 +75,4 @@ def token_file_index(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents' pieces with their sequence of at most 2048 tokens and their place in it."""
-    pieces = document_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json", tokenizers), 0)
-    return pack(stored(pieces, "pieces"))
+    return pack(document_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json", tokenizers), 0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ SPACE_CLASS = r"[ \t-\r]"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents; Python workers may then import this package from where the driver did."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(table_path(folder, "documents"))
 
 
