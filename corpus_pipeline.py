@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their place in sequences of 2048 tokens."""
-    return pack(stored(document_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0), "pieces"))
+    return pack(document_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0))
 
 
 STAGES = [
