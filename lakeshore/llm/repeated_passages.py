@@ -132,7 +132,7 @@ def bucket_paths(table: pa.Table) -> pa.Table:
                      zip(("doc_id", "start", "n", "source", "source_start"), PATH.names)})
 
 
-def repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 8 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 4 << 20) -> DataFrame:
     """Long spans of edges that a document of smaller id holds too.
 
     Returns doc_id, start (word position), n_words, source (the other document) and source_start.
@@ -142,7 +142,7 @@ def repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 8 << 20) ->
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     size = rows.agg(F.sum(text_size())).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, size // bucket_bytes + 1)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 6, size // bucket_bytes + 1)
     paths = (rows.mapInArrow(edge_pieces(k, buckets), EDGES)
              .groupBy("bucket").applyInArrow(bucket_paths, PATHS))
     # The end node of a path is the start node of the next one, in the document and in the source.

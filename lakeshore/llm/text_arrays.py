@@ -36,7 +36,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in consecutive pieces of about ``limit`` text bytes; a longer text is a piece of its own."""
     if batch.num_rows == 0:
         return
