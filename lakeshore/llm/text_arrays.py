@@ -46,6 +46,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20) ->
         to = max(at + 1, int(np.searchsorted(size, size[at] + limit, side="right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def with_columns(part: pa.RecordBatch, drop: list[str], **columns: pa.Array) -> pa.RecordBatch:

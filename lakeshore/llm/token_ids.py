@@ -27,7 +27,7 @@ VISIBLE[0x21:0x7F] = True
 LETTER[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
 MARK[[*b".,;:!?)*#$%&"]] = True
 #: Pieces remembered at most, about 40 bytes each; then the memory starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 
 def ragged_take(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
