@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lakeshore.operators.relational import typed_value
 from lakeshore.sources import tables
+from lakeshore.sources.writes import spread as spread_rows
 
 STATS_DIR = "_stats"
 BROADCAST_PARTITIONS = 1_000_000
@@ -69,12 +70,23 @@ def stats_long(wide: DataFrame) -> DataFrame:
 
 
 def collect_file_stats(spark: SparkSession, root: str, n: int = 32) -> DataFrame:
-    """Compute statistics of the live files of ``root`` and append them to its ``_stats`` side table."""
-    wide = file_stats_wide(tables.read_live(spark, root), n)
-    wide.write.mode("append").parquet(f"{root.rstrip('/')}/{STATS_DIR}")
+    """Add statistics of the live files that have none to the ``_stats`` side table of ``root``."""
+    live = tables.live_files(spark, root)
+    if has_stats(spark, root):
+        known = {tables.norm_path(r.file_path) for r in read_stats(spark, root).select("file_path").collect()}
+        live = [f for f in live if f not in known]
+    if live:
+        rows = spark.read.schema(spark.read.parquet(root).schema).option("basePath", root).parquet(*live)
+        file_stats_wide(rows, n).write.mode("append").parquet(f"{root.rstrip('/')}/{STATS_DIR}")
     return read_stats(spark, root)
 
 
+def has_stats(spark: SparkSession, root: str) -> bool:
+    from lakeshore.sources.catalog import location_has_data
+
+    return location_has_data(spark, f"{root.rstrip('/')}/{STATS_DIR}")
+
+
 def read_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the live files of ``root`` (rows of replaced files left out)."""
     stats = spark.read.parquet(f"{root.rstrip('/')}/{STATS_DIR}")
@@ -158,14 +170,13 @@ def _file_inventory(spark: SparkSession, root: str, partition_by: Sequence[str])
 
 
 def _sized_write(rows: DataFrame, path: str, partition_by: Sequence[str], target_bytes: int,
-                 bytes_per_row: float, spread: DataFrame | None, mode: str) -> None:
+                 bytes_per_row: float | None, spread: DataFrame | None, mode: str) -> None:
     """Write ``rows`` so that each file holds about ``target_bytes``.
 
     Rows of one partition are kept together in one task (files of one task fill up to the row cap
     one after another); partitions larger than eight target files are spread over several tasks by
     a hash bucket so that no single task carries a hot partition alone.
     """
-    max_rows = max(1, int(target_bytes / max(bytes_per_row, 1e-9)))
     if spread is not None:
         # one row per partition: broadcast while the partition count is bounded, else a shuffle join
         side = F.broadcast(spread) if spread.count() <= BROADCAST_PARTITIONS else spread
@@ -174,8 +185,10 @@ def _sized_write(rows: DataFrame, path: str, partition_by: Sequence[str], target
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c != "_nb"]), F.coalesce(F.col("_nb"), F.lit(1)))
         rows = rows.withColumn("_b", bucket).repartition(*partition_by, "_b").drop("_b", "_nb")
     elif partition_by:
-        rows = rows.repartition(*partition_by)
-    writer = rows.write.mode(mode).option("maxRecordsPerFile", str(max_rows))
+        rows = spread_rows(rows, partition_by)
+    writer = rows.write.mode(mode)
+    if bytes_per_row:
+        writer = writer.option("maxRecordsPerFile", str(max(1, int(target_bytes / bytes_per_row))))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -202,46 +215,52 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
     rows = read_visible(spark, root)
     _sized_write(rows, target_root, partition_by, target_bytes, bytes_per_row, spread, "errorifexists")
     inventory.unpersist()
-    merge_leftovers(spark, target_root, partition_by, target_bytes, bytes_per_row)
+    merge_leftovers(spark, target_root, partition_by, target_bytes)
     after = len(tables.live_files(spark, target_root))
     collect_file_stats(spark, target_root)
     return CompactReport(totals.files, after, totals.files)
 
 
-def merge_leftovers(spark: SparkSession, root: str, partition_by: Sequence[str], target_bytes: int,
-                    bytes_per_row: float | None = None, max_rounds: int = 16) -> int:
+def merge_leftovers(spark: SparkSession, root: str, partition_by: Sequence[str], target_bytes: int) -> int:
     """Merge small files until in every partition the two smallest files together exceed the target.
 
-    Each round looks only at file metadata: per partition, the files are ordered by size and the
-    smallest ones whose sizes add up to at most the target are rewritten as one file (so the new
-    file is not above the target, and each round removes at least one file per offending
-    partition). Partitions that already keep the rule are not touched. Returns the rounds run.
+    Files up to half the target are ordered by size, and each gets a bin number from the bytes before
+    it; a bin ends up at the target at most. A last small file joins the next larger one if both fit.
+    All bins are written at once, so the number of small files halves at least with each round.
+    Returns the rounds run.
     """
     from pyspark.sql import Window
 
-    schema = spark.read.parquet(root).schema
-    for done in range(max_rounds):
-        listing = file_listing(spark, root, partition_by)
-        order = Window.partitionBy(*partition_by).orderBy("file_size", "file_path")
-        ranked = (listing.withColumn("_cum", F.sum("file_size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("_n", F.row_number().over(order)))
-        offending = ranked.where((F.col("_n") == 2) & (F.col("_cum") <= F.lit(target_bytes))).select(*partition_by)
-        picked = ranked.where(F.col("_cum") <= F.lit(target_bytes))
-        if partition_by:
-            picked = picked.join(offending, [picked[c].eqNullSafe(offending[c]) for c in partition_by], "left_semi")
-        elif offending.isEmpty():
-            picked = picked.limit(0)
-        files = [r.file_path for r in picked.select("file_path").collect()]
-        if len(files) < 2:
-            return done
+    schema, rounds, half = spark.read.parquet(root).schema, 0, target_bytes // 2
+    size = F.col("file_size")
+    while True:
+        whole = Window.partitionBy(*partition_by)
+        order = whole.orderBy("file_size", "file_path")
+        before = F.sum("file_size").over(order) - size
+        fits_pair = F.sum(F.when(F.col("_n") <= 2, size)).over(whole) <= target_bytes
+        ranked = (file_listing(spark, root, partition_by).withColumn("_n", F.row_number().over(order))
+                  .withColumn("_before", before).withColumn("_small", F.count_if(size <= half).over(whole))
+                  .withColumn("_pair", fits_pair))
+        number = (F.when((F.col("_small") < 2) & F.col("_pair") & (F.col("_n") <= 2), F.lit(0))
+                  .when((F.col("_small") >= 2) & (size <= half), F.floor(F.greatest(F.col("_before") - 1, F.lit(0)) / F.lit(max(half, 1)))))
+        binned = ranked.withColumn("_bin", number).where("_bin is not null")
+        binned = binned.withColumn("_files", F.count("*").over(Window.partitionBy(*partition_by, "_bin"))).where("_files > 1")
+        numbers: dict[tuple, int] = {}  # one task, and so one file, for each bin
+        picked = [(path, numbers.setdefault(tuple(of), len(numbers))) for path, *of in
+                  binned.select("file_path", *partition_by, "_bin").collect()]
+        if not picked:
+            return rounds
+        files = [f for f, _ in picked]
+        bins = spark.createDataFrame(picked, "_file string, _bin int")
         rows = spark.read.schema(schema).option("basePath", root).parquet(*files)
-        rows = rows.repartition(*partition_by) if partition_by else rows.repartition(1)
-        writer = rows.write.mode("append")
+        rows = rows.select("*", tables.plain_path(F.col("_metadata.file_path")).alias("_of"))
+        rows = rows.join(F.broadcast(bins) if len(picked) <= BROADCAST_PARTITIONS else bins, F.col("_of") == F.col("_file"))
+        writer = rows.repartitionById(len(numbers), F.col("_bin")).select(*schema.fieldNames()).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(root)
         tables.record_removed(spark, root, files)
-    return max_rounds
+        rounds += 1
 
 
 def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str],
@@ -256,7 +275,7 @@ def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str]
     picked = inventory.where(F.col("file_size") < F.lit(threshold_bytes))
     if where is not None:
         picked = picked.where(where)
-    chosen = [r.file_path for r in picked.select("file_path").collect()]
+    chosen = [tables.norm_path(r.file_path) for r in picked.select("file_path").collect()]
     before = len(tables.live_files(spark, root))
     if not chosen:
         return CompactReport(before, before, 0)
@@ -269,6 +288,8 @@ def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str]
             .join(read_marks(spark, root), POSITION, "left_anti").select(*schema.fieldNames()))
     _sized_write(rows, root, partition_by, target_bytes, stats.bytes / max(stats.rows, 1), None, "append")
     tables.record_removed(spark, root, chosen)
+    if has_stats(spark, root):
+        collect_file_stats(spark, root)
     return CompactReport(before, len(tables.live_files(spark, root)), len(chosen))
 
 
@@ -278,9 +299,8 @@ def file_listing(spark: SparkSession, root: str, partition_by: Sequence[str]) ->
               .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
     listed = listed.where(~F.col("path").rlike(r"/_[^/]*/"))
     norm = F.regexp_replace("path", "^file:///", "file:/")
-    listed = tables.without_removed(spark, root, listed, "path")
-    cols = [F.expr(f"nullif(reflect('java.net.URLDecoder', 'decode', "
-                   f"regexp_extract(path, '/{c}=([^/]*)/', 1), 'UTF-8'), '__HIVE_DEFAULT_PARTITION__')").alias(c)
+    listed = tables.without_removed(spark, root, listed, "path", encoded=False)
+    cols = [F.nullif(tables.plain_path(F.regexp_extract("path", f"/{c}=([^/]*)/", 1)), F.lit("__HIVE_DEFAULT_PARTITION__")).alias(c)
             for c in partition_by]
     return listed.select(norm.alias("file_path"), F.col("length").alias("file_size"), *cols)
 
@@ -329,7 +349,8 @@ def zorder_bins(df: DataFrame, a: str, b: str, width: int = 9, bins: int = 10) -
     span = hi - lo
     # bin k holds (lo + (k-1)s, lo + ks] with s = span / bins: k = ceil(bins * (z - lo) / span), at least 1
     num = (F.col("z_value").cast("decimal(38,0)") - F.lit(lo)) * F.lit(bins)
-    k = F.greatest(F.lit(1), F.ceil(num / F.lit(span)).cast("int"))
+    up = F.call_function("div", num + F.lit(span - 1), F.lit(span).cast("decimal(38,0)"))  # division rounded up, in whole numbers
+    k = F.greatest(F.lit(1), up.cast("int"))
     raw = with_z.withColumn("_k", k)
     occupied = sorted(r._k for r in raw.select("_k").distinct().collect())
     dense = F.create_map(*[x for i, kk in enumerate(occupied, 1) for x in (F.lit(kk), F.lit(i))])
@@ -354,7 +375,7 @@ def zorder_rewrite(spark: SparkSession, df: DataFrame, columns: Sequence[str], t
                                outputCols=ranks, handleInvalid="keep", relativeError=0.001)
     binned = disc.fit(cast_in).transform(cast_in)
     z = interleave_bits(F.col(ranks[0]).cast("long"), F.col(ranks[1]).cast("long"), width + 1)
-    ordered = (binned.withColumn("_z", z).repartitionByRange(files, "_z").sortWithinPartitions("_z")
+    ordered = (binned.withColumn("_z", z).repartitionByRange(files, "_z", F.xxhash64(*df.columns)).sortWithinPartitions("_z")
                .drop("_z", *ranks, *[f"_d_{c}" for c in columns]))
     ordered.write.mode("errorifexists").parquet(target)
 
@@ -377,7 +398,7 @@ def cluster_table(spark: SparkSession, rows: DataFrame, name: str, location: str
     from lakeshore.sources import catalog
 
     n = max(1, math.ceil(rows.count() / rows_per_file))
-    out = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else rows
+    out = rows.repartitionByRange(n, *keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*keys) if keys else rows
     exists = catalog.table_exists(spark, name)
     if exists:
         catalog.repoint(spark, name, out, location)
@@ -415,13 +436,12 @@ def bloom_indexed_write(df: DataFrame, path: str, column: str, fpp: float = 0.05
 
 
 def append_with_auto_compact(spark: SparkSession, rows: DataFrame, root: str, partition_by: Sequence[str],
-                             target_bytes: int = 24 * 1024 * 1024, min_small_files: int = 50,
-                             bytes_per_row: float = 64.0) -> int:
+                             target_bytes: int = 24 * 1024 * 1024, min_small_files: int = 50) -> int:
     """Append rows sized for ``target_bytes`` per file, then compact partitions full of small files.
 
     Returns the number of partitions compacted after this append.
     """
-    _sized_write(rows, root, partition_by, target_bytes, bytes_per_row, None, "append")
+    _sized_write(rows, root, partition_by, target_bytes, None, None, "append")
     crowded = small_file_partitions(spark, root, partition_by, target_bytes, min_small_files)
     values = crowded.select(*partition_by).collect()
     if not values:

@@ -49,9 +49,9 @@ def classify(bronze_rows: DataFrame) -> DataFrame:
     bronze_rows = spread_for_parsing(bronze_rows)
     cols = bronze_rows.columns
     parsed = bronze_rows.select(*cols, payload_text("value").alias("_text"))
-    parsed = parsed.select(*cols, "_text", parse_payload(F.col("_text")).alias("_payload"))
-    reason = rejection_reason(F.col("value"), F.col("_text"), F.col("_payload"))
-    one = F.array(F.struct(F.col("_text").alias("_text"), F.col("_payload").alias("_payload"),
+    parsed = parsed.select(*cols, "_text", parse_payload(F.col("_text")).alias("_parsed"))
+    reason = rejection_reason(F.col("value"), F.col("_text"), F.col("_parsed"))
+    one = F.array(F.struct(F.col("_text").alias("_text"), F.col("_parsed.payload").alias("_payload"),
                            reason.alias("_reason")))
     return parsed.select(*cols, F.inline(one))
 

@@ -72,7 +72,7 @@ def purge(spark: SparkSession, root: str, partition_by: list[str] | None = None)
     from lakeshore.operators import layout
 
     marks = read_marks(spark, root)
-    files = [r.file_path for r in marks.select("file_path").distinct().collect()]
+    files = [tables.norm_path(r.file_path) for r in marks.select("file_path").distinct().collect()]
     if not files:
         return 0
     before = set(tables.live_files(spark, root))

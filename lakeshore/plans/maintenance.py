@@ -15,10 +15,10 @@ from lakeshore.session import scratch_path, table_path
 CASE_SCHEMA = "date string, county string, state string, fips int, cases int, deaths int"
 
 
-def written_copy(spark: SparkSession, folder: str, file_count: int = 4) -> str:
-    """County cases written as a table of a few files, with statistics; returns the root."""
+def written_copy(spark: SparkSession, folder: str, file_count: int | None = None) -> str:
+    """County cases written as a table, by default in as many files as they fill, with statistics; returns the root."""
     root = scratch_path(spark, "cases-copy")
-    writes.write_table(county_cases(spark, folder), root, file_count=file_count)
+    writes.write_table(county_cases(spark, folder), root, file_count=file_count or tables.files_needed(spark, table_path(folder, "county_cases")))
     layout.collect_file_stats(spark, root)
     return root
 
@@ -60,7 +60,7 @@ def cases_from_stats(spark: SparkSession, root: str) -> DataFrame:
         visible = softdelete.read_visible(spark, root)
         return visible.agg(F.count(F.lit(1)).alias("rows"), F.min("cases").alias("min_cases"),
                            F.max("cases").alias("max_cases"))
-    return layout.aggregate_from_stats(layout.read_stats(spark, root), "cases")
+    return layout.aggregate_from_stats(layout.collect_file_stats(spark, root), "cases")
 
 
 def aggregate_from_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,13 +137,20 @@ def replace_slice(spark: SparkSession, name: str, column: str, low, high, recove
     try:
         parts = catalog.partition_columns(spark, name)
         ordered = staged.select(*[c for c in target_cols if c not in parts], *parts)
-        ordered.repartition(*parts).write.mode("overwrite").insertInto(name, overwrite=True)
+        writes.spread(ordered, parts).write.mode("overwrite").insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    refilled = {str(r[0]) for r in staged.select(column).distinct().collect()}
-    emptied = [p for p in catalog.list_partitions(spark, name)
-               if str(low) <= p[column] <= str(high) and p[column] not in refilled]
-    catalog.drop_partitions(spark, name, emptied)
+    listed = catalog.list_partitions(spark, name)
+    if listed:
+        types = spark.table(name).schema
+        found = spark.createDataFrame([(i, *[p[c] for c in parts]) for i, p in enumerate(listed)],
+                                      "i int, " + ", ".join(f"`{c}` string" for c in parts))
+        found = found.select("i", *[F.nullif(F.col(c), F.lit("__HIVE_DEFAULT_PARTITION__")).cast(types[c].dataType).alias(c)
+                                    for c in parts])
+        refilled = staged.select(*[F.col(c).alias("_" + c) for c in parts]).distinct()
+        same = [F.col(c).eqNullSafe(F.col("_" + c)) for c in parts]
+        emptied = found.where(in_slice).join(refilled, same, "left_anti").select("i").collect()
+        catalog.purge_partitions(spark, name, [listed[r.i] for r in emptied])
     return spark.table(name)
 
 

@@ -47,7 +47,9 @@ def silver_stream(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     pipelines.land_bronze(messages, f"{work}/bronze", f"{work}/cp-bronze")
     bronze = read_stream(spark, f"{work}/bronze", spark.read.parquet(f"{work}/bronze").schema)
     pipelines.clean_to_silver(bronze, f"{work}/silver", f"{work}/quarantine", f"{work}/cp-silver")
-    return runner.read_batches(spark, f"{work}/silver"), runner.read_batches(spark, f"{work}/quarantine")
+    landed = spark.read.parquet(f"{work}/bronze")
+    return (_batch_rows(spark, f"{work}/silver", medallion.silver(landed).schema),
+            _batch_rows(spark, f"{work}/quarantine", medallion.quarantine(landed).schema))
 
 
 def medallion_top_categories_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,19 +158,14 @@ def stream_from_timestamp(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{work}/table").select(*changes.columns)
 
 
-def stream_ignore_deletes(spark: SparkSession, folder: str, starting_version: int = 0,
-                          ending_version: int | None = None) -> DataFrame:
-    """Inserted rows of the range. The stream stops at the first version that updates rows; what
-    it wrote before that version is returned."""
+def stream_ignore_deletes(changes: DataFrame, starting_version: int = 0, ending_version: int | None = None) -> DataFrame:
+    """Inserted rows of a change stream's version range, passing over deletes.
+
+    The job fails at the first version that updates rows."""
+    spark = changes.sparkSession
     work = scratch_path(spark, "ignore-deletes")
-    changes = _stream(spark, folder, "case_changes")
-    try:
-        pipelines.ignore_deletes(changes, f"{work}/table", f"{work}/checkpoint", starting_version, ending_version)
-    except Exception as exc:
-        if "updates existing rows" not in str(exc):
-            raise
-    schema = spark.read.parquet(table_path(folder, "case_changes")).select(*ch.data_columns(changes)).schema
-    return _batch_rows(spark, f"{work}/table", schema)
+    pipelines.ignore_deletes(changes, f"{work}/table", f"{work}/checkpoint", starting_version, ending_version)
+    return _batch_rows(spark, f"{work}/table", changes.select(*ch.data_columns(changes)).schema)
 
 
 def stream_ignore_changes(spark: SparkSession, folder: str, starting_version: int = 0) -> DataFrame:
@@ -185,7 +182,7 @@ def stream_skip_change_commits(spark: SparkSession, folder: str) -> DataFrame:
     history = spark.read.parquet(table_path(folder, "case_changes"))
     pipelines.skip_change_commits(_stream(spark, folder, "case_changes"), history, f"{work}/table",
                                   f"{work}/checkpoint")
-    return runner.read_batches(spark, f"{work}/table")
+    return _batch_rows(spark, f"{work}/table", history.select(*ch.data_columns(history), ch.VERSION).schema)
 
 
 def change_fanout_idempotent(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def load_cases_partitioned(spark: SparkSession, cases: DataFrame, name: str, loc
     if catalog.table_exists(spark, name):
         raise ValueError(f"table {name} already exists")
     ordered = typed.select(*[c for c in typed.columns if c != "date"], "date")
-    ordered.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(location)
+    writes.spread(ordered, ["date"]).write.mode("errorifexists").partitionBy("date").parquet(location)
     schema = StructType([StructField(f.name, f.dataType, f.name != "date") for f in ordered.schema.fields])
     catalog.adopt_parquet(spark, name, location, schema, ["date"])
     return spark.table(name).select(*cases.columns)
@@ -70,7 +70,7 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_if_absent(spark: SparkSession, folder: str, mode: str = "ignore") -> DataFrame:
+def write_if_absent(spark: SparkSession, folder: str, mode: str = "error") -> DataFrame:
     """Create a table from the reports, then try to create it again from taxi trips.
 
     ``error`` raises on the second write; ``ignore`` leaves the existing table untouched.
@@ -83,6 +83,11 @@ def write_if_absent(spark: SparkSession, folder: str, mode: str = "ignore") -> D
     return spark.table(name)
 
 
+def open_or_create(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a table, then open it by a second create that leaves an existing table as it is."""
+    return write_if_absent(spark, folder, mode="ignore")
+
+
 def append_select(spark: SparkSession, folder: str, cutoff: str = "2020-06-01") -> DataFrame:
     """Create a table from reports before ``cutoff``, then append the later reports twice."""
     name = unique_name("cases")

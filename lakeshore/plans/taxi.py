@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import utc_date
 from lakeshore.operators import layout, quality, relational
-from lakeshore.sources import catalog, writes
+from lakeshore.sources import catalog, tables, writes
 from lakeshore.session import scratch_path, table_path, unique_name
 
 DROPOFF_DATE = "tpep_dropoff_date"
@@ -60,7 +60,7 @@ def with_dropoff_date(trips: DataFrame) -> DataFrame:
 def dropoff_partitioned_table(spark: SparkSession, folder: str) -> str:
     """Trips as a catalog table partitioned by the generated dropoff date; returns its name."""
     name = unique_name("taxi")
-    rows = with_dropoff_date(taxi_trips(spark, folder)).repartition(DROPOFF_DATE)
+    rows = writes.spread(with_dropoff_date(taxi_trips(spark, folder)), [DROPOFF_DATE])
     catalog.save_as_table(rows, name, scratch_path(spark, "taxi-by-dropoff"), partition_by=[DROPOFF_DATE])
     return name
 
@@ -75,7 +75,7 @@ def purge_partitions_before(spark: SparkSession, name: str, column: str, cutoff:
     """Drop every partition of ``name`` whose ``column`` value lies before ``cutoff``."""
     stale = [p for p in catalog.list_partitions(spark, name)
              if p[column] != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(p[column]) < cutoff]
-    catalog.drop_partitions(spark, name, [{column: p[column]} for p in stale])
+    catalog.purge_partitions(spark, name, stale)
     return len(stale)
 
 
@@ -92,10 +92,12 @@ def zorder_key(spark: SparkSession, folder: str, width: int = 9) -> DataFrame:
     return layout.zorder_bins(pairs, "PULocationID", "DOLocationID", width)
 
 
-def stats_table(spark: SparkSession, folder: str, files: int = 8) -> str:
-    """Trips written as a table of ``files`` files with per-file statistics; returns its root."""
+def stats_table(spark: SparkSession, folder: str, files: int | None = None) -> str:
+    """Trips clustered by pickup zone, by default in as many files as they fill, with per-file statistics."""
     root = scratch_path(spark, "taxi-stats")
-    writes.write_table(taxi_trips(spark, folder), root, file_count=files)
+    trips = taxi_trips(spark, folder)
+    files = files or tables.files_needed(spark, table_path(folder, "taxi_trips"))
+    trips.repartitionByRange(files, "PULocationID", F.xxhash64(*trips.columns)).write.parquet(root)
     layout.collect_file_stats(spark, root)
     return root
 
@@ -103,7 +105,7 @@ def stats_table(spark: SparkSession, folder: str, files: int = 8) -> str:
 def collect_file_stats(spark: SparkSession, folder: str, n: int = 32) -> DataFrame:
     """Per-file statistics of the first ``n`` columns of a written trips table."""
     root = scratch_path(spark, "taxi-stats")
-    writes.write_table(taxi_trips(spark, folder), root, file_count=8)
+    writes.write_table(taxi_trips(spark, folder), root, file_count=tables.files_needed(spark, table_path(folder, "taxi_trips")))
     return layout.stats_long(layout.collect_file_stats(spark, root, n))
 
 
@@ -119,10 +121,11 @@ def skip_files(spark: SparkSession, folder: str, conditions=None) -> DataFrame:
 SKIP_FILES_SQL = "SELECT * FROM taxi_trips WHERE PULocationID = 1 AND trip_distance > 10"
 
 
-def zorder_rewrite(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
+def zorder_rewrite(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
     """Trips rewritten in Z-order of pickup and dropoff zone."""
     target = scratch_path(spark, "taxi-zorder")
-    layout.zorder_rewrite(spark, taxi_trips(spark, folder), ["PULocationID", "DOLocationID"], target, files)
+    layout.zorder_rewrite(spark, taxi_trips(spark, folder), ["PULocationID", "DOLocationID"], target,
+                          files or tables.files_needed(spark, table_path(folder, "taxi_trips")))
     return spark.read.parquet(target)
 
 

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakeshore.sources.writes import spread
+
 
 def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -145,34 +148,40 @@ def unset_properties(spark: SparkSession, name: str, keys: Sequence[str]) -> Non
     spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({keys_sql})")
 
 
+def full_name(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Database and table of a name, in lower case; a bare name is in the current database."""
+    parts = name.replace("`", "").lower().split(".")
+    return (parts[-2] if len(parts) > 1 else spark.catalog.currentDatabase().lower(), parts[-1])
+
+
 def copy_table(spark: SparkSession, source: str, target: str, location: str) -> None:
     """Full copy with the same partition columns and table properties; copying onto itself fails."""
-    if spark.catalog.getTable(source).name == target.split(".")[-1] or source == target:
+    if full_name(spark, source) == full_name(spark, target):
         raise ValueError("a table cannot be copied onto itself")
     if location.rstrip("/") == table_location(spark, source).rstrip("/"):
         raise ValueError("the copy's location is the source's location")
     parts = partition_columns(spark, source)
     rows = spark.table(source)
     if parts:
-        rows = rows.repartition(*parts)
+        rows = spread(rows, parts)
     save_as_table(rows, target, location, partition_by=parts, properties=table_properties(spark, source))
 
 
 def repoint(spark: SparkSession, name: str, df: DataFrame, new_location: str) -> None:
-    """Write ``df`` to a new location, then point table ``name`` at it.
+    """Write ``df`` to a new location, register it as a table of its own, then give it the name.
 
-    The old files stay readable until the switch, so a failed write leaves the table as it was.
-    Partitioned tables get their partitions re-registered from the new location.
+    A stop before the names change leaves the table as it was. The old files stay where they are.
     """
     parts = partition_columns(spark, name)
-    writer = df.write.format("parquet").mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.save(new_location)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(new_location)}")
-    if parts:
-        drop_partitions(spark, name, list_partitions(spark, name))
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    fresh, retired = f"{name}_{uuid.uuid4().hex[:8]}", f"{name}_{uuid.uuid4().hex[:8]}"
+    save_as_table(df, fresh, new_location, partition_by=parts, properties=table_properties(spark, name))
+    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
+        raise
+    spark.sql(f"DROP TABLE {retired}")
     spark.catalog.refreshTable(name)
 
 
@@ -199,6 +208,16 @@ def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping
     spark.catalog.refreshTable(name)
 
 
+def purge_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]) -> None:
+    """Overwrite whole partitions with no rows and drop them, so that a later recovery can't find them."""
+    parts = partition_columns(spark, name)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema if f.name not in parts)
+    for p in partitions:
+        spec = ", ".join(f"{quote_ident(k)} = {sql_literal(v)}" for k, v in p.items())
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    drop_partitions(spark, name, partitions)
+
+
 def adopt_parquet(spark: SparkSession, name: str, location: str, schema: StructType,
                   partition_by: Sequence[str]) -> DataFrame:
     """Register existing partitioned Parquet files as a table without rewriting them."""

@@ -17,11 +17,13 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, comment:
     """Read CSV files with a header line, skipping comment lines, into the declared schema.
 
     An unquoted empty field reads as null and a quoted empty field (``""``) as an empty string, so
-    a file written by :func:`sink_csv` reads back exactly; ``empty_as_null`` also turns empty
+    a file written by :func:`sink_csv` reads back exactly, padding and line breaks inside quotes
+    included (so each file is read by one task); ``empty_as_null`` also turns empty
     strings of those columns into null.
     """
     rows = (spark.read.schema(schema).option("header", "true").option("comment", comment)
-            .option("nullValue", "\u0000").option("mode", "FAILFAST").csv(path))
+            .option("nullValue", "\u0000").option("mode", "FAILFAST").option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     for c in empty_as_null or []:
         rows = rows.withColumn(c, F.when(F.col(c) != F.lit(""), F.col(c)))
     return rows
@@ -29,7 +31,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, comment:
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write CSV with one header line per file and no row-number column; nulls as empty fields."""
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+    (df.write.mode("errorifexists").option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def scan_partition(spark: SparkSession, root: str, partition: Mapping[str, str],

@@ -12,11 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_DDL = "id int, name string"
-_ARRAY_SHAPE = r"^\s*\[[\s\S]*\]\s*$"
+STRICT = {"allowSingleQuotes": "false"}
 _INTEGER = r"^-?\d+$"
 _NAME_NOT_STRING = r'"name"\s*:\s*[^"n\s]'
 
 
+def is_one_json(text: Column, opening: str) -> Column:
+    """Whether the text is exactly one JSON value that starts with the given bracket.
+
+    Inside ``[text,1]`` a single value leaves exactly two elements."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<string>", {"allowSingleQuotes": "false"})
+    return text.rlike(r"^\s*" + "\\" + opening) & F.coalesce(
+        (F.size(items) == 2) & (F.get(items, F.lit(1)) == "1"), F.lit(False))
+
+
 def _element_problem(elem: Column) -> Column:
     keys = F.json_object_keys(elem)
     record = F.from_json(elem, RECORD_DDL)
@@ -31,15 +40,18 @@ def _element_problem(elem: Column) -> Column:
 def classify_requests(requests: DataFrame) -> DataFrame:
     """Requests (exact repeats once) with ``_elements`` (raw element texts) and ``_reason`` (null if accepted)."""
     body = F.col("body")
-    elements = F.from_json(body, "array<string>")
+    whole = is_one_json(body, "[")
+    elements = F.from_json(body, "array<string>", STRICT)
+    objects = F.from_json(body, "array<map<string,string>>", STRICT)
     problems = F.filter(F.transform(F.col("_elements"), _element_problem), lambda p: p.isNotNull())
     reason = (F.when(F.col("http_method") != F.lit("POST"), F.lit("method_not_post"))
               .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty_body"))
-              .when(~body.rlike(_ARRAY_SHAPE) | F.col("_elements").isNull(), F.lit("not_json_array"))
+              .when(~whole | F.col("_elements").isNull(), F.lit("not_json_array"))
               .when(F.size("_elements") == 0, F.lit("empty_array"))
+              .when(objects.isNull(), F.lit("element_not_object"))
               .when(F.size(problems) > 0, problems[0]))
     return (requests.dropDuplicates()
-            .withColumn("_elements", F.when(body.rlike(_ARRAY_SHAPE), elements))
+            .withColumn("_elements", F.when(whole, elements))
             .withColumn("_reason", reason))
 
 

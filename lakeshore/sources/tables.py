@@ -7,9 +7,11 @@ replaced files in a ``_removed`` side table under the root; Spark's readers skip
 
 from __future__ import annotations
 
+import math
 import os
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +19,13 @@ REMOVED_DIR = "_removed"
 
 
 def norm_path(path: str) -> str:
-    """One spelling per file: ``file:///x`` and ``file:/x`` both become ``file:/x``."""
-    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+    """One plain spelling for each file name that Spark gives URL-encoded; ``file:///x`` becomes ``file:/x``."""
+    return unquote("file:/" + path[len("file:///"):] if path.startswith("file:///") else path)
+
+
+def plain_path(path: Column) -> Column:
+    """:func:`norm_path` as a column expression."""
+    return F.url_decode(F.replace(F.regexp_replace(path, "^file:///", "file:/"), F.lit("+"), F.lit("%2B")))
 
 
 def _is_local_file(path: str) -> bool:
@@ -61,7 +68,7 @@ def removed_files(spark: SparkSession, root: str) -> list[str]:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return []
         raise
-    return [norm_path(row.file_path) for row in frame.select("file_path").distinct().collect()]
+    return [row.file_path for row in frame.select("file_path").distinct().collect()]
 
 
 def removed_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -73,23 +80,27 @@ def removed_table(spark: SparkSession, root: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return None
         raise
-    return frame.select(F.regexp_replace("file_path", "^file:///", "file:/").alias("file_path")).distinct()
+    return frame.select("file_path").distinct()
 
 
-def without_removed(spark: SparkSession, root: str, rows: DataFrame, column: str = "file_path") -> DataFrame:
-    """``rows`` minus those whose ``column`` names a replaced file (a hash anti join, no driver list)."""
+def without_removed(spark: SparkSession, root: str, rows: DataFrame, column: str = "file_path",
+                    encoded: bool = True) -> DataFrame:
+    """``rows`` minus those whose ``column`` names a replaced file (a hash anti join, no driver list).
+
+    ``encoded``: the names are URL-encoded, as in Spark's file metadata."""
     gone = removed_table(spark, root)
     if gone is None:
         return rows
     return rows.join(gone.withColumnRenamed("file_path", "_gone_path"),
-                     F.regexp_replace(F.col(column), "^file:///", "file:/") == F.col("_gone_path"), "left_anti")
+                     (plain_path(F.col(column)) if encoded else F.regexp_replace(column, "^file:///", "file:/"))
+                     == F.col("_gone_path"), "left_anti")
 
 
 def record_removed(spark: SparkSession, root: str, paths: list[str]) -> None:
-    """Append file paths to the ``_removed`` side table of ``root``."""
+    """Append plain file names (see :func:`norm_path`) to the ``_removed`` side table of ``root``."""
     if not paths:
         return
-    frame = spark.createDataFrame([(norm_path(p),) for p in paths], "file_path string")
+    frame = spark.createDataFrame([(p,) for p in paths], "file_path string")
     frame.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{REMOVED_DIR}")
 
 
@@ -105,21 +116,15 @@ def read_live(spark: SparkSession, root: str) -> DataFrame:
     if not gone:
         return spark.read.parquet(root)
     gone = set(gone)
-    files = [f for f in spark.read.parquet(root).inputFiles() if norm_path(f) not in gone]
+    files = [f for f in map(norm_path, spark.read.parquet(root).inputFiles()) if f not in gone]
     schema = spark.read.parquet(root).schema
     if not files:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*files)
 
 
-def data_files(spark: SparkSession, root: str) -> list[str]:
-    """All data files under ``root``, replaced ones included."""
-    return [norm_path(f) for f in spark.read.parquet(root).inputFiles()]
-
 
-def file_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """One row per current data file with its size, read from Spark's file metadata column."""
-    return (read_live(spark, root)
-            .select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_size").alias("file_size"))
-            .groupBy("file_path").agg(F.max("file_size").alias("file_size"), F.count(F.lit(1)).alias("rows")))
+def files_needed(spark: SparkSession, path: str, target_bytes: int = 128 << 20) -> int:
+    """How many files of ``target_bytes`` the data at ``path`` fills."""
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).agg(F.sum("length")).first()[0]
+    return max(1, math.ceil((stored or 0) / target_bytes))

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CODECS = ("zstd", "snappy")
 
 
+def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows of equal ``columns`` together, but split a value that holds many rows over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = (),
                 max_rows_per_file: int | None = None, file_count: int | None = None,
                 compression: str | None = None, **options: str) -> None:
@@ -26,7 +32,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
             raise ValueError("file_count must be positive")
         df = df.repartition(file_count)
     elif partition_by:
-        df = df.repartition(*partition_by)
+        df = spread(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -45,16 +51,3 @@ def write_compressed(df: DataFrame, path: str, codec: str = "zstd", **kwargs) ->
         raise ValueError(f"unsupported codec {codec!r}; use one of {CODECS}")
     write_table(df, path, compression=codec, **kwargs)
 
-
-def write_materialized(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite",
-                       partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path`` even when ``df`` reads ``path`` itself.
-
-    The rows are first saved by a reliable checkpoint in the shared checkpoint folder, which cuts
-    the plan's link to the files about to be replaced; an overwrite then never loses the input.
-    """
-    from lakeshore.session import checkpoint_root
-
-    checkpoint_root(spark)
-    saved = df.checkpoint(eager=True)
-    write_table(saved, path, mode=mode, partition_by=partition_by)

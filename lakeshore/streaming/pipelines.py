@@ -8,6 +8,7 @@ aggregations) or in sinks keyed by micro-batch id, so a replayed batch replaces
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from lakeshore.functions.clickstream import FIELD_NAMES
 from lakeshore.functions.dates import parse_event_instant
 from lakeshore.operators import changes as ch
 from lakeshore.operators import medallion
+from lakeshore.sources import writes
 from lakeshore.streaming import runner
 
 
@@ -338,7 +340,7 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
     the key's own partition.
 
     Each micro-batch rewrites only the partitions its changes touch. Their new contents are first
-    written to ``_staging/batch=<id>`` with a completion marker, then swapped in by Spark's dynamic
+    written to ``_staging/<feed>/batch=<id>`` (a feed is one checkpoint) with a completion marker, then swapped in by Spark's dynamic
     partition overwrite; the target is never overwritten from a plan that reads it, and a replayed
     batch redoes the swap from its staged rows. Each key's applied version and tombstones make a
     late or repeated change a no-op. Read the result with :func:`read_upserted`.
@@ -346,6 +348,7 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
     if partition_by not in keys and partition_expr is None:
         raise ValueError("the partition column must be one of the keys or generated from them")
     spark = changes.sparkSession
+    feed = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]  # batch numbers start anew with each checkpoint
     part_keys = list(keys) if partition_by in keys else list(keys) + [partition_by]
 
     def with_part(df: DataFrame) -> DataFrame:
@@ -353,20 +356,21 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
 
     if not _exists(spark, target_root):
         (with_part(initial).withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
-         .repartition(partition_by).write.partitionBy(partition_by).parquet(target_root))
+         .transform(writes.spread, [partition_by]).write.partitionBy(partition_by).parquet(target_root))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = with_part(batch)
-        staging = f"{target_root}/_staging/batch={batch_id}"
-        marker = f"{target_root}/_staging/done={batch_id}"
+        staging = f"{target_root}/_staging/{feed}/batch={batch_id}"
+        marker = f"{target_root}/_staging/{feed}/done={batch_id}"
         if not _exists(spark, marker):
             touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
             current = spark.read.parquet(target_root)
-            current = current.where(F.col(partition_by).isin(touched)) if touched else current.limit(0)
+            hit = F.col(partition_by).isin([t for t in touched if t is not None])
+            current = current.where(hit | F.col(partition_by).isNull() if None in touched else hit)
             upsert_batch(current, batch, part_keys, update).write.mode("overwrite").parquet(staging)
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
         staged = spark.read.parquet(staging)
-        (staged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (writes.spread(staged, [partition_by]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(target_root))
     runner.run_until_caught_up(runner.for_each_batch(changes, handle, checkpoint))
     return target_root
@@ -378,17 +382,6 @@ def read_upserted(spark: SparkSession, target_root: str, columns: Sequence[str]
     return rows.select(*columns) if columns else rows
 
 
-def latest_version_path(spark: SparkSession, root: str, below: int | None = None) -> str:
-    """Folder of the newest table version under ``root`` (optionally below a batch id)."""
-    versions = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.parquet").load(root).select(
-            F.regexp_extract("path", r"/v=(-?\d+)/", 1).cast("long").alias("v")).distinct()
-    if below is not None:
-        versions = versions.where(F.col("v") < below)
-    newest = versions.agg(F.max("v")).first()[0]
-    return f"{root}/v={newest}"
-
-
 def stamp_time(stream: DataFrame, path: str, checkpoint: str, clock: dt.datetime | None = None) -> None:
     """Copy a stream adding ``processed_at``: the micro-batch time, or a fixed ``clock``."""
     stamp = F.lit(clock).cast("timestamp") if clock else F.current_timestamp()
