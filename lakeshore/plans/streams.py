@@ -228,12 +228,6 @@ STREAM_FROM_TIMESTAMP_SQL = "SELECT * FROM case_changes WHERE _commit_timestamp
 STREAM_IGNORE_CHANGES_SQL = """
 SELECT date, county, state, fips, cases, deaths FROM case_changes WHERE _change_type IN ('insert', 'update_postimage')
 """
-STREAM_IGNORE_DELETES_SQL = """
-SELECT date, county, state, fips, cases, deaths FROM case_changes
-WHERE _change_type = 'insert' AND _commit_version < coalesce(
-  (SELECT min(_commit_version) FROM case_changes WHERE _change_type IN ('update_preimage', 'update_postimage')),
-  9223372036854775807)
-"""
 STREAM_SKIP_CHANGE_COMMITS_SQL = """
 SELECT date, county, state, fips, cases, deaths, _commit_version FROM case_changes
 WHERE _change_type = 'insert'
