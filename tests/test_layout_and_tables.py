@@ -1,5 +1,4 @@
 import collections
-import datetime as dt
 import glob
 import os
 

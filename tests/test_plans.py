@@ -1,5 +1,4 @@
 import collections
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
