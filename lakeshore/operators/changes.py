@@ -134,13 +134,14 @@ def capture_changes(old: DataFrame, new: DataFrame, change_type: str = CHANGE_TY
     return chunks.select(*cols, change_type, F.explode(F.array_repeat(F.lit(1), size)).alias("_x")).drop("_x")
 
 
-def restore_changes(changes: DataFrame, keys: Sequence[str], version: int,
+def restore_changes(changes: DataFrame, keys: Sequence[str], to: int | dt.datetime,
                     commit_time: dt.datetime) -> DataFrame:
-    """Change rows that turn the latest state into the state at ``version``, as version L + 1.
+    """Change rows that turn the latest state into the state at ``to``, a version or a time, as version L + 1.
 
     Both states come from one aggregation over the history: per key, the last change overall and the
-    last change at or before ``version``.
+    last change at or before that version.
     """
+    version = version_at(changes, to) if isinstance(to, dt.datetime) else to
     last = latest_version(changes)
     if last is None or version > last or version < 0:
         raise ValueError(f"version {version} does not exist (latest is {last})")

@@ -315,15 +315,15 @@ def small_file_partitions(spark: SparkSession, root: str, partition_by: Sequence
 
 # --------------------------------------------------------------------------- Z-order and clustering
 
-def interleave_bits(a: Column, b: Column, width: int) -> Column:
-    """Z-order value of two non-negative integers below ``2**width``; ``a``'s bit is the higher one."""
-    if width <= 0 or 2 * width > 63:
-        raise ValueError("width must be between 1 and 31 bits")
-    a, b = a.cast("long"), b.cast("long")
+def interleave(values: Sequence[Column], width: int) -> Column:
+    """Z-order value of non-negative integers below ``2**width``; the first one's bits are the highest."""
+    n = len(values)
+    if width <= 0 or n * width > 63:
+        raise ValueError(f"{n} columns of {width} bits don't fit 63 bits")
     z = F.lit(0).cast("long")
     for i in range(width):
-        z = z.bitwiseOR(F.shiftleft(F.shiftright(a, i).bitwiseAND(F.lit(1)), 2 * i + 1))
-        z = z.bitwiseOR(F.shiftleft(F.shiftright(b, i).bitwiseAND(F.lit(1)), 2 * i))
+        for j, value in enumerate(values):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(value.cast("long"), i).bitwiseAND(F.lit(1)), n * i + n - 1 - j))
     return z
 
 
@@ -339,7 +339,7 @@ def zorder_bins(df: DataFrame, a: str, b: str, width: int = 9, bins: int = 10) -
     out_of_range = df.where((F.col(a) < 0) | (F.col(a) >= limit) | (F.col(b) < 0) | (F.col(b) >= limit)).limit(1)
     if out_of_range.collect():
         raise ValueError(f"values must lie in [0, 2**{width})")
-    with_z = df.withColumn("z_value", interleave_bits(F.col(a), F.col(b), width))
+    with_z = df.withColumn("z_value", interleave([F.col(a), F.col(b)], width))
     bounds = with_z.agg(F.min("z_value").alias("lo"), F.max("z_value").alias("hi")).first()
     if bounds.lo is None:
         return with_z.withColumn("zbin", F.lit(None).cast("int"))
@@ -357,26 +357,37 @@ def zorder_bins(df: DataFrame, a: str, b: str, width: int = 9, bins: int = 10) -
     return raw.withColumn("zbin", dense[F.col("_k")].cast("int")).drop("_k")
 
 
+def as_number(df: DataFrame, column: str) -> Column:
+    """The column as a double in the same order; texts count by their first six bytes."""
+    kind = df.schema[column].dataType.typeName()
+    value = F.col(f"`{column}`")
+    if kind in ("string", "varchar", "char", "binary"):
+        value = F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0"), 16, 10)
+    elif kind == "date":
+        value = F.unix_date(value)
+    return value.cast("double")
+
+
 def zorder_rewrite(spark: SparkSession, df: DataFrame, columns: Sequence[str], target: str,
                    files: int, buckets: int = 256) -> None:
-    """Rewrite so rows close on all ``columns`` share files.
+    """Rewrite so rows close on all ``columns`` (numbers, texts, dates or times) share files.
 
-    Each column is cut into ``buckets`` approximate quantiles (a distributed sketch, not a sort);
-    the bucket numbers are bit-interleaved and the rows are range-partitioned on that value.
+    Each column is cut into ``buckets`` approximate quantiles (a distributed sketch, not a sort), fewer
+    where many columns share the 63 bits; the bucket numbers are bit-interleaved and the rows are
+    range-partitioned on that value. Nulls have a bucket of their own.
     """
     from pyspark.ml.feature import QuantileDiscretizer
 
-    if len(columns) != 2:
-        raise ValueError("Z-order rewrite takes two columns")
-    width = max(1, math.ceil(math.log2(buckets)))
-    ranks = [f"_q_{c}" for c in columns]
-    cast_in = df.select("*", *[F.col(c).cast("double").alias(f"_d_{c}") for c in columns])
-    disc = QuantileDiscretizer(numBuckets=buckets, inputCols=[f"_d_{c}" for c in columns],
-                               outputCols=ranks, handleInvalid="keep", relativeError=0.001)
-    binned = disc.fit(cast_in).transform(cast_in)
-    z = interleave_bits(F.col(ranks[0]).cast("long"), F.col(ranks[1]).cast("long"), width + 1)
-    ordered = (binned.withColumn("_z", z).repartitionByRange(files, "_z", F.xxhash64(*df.columns)).sortWithinPartitions("_z")
-               .drop("_z", *ranks, *[f"_d_{c}" for c in columns]))
+    if not columns:
+        raise ValueError("Z-order needs a column")
+    width = min(max(1, math.ceil(math.log2(buckets))) + 1, 63 // len(columns))
+    buckets = min(buckets, (1 << width) - 1)
+    numbers, ranks = [f"_d_{i}" for i in range(len(columns))], [f"_q_{i}" for i in range(len(columns))]
+    cast_in = df.select("*", *[as_number(df, c).alias(n) for c, n in zip(columns, numbers)])
+    disc = QuantileDiscretizer(numBuckets=buckets, inputCols=numbers, outputCols=ranks, handleInvalid="keep", relativeError=0.001)
+    z = interleave([F.col(r) for r in ranks], width)
+    ordered = (disc.fit(cast_in).transform(cast_in).withColumn("_z", z)
+               .repartitionByRange(files, "_z", F.xxhash64(*df.columns)).sortWithinPartitions("_z").select(*df.columns))
     ordered.write.mode("errorifexists").parquet(target)
 
 

@@ -42,9 +42,18 @@ def enforce_schema(target: StructType, incoming: DataFrame, mode: str = "strict"
     return incoming.select(*cols)
 
 
-def evolve_schema(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Union by name; new columns go after the old ones and earlier rows read null in them."""
-    return existing.unionByName(incoming, allowMissingColumns=True)
+def append_evolving(incoming: DataFrame, root: str) -> DataFrame:
+    """Append rows to the Parquet table at ``root`` and let them add columns; give the table as it is then.
+
+    Only the new rows are written. New columns go after the old ones, and earlier files read null in
+    them. Old columns keep their types, in strict casts; columns that the rows lack are null.
+    """
+    spark = incoming.sparkSession
+    before = spark.read.parquet(root).schema
+    new = set(unknown_columns(before, incoming.schema))
+    wider = StructType(before.fields + [f for f in incoming.schema.fields if f.name in new])
+    enforce_schema(wider, incoming).write.mode("append").parquet(root)
+    return spark.read.schema(wider).parquet(root)
 
 
 def add_columns(schema: StructType, new: Mapping[str, str]) -> StructType:

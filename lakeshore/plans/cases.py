@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import changes as ch
 from lakeshore.operators import mutate, relational
-from lakeshore.session import table_path
+from lakeshore.session import scratch_path, table_path, unique_name
 
 CASE_KEYS = ["fips", "date", "county", "state"]
 CASE_COLUMNS = ["date", "county", "state", "fips", "cases", "deaths"]
@@ -124,16 +124,13 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the latest state of the change feed into the reports (key null-safe on fips)."""
     changes = case_changes(spark, folder)
     source = ch.as_of_version(changes, CASE_KEYS, ch.latest_version(changes))
-    # A state read from the change table holds one row per key, so the duplicate-key check (an
-    # extra pass over the source) is not needed here.
-    return mutate.merge_upsert(dated_cases(spark, folder), source, CASE_KEYS, ["cases", "deaths"],
-                               check_keys=False)
+    return mutate.merge_upsert(dated_cases(spark, folder), source, CASE_KEYS, ["cases", "deaths"])
 
 
 def merge_conditional(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the last change per key: delete on a delete, else update, else insert."""
     latest = ch.latest_changes(case_changes(spark, folder), CASE_KEYS)
-    return mutate.merge_changes(dated_cases(spark, folder), latest, CASE_KEYS, ["cases", "deaths"])
+    return mutate.merge_changes(dated_cases(spark, folder), latest, CASE_KEYS, ["cases", "deaths"], check_keys=False)
 
 
 _STATE_AT_SQL = """
@@ -185,42 +182,24 @@ SELECT * FROM case_changes WHERE _commit_timestamp >= TIMESTAMPTZ '2021-06-11 00
 """
 
 
-def restore_table(spark: SparkSession, folder: str, version: int = 20,
+def restore_table(spark: SparkSession, folder: str, to: int | dt.datetime = 20,
                   commit_time: dt.datetime | None = None) -> DataFrame:
-    """Change rows that return the table to ``version``, stamped as the next version.
+    """Return the table to a version or a time by appending the change rows that do it as a new version.
 
-    Without a commit time the new version is stamped one day after the latest commit.
+    The new version's files go to a folder of their own beside the history, which is not copied; its
+    rows are returned. Without a commit time it is stamped one day after the latest commit.
     """
     changes = case_changes(spark, folder)
     if commit_time is None:
         commit_time = changes.agg(F.max(ch.COMMIT_TS)).first()[0] + dt.timedelta(days=1)
-    return ch.restore_changes(changes, CASE_KEYS, version, commit_time)
-
-
-def refresh_summary(spark: SparkSession, folder: str, last_seen: int = 30) -> DataFrame:
-    """Whether a reader that saw ``last_seen`` is stale, and how many changes it lacks."""
-    return ch.pending_summary(case_changes(spark, folder), last_seen)
-
-
-REFRESH_IF_STALE_SQL = """
-SELECT CAST(30 AS BIGINT) AS last_seen, max(_commit_version) AS current_version,
-  coalesce(max(_commit_version) > 30, false) AS stale,
-  count(*) FILTER (WHERE _commit_version > 30) AS pending_changes FROM case_changes
-"""
-
-
-def replace_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (state, county, fips) triples: the rows of the replacement table."""
-    return county_cases(spark, folder).select("state", "county", "fips").distinct()
-
-
-REPLACE_TABLE_SQL = "SELECT DISTINCT state, county, fips FROM county_cases"
+    added = scratch_path(spark, "restored-version")
+    ch.restore_changes(changes, CASE_KEYS, to, commit_time).write.parquet(added)
+    history = spark.read.schema(changes.schema).parquet(table_path(folder, "case_changes"), added)
+    return ch.changes_by_version(history, ch.latest_version(changes) + 1)
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """Read current rows by table name: the reports registered as a view and read with ``spark.table``."""
-    from lakeshore.session import unique_name
-
     name = unique_name("county_cases_view")
     county_cases(spark, folder).createOrReplaceTempView(name)
     return spark.table(name)

@@ -58,8 +58,8 @@ def medallion_top_categories_stream(spark: SparkSession, folder: str) -> DataFra
     return silver.transform(medallion.gold_daily_category_metrics).transform(medallion.top_categories)
 
 
-def typed_message_ingest(spark: SparkSession, folder: str, fail_fast: bool = False) -> DataFrame:
-    """Broker messages to typed rows partitioned by event type, exactly once."""
+def typed_message_ingest(spark: SparkSession, folder: str, fail_fast: bool = True) -> DataFrame:
+    """Broker messages to typed rows partitioned by event type, exactly once; a malformed one stops the job."""
     work = scratch_path(spark, "typed")
     pipelines.typed_ingest(_stream(spark, folder, "topic_messages"), f"{work}/table", f"{work}/checkpoint",
                            fail_fast)
@@ -67,6 +67,11 @@ def typed_message_ingest(spark: SparkSession, folder: str, fail_fast: bool = Fal
     return spark.read.parquet(f"{work}/table").select(*FIELD_NAMES)
 
 
+def valid_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the well-formed broker messages; malformed ones are skipped."""
+    return typed_message_ingest(spark, folder, fail_fast=False)
+
+
 def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Broker messages without redelivered copies (earliest copy kept)."""
     work = scratch_path(spark, "dedupe")
