@@ -116,7 +116,8 @@ def fit_languages(docs: DataFrame, per_language: int = 400, families: dict[str,
     """Learn from (text, lang) rows; None if no row has both.
 
     The sample is bounded: each language gives about ``per_language`` whole texts, chosen by a hash
-    of the text. Only their feature counts reach the driver.
+    of the text; copies of a text count once, so a large group of them can't exceed the bound. Only
+    feature counts reach the driver.
     """
     rows = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     found = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -131,15 +132,14 @@ def fit_languages(docs: DataFrame, per_language: int = 400, families: dict[str,
                 part = batch.slice(i, TEXTS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in profiles(part.column("text")).astype(np.float16)], pa.binary())], names=["lang", "x"])
 
-    sample = rows.where(drawn < wanted[F.col("lang")]).mapInArrow(count, "lang string, x binary").toArrow()
+    sample = rows.where(drawn < wanted[F.col("lang")]).distinct().mapInArrow(count, "lang string, x binary").toArrow()
     if not len(sample):
         return None
+    sample = sample.sort_by([("lang", "ascending"), ("x", "ascending")])  # the same model whatever order the rows arrive in
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
     lang = np.array(sample["lang"].to_pylist())
     of = {name: family for family, names in (families or FAMILIES).items() for name in names}
     family = np.array([of.get(name, name) for name in lang])
-    order = np.lexsort((x[:, 0], lang))  # the same model whatever order the rows arrive in
-    x, lang, family = x[order], lang[order], family[order]
     return LanguageModel(Choice.fit(x, family), {f: Choice.fit(x[family == f], lang[family == f]) for f in sorted(set(family.tolist()))})
 
 
