@@ -57,7 +57,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     """The documents repeated to their source's rate and shuffled over all partitions.
 
     Adds copy (from 0) and rate, replacing columns of those names. Documents may be drawn no time at
-    all. Rows repeated whole are drawn alike, in step; null and empty texts are drawn like others.
+    all. Rows repeated whole are drawn alike, in step; null and empty texts are drawn like others, and
+    rows without a doc_id are told apart by their text.
     """
     docs = without(docs, "copy", "rate")
     rates = repetition_rates(docs, weights, power, epochs)
@@ -76,8 +77,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
         return pd.Series(count)
 
     order = free_name(docs, "shuffle_key")
+    identity = F.xxhash64(F.lit(seed), *[F.col(c).cast("string") for c in ("doc_id", "source", "text")])
     drawn = docs.join(sent, docs["source"].eqNullSafe(rates[name]), "left").drop(name)
-    drawn = drawn.withColumn(order, copies(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.col("source")), "rate")).where(F.col(order) > 0)
+    drawn = drawn.withColumn(order, copies(identity, "rate")).where(F.col(order) > 0)
     return (drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), (F.col(order) - 1).cast("int"))))
-            .withColumn(order, F.xxhash64(F.lit(seed), F.lit("order"), F.col("doc_id").cast("string"), "copy"))
+            .withColumn(order, F.xxhash64(identity, F.lit("order"), "copy"))
             .repartition(order).sortWithinPartitions(order).drop(order))
