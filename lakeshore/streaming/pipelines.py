@@ -216,13 +216,16 @@ def ignore_changes(changes: DataFrame, path: str, checkpoint: str, starting_vers
 def skip_change_commits(changes: DataFrame, history: DataFrame, path: str, checkpoint: str) -> None:
     """Stream inserts of versions that only insert; whole versions with any other change are skipped.
 
-    Whether a version changes rows is judged on the whole change table (``history``), so a version
-    split across micro-batches is judged the same way in each.
+    Whether a version changes rows is judged on the change table (``history``), so a version split
+    across micro-batches is judged the same way in each. A batch reads the history of its own range
+    of versions only.
     """
     data = ch.data_columns(changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changing = (history.where(F.col(ch.CHANGE_TYPE) != F.lit(ch.INSERT)).select(ch.VERSION).distinct())
+        first, last = batch.agg(F.min(ch.VERSION), F.max(ch.VERSION)).first()
+        changing = (history.where(F.col(ch.VERSION).between(first, last) & (F.col(ch.CHANGE_TYPE) != F.lit(ch.INSERT)))
+                    .select(ch.VERSION).distinct())
         # one row per changing version: broadcast while that count is bounded, else a shuffle join
         side = F.broadcast(changing) if changing.count() <= 1_000_000 else changing
         kept = (batch.where(F.col(ch.CHANGE_TYPE) == F.lit(ch.INSERT)).join(side, ch.VERSION, "left_anti"))

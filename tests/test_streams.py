@@ -64,6 +64,16 @@ def test_fanout_replay_adds_nothing(spark):
     assert runner.read_batches(spark, f"{work}/del").count() == 1
 
 
+def test_versions_that_change_rows_are_skipped_whole_across_batches(spark):
+    work = scratch_path(spark, "skip")
+    src = f"{work}/feed"
+    _feed(spark, src, [_row(1, "A", 1, 1, "insert", 0), _row(2, "B", 2, 1, "insert", 1)])
+    _feed(spark, src, [_row(1, "A", 1, 1, "delete", 1), _row(3, "C", 3, 1, "insert", 2)])  # version 1 comes in two files
+    feed = read_stream(spark, src, SCHEMA, maxFilesPerTrigger="1")
+    pipelines.skip_change_commits(feed, spark.read.parquet(src), f"{work}/out", f"{work}/cp")
+    assert sorted(r.county for r in runner.read_batches(spark, f"{work}/out").collect()) == ["A", "C"]
+
+
 def test_typed_ingest_fail_fast(spark):
     work = scratch_path(spark, "typed")
     src = f"{work}/msgs"
