@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm.language import UNKNOWN, fit_languages, identify_languages
+from lakeshore.llm.language import fit_languages, identify_languages
 from lakeshore.llm.packing import document_pieces, pack
 from lakeshore.llm.queries import tokenizer_file
 from lakeshore.llm.repeated_passages import remove_repeated_passages
@@ -13,10 +13,10 @@ from lakeshore.llm.source_mix import mix_sources
 from lakeshore.llm.tables import documents, stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = identify_languages(docs, fit_languages(docs.select("text", "lang")))
-    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+def keep_lettered(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with a letter in their text, also if no language could be learned."""
+    found = identify_languages(docs, fit_languages(docs.select("text", "lang")), lettered_only=True)
+    return found.select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_lettered),
     ("near_duplicates", keep_one_of_each_group),
     ("repeated_passages", cut_repeated_passages),
     ("source_mix", mix),

@@ -143,11 +143,12 @@ def fit_languages(docs: DataFrame, per_language: int = 400, families: dict[str,
     return LanguageModel(Choice.fit(x, family), {f: Choice.fit(x[family == f], lang[family == f]) for f in sorted(set(family.tolist()))})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None, lettered_only: bool = False) -> DataFrame:
     """Add lang_pred and score (0 to 1), replacing columns of those names.
 
     Whole texts are read and no other column. Null texts and texts without a letter are ``und`` with
-    score 0, as is every text if there is no model."""
+    score 0, as is every text if there is no model. ``lettered_only`` leaves out null texts and texts
+    without a letter, and no others, with or without a model."""
     docs = without(docs, "lang_pred", "score").withColumn("text", F.col("text").cast("string"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +157,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 for i in range(0, piece.num_rows, TEXTS_AT_ONCE):
                     part = piece.slice(i, TEXTS_AT_ONCE)
                     name, score = model(part.column("text")) if model else ([UNKNOWN] * len(part), np.zeros(len(part)))
-                    yield with_columns(part, [], lang_pred=pa.array(name, pa.string()), score=pa.array(score))
+                    out = with_columns(part, [], lang_pred=pa.array(name, pa.string()), score=pa.array(score))
+                    yield out.filter(pa.array(lettered(part.column("text")))) if lettered_only else out
 
     return docs.mapInArrow(predict, added(docs, lang_pred="string", score="double"))
 
