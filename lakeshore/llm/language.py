@@ -115,12 +115,13 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, per_language: int = 400, families: dict[str, tuple[str, ...]] | None = None) -> LanguageModel | None:
     """Learn from (text, lang) rows; None if no row has both.
 
-    The sample is bounded: each language gives about ``per_language`` whole texts, chosen by a hash
-    of the text; copies of a text count once, so a large group of them can't exceed the bound. Only
-    feature counts reach the driver.
+    The sample is bounded: each language gives about ``per_language`` different texts, or all if it has
+    fewer, chosen by a hash of the text. Copies of a text count once, in the sample and in its rate, so
+    a large group of them neither exceeds the bound nor crowds out other texts. Only feature counts
+    reach the driver.
     """
     rows = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    found = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    found = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not found:
         return None
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)

@@ -114,6 +114,16 @@ def test_languages_of_held_out_rows(spark, data_dir, empty):
     assert fit_languages(empty) is None and identify_languages(odd, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    # Made up: 30 different texts in each language, and one English text 100,000 times.
+    texts = spark.range(60).select(F.concat(F.when(F.col("id") < 30, "the farm by the river ").otherwise("der Hof am Fluss "), "id").alias("text"),
+                                   F.when(F.col("id") < 30, "en").otherwise("de").alias("lang"))
+    copies = spark.range(100_000).select(F.lit("night fell over the town").alias("text"), F.lit("en").alias("lang"))
+    model = fit_languages(texts.union(copies))
+    assert model.languages["germanic"].names == ["de", "en"]
+    assert {(r.lang, r.lang_pred) for r in identify_languages(texts, model).collect()} == {("de", "de"), ("en", "en")}
+
+
 def test_poisson_inversion_and_weights(spark, docs, empty):
     uniform = np.random.default_rng(3).random(200_000)
     for mean in (0.1, 2.5, 300.0):
