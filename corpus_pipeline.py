@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeshore.llm.language import fit_languages, identify_languages
+from lakeshore.llm.language import UNKNOWN, fit_languages, identify_languages
 from lakeshore.llm.packing import document_pieces, pack
 from lakeshore.llm.queries import tokenizer_file
 from lakeshore.llm.repeated_passages import remove_repeated_passages
@@ -14,9 +15,12 @@ from lakeshore.llm.tables import documents, stored
 
 
 def keep_lettered(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a letter in their text, also if no language could be learned."""
+    """Documents with a letter in their text, with the language found for it as lang.
+
+    If no language could be learned, all of them are kept and lang stays as it was."""
     found = identify_languages(docs, fit_languages(docs.select("text", "lang")), lettered_only=True)
-    return found.select(*docs.columns)
+    told = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", told).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

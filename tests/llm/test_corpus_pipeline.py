@@ -13,3 +13,11 @@ def test_documents_without_any_language_are_kept(spark, docs):
     lettered = unlabelled.where(r"text rlike '\\p{L}'")
     assert kept.columns == docs.columns and lettered.count() > 0
     assert kept.exceptAll(lettered).count() == lettered.exceptAll(kept).count() == 0
+
+
+def test_kept_documents_carry_the_language_found(spark):
+    # Made up: 40 texts in each of two languages; one of each has no label and one a wrong label.
+    english, german = "the farm by the river was quiet at night ", "der Hof am Fluss war in der Nacht still "
+    rows = [(i, f"{english if i < 40 else german}{i}", {0: None, 1: "de", 40: None, 41: "en"}.get(i, "en" if i < 40 else "de")) for i in range(80)]
+    kept = language_stage(spark, spark.createDataFrame([*rows, (80, "12 %", "en")], "doc_id long, text string, lang string"), "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: "en" if i < 40 else "de" for i in range(80)}
