@@ -148,8 +148,9 @@ def replay_in_event_time_order(spark: SparkSession, backlog: DataFrame, work: st
     The backlog is saved once (reliable checkpoint), cut into ``chunks`` equal event-time ranges,
     and each range is appended to a staging folder in order and drained by the same streaming
     query before the next arrives; the watermark therefore advances range by range, and only rows
-    that are late in event time are dropped. Rows without a readable event time are not counted.
-    Returns the counts written.
+    that are late in event time are dropped. A last row, too far ahead for its own window to close,
+    moves the watermark past all others, so the windows still open at the end are written too. Rows
+    without a readable event time are not counted. Returns the counts written.
     """
     staged = (backlog.withColumn("_ts", parse_event_instant("event_time")).where(F.col("_ts").isNotNull())
               .checkpoint(eager=True))
@@ -159,14 +160,22 @@ def replay_in_event_time_order(spark: SparkSession, backlog: DataFrame, work: st
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, event_type string, events bigint")
     span = (bounds.hi - bounds.lo) / chunks
     edges = [bounds.lo + span * i for i in range(chunks)] + [bounds.hi]
+
+    def drain(rows: DataFrame) -> None:
+        rows.select(*schema.fieldNames()).write.mode("append").parquet(f"{work}/staging")
+        source = spark.readStream.schema(schema).parquet(f"{work}/staging")
+        runner.run_until_caught_up(runner.to_parquet(minute_counts(source, delay), f"{work}/counts",
+                                                     f"{work}/checkpoint"))
+
     for i in range(chunks):
         low, high = edges[i], edges[i + 1]
         cond = (F.col("_ts") >= F.lit(low)) & ((F.col("_ts") < F.lit(high)) if i < chunks - 1
                                               else (F.col("_ts") <= F.lit(high)))
-        staged.where(cond).select(*schema.fieldNames()).write.mode("append").parquet(f"{work}/staging")
-        source = spark.readStream.schema(schema).parquet(f"{work}/staging")
-        runner.run_until_caught_up(runner.to_parquet(minute_counts(source, delay), f"{work}/counts",
-                                                     f"{work}/checkpoint"))
+        drain(staged.where(cond))
+    ahead = F.max("_ts") + F.expr("interval 61 seconds") + F.lit(delay).cast("interval")
+    closing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields}
+    closing["event_time"] = F.date_format("_ahead", "yyyy-MM-dd'T'HH:mm:ssXXX")
+    drain(staged.agg(ahead.alias("_ahead")).select(*[c.alias(name) for name, c in closing.items()]))
     return spark.read.parquet(f"{work}/counts")
 
 

@@ -161,7 +161,7 @@ def test_case_upsert_stream_equals_sequential_merge(spark, small):
     assert got == expected
 
 
-def test_event_time_replay_counts_closed_windows(spark):
+def test_event_time_replay_counts_all_windows(spark):
     base = dt.datetime(2024, 10, 1, 12, 0, 0)
     # Made-up clickstream rows: broker order is shuffled, event times span twenty minutes.
     times = [base + dt.timedelta(seconds=37 * i) for i in range(33)]
@@ -171,5 +171,7 @@ def test_event_time_replay_counts_closed_windows(spark):
     counts = pipelines.replay_in_event_time_order(spark, backlog, scratch_path(spark, "replay"), chunks=4)
     watermark = max(times) - dt.timedelta(seconds=10)
     closed = [t for t in times if t.replace(second=0) + dt.timedelta(minutes=1) <= watermark]
-    assert counts.agg(F.sum("events")).first()[0] == len(closed)
+    assert counts.where(F.col("window_end") <= watermark).agg(F.sum("events")).first()[0] == len(closed)
+    assert len(closed) < len(times) == counts.agg(F.sum("events")).first()[0]
+    assert counts.agg(F.max("window_start")).first()[0] == max(times).replace(second=0)
     assert counts.where(F.col("window_start") == dt.datetime(2024, 10, 1, 12, 0)).count() == 2
