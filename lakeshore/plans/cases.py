@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import changes as ch
-from lakeshore.operators import mutate, relational
+from lakeshore.operators import history, mutate, relational, series
 from lakeshore.session import scratch_path, table_path, unique_name
 
 CASE_KEYS = ["fips", "date", "county", "state"]
@@ -277,3 +277,26 @@ UNION ALL
 SELECT b.*, 'insert', head.v, head.t FROM then_state b, head
 WHERE NOT EXISTS (SELECT 1 FROM now_state a WHERE {_SAME_KEY})
 """
+
+
+def case_history_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each county row held its values, by version and commit time."""
+    return history.value_periods(case_changes(spark, folder), CASE_KEYS)
+
+
+def change_feed_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What each commit of the change feed did; rows that don't fit the state before are written to a table."""
+    checked = history.check_changes(case_changes(spark, folder), CASE_KEYS)
+    path = scratch_path(spark, "checked-changes")
+    checked.write.partitionBy("reason").parquet(path)
+    return history.summarise_commits(spark.read.schema(checked.schema).parquet(path), CASE_KEYS)
+
+
+def state_case_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """A gap-free daily series of cases per state from the counties' patchy reports.
+
+    Reports whose date can't be read are written to a table of their own."""
+    reports = county_cases(spark, folder).withColumn("_day", series.calendar_date("date"))
+    reports.where(F.col("_day").isNull()).drop("_day").write.parquet(scratch_path(spark, "undated-reports"))
+    dated = reports.where(F.col("_day").isNotNull()).select("state", "county", "fips", F.col("_day").alias("date"), "cases")
+    return series.daily_totals(dated, "state", ["county", "fips"], "date", "cases").withColumnRenamed("members", "counties")

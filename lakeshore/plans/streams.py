@@ -17,7 +17,7 @@ from lakeshore.operators import medallion
 from lakeshore.plans.cases import CASE_KEYS
 from lakeshore.session import scratch_path, table_path
 from lakeshore.sources.tables import read_stream
-from lakeshore.streaming import pipelines, runner
+from lakeshore.streaming import pipelines, runner, stateful
 
 UTC = dt.timezone.utc
 
@@ -217,6 +217,22 @@ def case_change_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.read_upserted(spark, root, ["date", "county", "state", "fips", "cases", "deaths"])
 
 
+def user_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of users: runs of events at most 30 minutes apart, also those still open at the end."""
+    work = scratch_path(spark, "visits")
+    stateful.write_visits(_silver_of_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
+    return stateful.read_visits(spark, f"{work}/table", f"{work}/checkpoint")
+
+
+def state_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties, cases and deaths per state and day, kept current from the change feed."""
+    work = scratch_path(spark, "totals")
+    by = ["state", "date"]
+    stateful.keep_totals(_stream(spark, folder, "case_changes"), f"{work}/table", f"{work}/checkpoint", by,
+                         ["county", "fips"], ["cases", "deaths"])
+    return stateful.read_totals(spark, f"{work}/table", by).withColumnRenamed("rows", "counties")
+
+
 BRONZE_LAND_MESSAGES_SQL = """
 SELECT key, value, topic, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM topic_messages
 """
