@@ -71,13 +71,13 @@ def stats_long(wide: DataFrame) -> DataFrame:
 
 def collect_file_stats(spark: SparkSession, root: str, n: int = 32) -> DataFrame:
     """Add statistics of the live files that have none to the ``_stats`` side table of ``root``."""
-    live = tables.live_files(spark, root)
+    live = tables.live_listing(spark, root)
     if has_stats(spark, root):
-        known = {tables.norm_path(r.file_path) for r in read_stats(spark, root).select("file_path").collect()}
-        live = [f for f in live if f not in known]
-    if live:
-        rows = spark.read.schema(spark.read.parquet(root).schema).option("basePath", root).parquet(*live)
-        file_stats_wide(rows, n).write.mode("append").parquet(f"{root.rstrip('/')}/{STATS_DIR}")
+        known = read_stats(spark, root).select(tables.plain_path(F.col("file_path")).alias("file_path"))
+        live = live.join(known, "file_path", "left_anti")
+    new = [r.file_path for r in live.select("file_path").collect()]
+    if new:
+        file_stats_wide(tables.read_files(spark, root, new), n).write.mode("append").parquet(f"{root.rstrip('/')}/{STATS_DIR}")
     return read_stats(spark, root)
 
 
@@ -127,23 +127,15 @@ class SkipReport:
 def skip_files(spark: SparkSession, root: str, conditions: Sequence[Sequence]) -> SkipReport:
     """Answer a filter while opening only files whose statistics allow a match.
 
-    Files without statistics are always read. The chosen files are read with the table root as base
-    path, so partition columns survive, and the filter is applied again to the rows.
+    Files without statistics are always read. Spark compares files with statistics; only the names of the files
+    to open come to the driver. The filter is applied again to the rows.
     """
     from lakeshore.operators.relational import filter_tuples
 
-    live = tables.live_files(spark, root)
-    stats = read_stats(spark, root)
-    keep = stats.where(may_match(stats.schema, conditions)).select("file_path")
-    with_stats = {tables.norm_path(r.file_path) for r in stats.select("file_path").collect()}
-    chosen = {tables.norm_path(r.file_path) for r in keep.collect()} | {f for f in live if f not in with_stats}
-    opened = [f for f in live if f in chosen]
-    schema = spark.read.parquet(root).schema
-    if opened:
-        rows = spark.read.schema(schema).option("basePath", root).parquet(*opened)
-    else:
-        rows = spark.createDataFrame([], schema)
-    return SkipReport(filter_tuples(rows, conditions), len(opened), len(live) - len(opened))
+    live, stats = tables.live_listing(spark, root), read_stats(spark, root)
+    ruled_out = stats.where(~may_match(stats.schema, conditions)).select(tables.plain_path(F.col("file_path")).alias("file_path"))
+    opened = [r.file_path for r in live.join(ruled_out, "file_path", "left_anti").select("file_path").collect()]
+    return SkipReport(filter_tuples(tables.read_files(spark, root, opened), conditions), len(opened), live.count() - len(opened))
 
 
 def aggregate_from_stats(stats: DataFrame, column: str) -> DataFrame:
@@ -161,8 +153,8 @@ class CompactReport:
     files_rewritten: int
 
 
-def _file_inventory(spark: SparkSession, root: str, partition_by: Sequence[str]) -> DataFrame:
-    rows = tables.read_live(spark, root)
+def _file_inventory(spark: SparkSession, root: str, partition_by: Sequence[str], text: Sequence[str] = ()) -> DataFrame:
+    rows = tables.read_live(spark, root, text)
     return (rows.select(*partition_by, F.col("_metadata.file_path").alias("file_path"),
                         F.col("_metadata.file_size").alias("file_size"))
             .groupBy("file_path", *partition_by)
@@ -170,7 +162,7 @@ def _file_inventory(spark: SparkSession, root: str, partition_by: Sequence[str])
 
 
 def _sized_write(rows: DataFrame, path: str, partition_by: Sequence[str], target_bytes: int,
-                 bytes_per_row: float | None, spread: DataFrame | None, mode: str) -> None:
+                 bytes_per_row: float | None, spread: DataFrame | None, mode: str, **options: str) -> None:
     """Write ``rows`` so that each file holds about ``target_bytes``.
 
     Rows of one partition are kept together in one task (files of one task fill up to the row cap
@@ -186,7 +178,7 @@ def _sized_write(rows: DataFrame, path: str, partition_by: Sequence[str], target
         rows = rows.withColumn("_b", bucket).repartition(*partition_by, "_b").drop("_b", "_nb")
     elif partition_by:
         rows = spread_rows(rows, partition_by)
-    writer = rows.write.mode(mode)
+    writer = rows.write.mode(mode).options(**options)
     if bytes_per_row:
         writer = writer.option("maxRecordsPerFile", str(max(1, int(target_bytes / bytes_per_row))))
     if partition_by:
@@ -200,7 +192,7 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
 
     The input is never overwritten; statistics are rebuilt for the new files.
     """
-    inventory = _file_inventory(spark, root, partition_by).cache()
+    inventory = _file_inventory(spark, root, partition_by, text=partition_by).cache()
     totals = inventory.agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"),
                            F.sum("file_size").alias("bytes")).first()
     bytes_per_row = (totals.bytes or 0) / max(totals.rows or 1, 1)
@@ -212,11 +204,12 @@ def compact(spark: SparkSession, root: str, target_root: str, partition_by: Sequ
     from lakeshore.operators.softdelete import read_visible
 
     # Marked rows are left out, so soft deletes stay deleted once their files are rewritten.
-    rows = read_visible(spark, root)
-    _sized_write(rows, target_root, partition_by, target_bytes, bytes_per_row, spread, "errorifexists")
+    _sized_write(read_visible(spark, root, text=partition_by), target_root, partition_by, target_bytes, bytes_per_row, spread, "errorifexists")
+    if partition_by:
+        tables.declare_schema(spark, target_root, tables.table_schema(spark, root))
     inventory.unpersist()
     merge_leftovers(spark, target_root, partition_by, target_bytes)
-    after = len(tables.live_files(spark, target_root))
+    after = tables.live_listing(spark, target_root).count()
     collect_file_stats(spark, target_root)
     return CompactReport(totals.files, after, totals.files)
 
@@ -231,7 +224,7 @@ def merge_leftovers(spark: SparkSession, root: str, partition_by: Sequence[str],
     """
     from pyspark.sql import Window
 
-    schema, rounds, half = spark.read.parquet(root).schema, 0, target_bytes // 2
+    rounds, half = 0, target_bytes // 2
     size = F.col("file_size")
     while True:
         whole = Window.partitionBy(*partition_by)
@@ -252,14 +245,13 @@ def merge_leftovers(spark: SparkSession, root: str, partition_by: Sequence[str],
             return rounds
         files = [f for f, _ in picked]
         bins = spark.createDataFrame(picked, "_file string, _bin int")
-        rows = spark.read.schema(schema).option("basePath", root).parquet(*files)
-        rows = rows.select("*", tables.plain_path(F.col("_metadata.file_path")).alias("_of"))
+        found = tables.read_files(spark, root, files, text=partition_by)
+        rows = found.select("*", tables.plain_path(F.col("_metadata.file_path")).alias("_of"))
         rows = rows.join(F.broadcast(bins) if len(picked) <= BROADCAST_PARTITIONS else bins, F.col("_of") == F.col("_file"))
-        writer = rows.repartitionById(len(numbers), F.col("_bin")).select(*schema.fieldNames()).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(root)
-        tables.record_removed(spark, root, files)
+        rewrite = tables.begin_rewrite(spark, root)
+        writer = rows.repartitionById(len(numbers), F.col("_bin")).select(*found.columns).write.mode("append")
+        writer.options(**tables.rewrite_options(rewrite)).partitionBy(*partition_by).parquet(root)
+        tables.finish_rewrite(spark, root, rewrite, files)
         rounds += 1
 
 
@@ -268,41 +260,36 @@ def compact_selected(spark: SparkSession, root: str, partition_by: Sequence[str]
                      target_bytes: int = 20 * 1024 * 1024) -> CompactReport:
     """Compact in place only files below ``threshold_bytes`` in partitions selected by ``where``.
 
-    The selected files' rows are appended to the table as new, larger files and the old files are
-    recorded in ``_removed``; every other file keeps its path and bytes.
+    The selected files' rows go to new, larger files, which replace the old ones in one last step; a stop
+    before it changes nothing. Every other file keeps its path and bytes.
     """
-    inventory = _file_inventory(spark, root, partition_by)
-    picked = inventory.where(F.col("file_size") < F.lit(threshold_bytes))
+    from lakeshore.operators.softdelete import POSITION, read_marks
+
+    picked = _file_inventory(spark, root, partition_by).where(F.col("file_size") < F.lit(threshold_bytes))
     if where is not None:
         picked = picked.where(where)
-    chosen = [tables.norm_path(r.file_path) for r in picked.select("file_path").collect()]
-    before = len(tables.live_files(spark, root))
+    chosen = picked.select(tables.plain_path(F.col("file_path")).alias("file_path"), "rows", "file_size").collect()
+    before = tables.live_listing(spark, root).count()
     if not chosen:
         return CompactReport(before, before, 0)
-    stats = picked.agg(F.sum("rows").alias("rows"), F.sum("file_size").alias("bytes")).first()
-    from lakeshore.operators.softdelete import POSITION, read_marks
-
-    schema = spark.read.parquet(root).schema
-    rows = (spark.read.schema(schema).option("basePath", root).parquet(*chosen)
-            .select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
-            .join(read_marks(spark, root), POSITION, "left_anti").select(*schema.fieldNames()))
-    _sized_write(rows, root, partition_by, target_bytes, stats.bytes / max(stats.rows, 1), None, "append")
-    tables.record_removed(spark, root, chosen)
+    files = [r.file_path for r in chosen]
+    found = tables.read_files(spark, root, files, text=partition_by)
+    rows = (found.select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+            .join(read_marks(spark, root), POSITION, "left_anti").select(*found.columns))
+    rewrite = tables.begin_rewrite(spark, root)
+    bytes_per_row = sum(r.file_size for r in chosen) / max(sum(r.rows for r in chosen), 1)
+    _sized_write(rows, root, partition_by, target_bytes, bytes_per_row, None, "append", **tables.rewrite_options(rewrite))
+    tables.finish_rewrite(spark, root, rewrite, files)
     if has_stats(spark, root):
         collect_file_stats(spark, root)
-    return CompactReport(before, len(tables.live_files(spark, root)), len(chosen))
+    return CompactReport(before, tables.live_listing(spark, root).count(), len(files))
 
 
 def file_listing(spark: SparkSession, root: str, partition_by: Sequence[str]) -> DataFrame:
     """Live data files with their sizes and partition values, from a storage listing (no file is opened)."""
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
-    listed = listed.where(~F.col("path").rlike(r"/_[^/]*/"))
-    norm = F.regexp_replace("path", "^file:///", "file:/")
-    listed = tables.without_removed(spark, root, listed, "path", encoded=False)
-    cols = [F.nullif(tables.plain_path(F.regexp_extract("path", f"/{c}=([^/]*)/", 1)), F.lit("__HIVE_DEFAULT_PARTITION__")).alias(c)
+    cols = [F.nullif(tables.plain_path(F.regexp_extract("file_path", f"/{c}=([^/]*)/", 1)), F.lit("__HIVE_DEFAULT_PARTITION__")).alias(c)
             for c in partition_by]
-    return listed.select(norm.alias("file_path"), F.col("length").alias("file_size"), *cols)
+    return tables.live_listing(spark, root).select("file_path", "file_size", *cols)
 
 
 def small_file_partitions(spark: SparkSession, root: str, partition_by: Sequence[str], target_bytes: int,

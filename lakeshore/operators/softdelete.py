@@ -8,6 +8,7 @@ carry marks; the replaced files are recorded in ``_removed`` and their marks sto
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,11 @@ def has_marks(spark: SparkSession, root: str) -> bool:
     return not read_marks(spark, root).isEmpty()
 
 
-def read_visible(spark: SparkSession, root: str) -> DataFrame:
-    """Merge on read: live rows minus marked positions (a hash anti join on path and position)."""
-    rows = tables.read_live(spark, root)
+def read_visible(spark: SparkSession, root: str, text: Sequence[str] = ()) -> DataFrame:
+    """Merge on read: live rows minus marked positions (a hash anti join on path and position).
+
+    Columns in ``text`` are read as text."""
+    rows = tables.read_live(spark, root, text)
     cols = rows.columns
     return (_positioned(rows).join(read_marks(spark, root), POSITION, "left_anti").select(*cols))
 
@@ -62,30 +65,26 @@ def marked_rows(spark: SparkSession, root: str) -> DataFrame:
     return _positioned(rows).join(read_marks(spark, root), POSITION, "left_semi").select(*cols)
 
 
-def purge(spark: SparkSession, root: str, partition_by: list[str] | None = None) -> int:
+def purge(spark: SparkSession, root: str, partition_by: Sequence[str] | None = None) -> int:
     """Rewrite each file that carries marks without its marked rows; returns files rewritten.
 
     Files without marks are untouched. Survivors of a rewritten file go to a new file in the same
-    partition; the old file is recorded as removed, so its marks no longer apply, and statistics
-    are collected for the new files.
+    partition, and one last step replaces the old files by the new ones, whose statistics are then
+    collected. After a stop before that step the marks still apply.
     """
     from lakeshore.operators import layout
 
     marks = read_marks(spark, root)
-    files = [tables.norm_path(r.file_path) for r in marks.select("file_path").distinct().collect()]
+    files = [r[0] for r in marks.select(tables.plain_path(F.col("file_path"))).distinct().collect()]
     if not files:
         return 0
-    before = set(tables.live_files(spark, root))
-    schema = spark.read.parquet(root).schema
-    rows = _positioned(spark.read.schema(schema).option("basePath", root).parquet(*files))
-    survivors = rows.join(marks, POSITION, "left_anti").select(*schema.fieldNames())
-    writer = survivors.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(root)
-    tables.record_removed(spark, root, files)
-    new_files = [f for f in tables.live_files(spark, root) if f not in before]
+    parts = tables.partition_columns(spark, root) if partition_by is None else list(partition_by)
+    rows = tables.read_files(spark, root, files, text=parts)
+    survivors = _positioned(rows).join(marks, POSITION, "left_anti").select(*rows.columns)
+    rewrite = tables.begin_rewrite(spark, root)
+    survivors.write.mode("append").options(**tables.rewrite_options(rewrite)).partitionBy(*parts).parquet(root)
+    tables.finish_rewrite(spark, root, rewrite, files)
+    new_files = [r.file_path for r in tables.live_listing(spark, root).where(F.col("file_path").contains(rewrite)).collect()]
     if new_files:
-        fresh = spark.read.schema(schema).option("basePath", root).parquet(*new_files)
-        layout.file_stats_wide(fresh).write.mode("append").parquet(f"{root.rstrip('/')}/{layout.STATS_DIR}")
+        layout.file_stats_wide(tables.read_files(spark, root, new_files)).write.mode("append").parquet(f"{root.rstrip('/')}/{layout.STATS_DIR}")
     return len(files)

@@ -63,8 +63,7 @@ def typed_message_ingest(spark: SparkSession, folder: str, fail_fast: bool = Tru
     work = scratch_path(spark, "typed")
     pipelines.typed_ingest(_stream(spark, folder, "topic_messages"), f"{work}/table", f"{work}/checkpoint",
                            fail_fast)
-    from lakeshore.functions.clickstream import FIELD_NAMES
-    return spark.read.parquet(f"{work}/table").select(*FIELD_NAMES)
+    return pipelines.read_typed(spark, f"{work}/table")
 
 
 def valid_message_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """Readers for Parquet tables held as a folder (or a single file) and their stream sources.
 
-A table here is a Parquet location. Layout jobs that replace individual files in place record the
-replaced files in a ``_removed`` side table under the root; Spark's readers skip names starting with
-``_``, and :func:`read_live` leaves the recorded files out.
+A table here is a Parquet location. Jobs that replace individual files in place record the replaced
+files and their own in a ``_removed`` side table under the root; Spark's readers skip names starting
+with ``_``, and :func:`read_live` reads the files that count.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
+import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-REMOVED_DIR = "_removed"
+REMOVED_DIR, SCHEMA_DIR, REWRITE_PREFIX = "_removed", "_schema", "rewrite-"
+JOURNAL_SCHEMA = "file_path string, rewrite string"
 
 
 def norm_path(path: str) -> str:
@@ -59,28 +65,69 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
-def removed_files(spark: SparkSession, root: str) -> list[str]:
-    """Files that layout jobs replaced under ``root`` (empty when there are none)."""
-    marker = f"{root.rstrip('/')}/{REMOVED_DIR}"
+def _side_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame | None:
+    """A side table under ``root``, or None if it doesn't exist yet."""
     try:
-        frame = spark.read.parquet(marker)
-    except Exception as exc:  # the side table does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return []
-        raise
-    return [row.file_path for row in frame.select("file_path").distinct().collect()]
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def removed_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The ``_removed`` side table of ``root`` as a DataFrame (None when nothing was replaced)."""
-    marker = f"{root.rstrip('/')}/{REMOVED_DIR}"
+# --------------------------------------------------------------------------- declared schemas
+
+def declare_schema(spark: SparkSession, root: str, schema: StructType) -> None:
+    """Store the table's schema beside its files.
+
+    Parquet files don't hold partition columns, and Spark guesses their types from the folder names: the texts
+    ``01`` and ``1`` would both come back as the number 1."""
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/{SCHEMA_DIR}")
+
+
+def table_schema(spark: SparkSession, root: str, text: Sequence[str] = ()) -> StructType:
+    """The declared schema, else the one that Spark infers; the columns in ``text`` are read as text.
+
+    A job that moves rows between files reads partition columns as text, which keeps every folder name."""
     try:
-        frame = spark.read.parquet(marker)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return None
-        raise
-    return frame.select("file_path").distinct()
+        stored = spark.read.text(f"{root.rstrip('/')}/{SCHEMA_DIR}").first()
+        schema = StructType.fromJson(json.loads(stored[0]))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        schema = spark.read.parquet(root).schema
+    return StructType([StructField(f.name, StringType()) if f.name in text else f for f in schema.fields])
+
+
+# --------------------------------------------------------------------------- rewrites in place
+
+def begin_rewrite(spark: SparkSession, root: str) -> str:
+    """Announce a rewrite of some files of a table; returns its id.
+
+    Write its new files with :func:`rewrite_options`. They count only after :func:`finish_rewrite`, whose single
+    small file replaces the old files by the new ones for all readers at once. If the job stops before that,
+    the table is as it was, and the job can simply be run again."""
+    rewrite = uuid.uuid4().hex
+    _note(spark, root, spark.createDataFrame([(None, rewrite)], JOURNAL_SCHEMA))
+    return rewrite
+
+
+def rewrite_options(rewrite: str) -> dict[str, str]:
+    """Writer options that put the rewrite's id into the names of its files."""
+    return {"mapreduce.output.basename": REWRITE_PREFIX + rewrite}
+
+
+def finish_rewrite(spark: SparkSession, root: str, rewrite: str, replaced: Sequence[str]) -> None:
+    """Make the rewrite's files count instead of the ``replaced`` ones (plain names, see :func:`norm_path`)."""
+    _note(spark, root, spark.createDataFrame([(p, rewrite) for p in replaced], JOURNAL_SCHEMA))
+
+
+def _note(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    rows.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{REMOVED_DIR}")
+
+
+def _journal(spark: SparkSession, root: str) -> DataFrame | None:
+    return _side_table(spark, root, REMOVED_DIR, JOURNAL_SCHEMA)
 
 
 def without_removed(spark: SparkSession, root: str, rows: DataFrame, column: str = "file_path",
@@ -88,40 +135,54 @@ def without_removed(spark: SparkSession, root: str, rows: DataFrame, column: str
     """``rows`` minus those whose ``column`` names a replaced file (a hash anti join, no driver list).
 
     ``encoded``: the names are URL-encoded, as in Spark's file metadata."""
-    gone = removed_table(spark, root)
-    if gone is None:
+    journal = _journal(spark, root)
+    if journal is None:
         return rows
-    return rows.join(gone.withColumnRenamed("file_path", "_gone_path"),
-                     (plain_path(F.col(column)) if encoded else F.regexp_replace(column, "^file:///", "file:/"))
+    gone = journal.where("file_path is not null").select(F.col("file_path").alias("_gone_path")).distinct()
+    return rows.join(gone, (plain_path(F.col(column)) if encoded else F.regexp_replace(column, "^file:///", "file:/"))
                      == F.col("_gone_path"), "left_anti")
 
 
-def record_removed(spark: SparkSession, root: str, paths: list[str]) -> None:
-    """Append plain file names (see :func:`norm_path`) to the ``_removed`` side table of ``root``."""
-    if not paths:
-        return
-    frame = spark.createDataFrame([(p,) for p in paths], "file_path string")
-    frame.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{REMOVED_DIR}")
+def live_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The table's current data files as rows of plain ``file_path`` and ``file_size``; no file is opened."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
+    listed = listed.where(~F.col("path").rlike(r"/_[^/]*/"))
+    journal = _journal(spark, root)
+    if journal is not None:
+        listed = without_removed(spark, root, listed, "path", encoded=False)
+        done = journal.where("file_path is not null").select(F.col("rewrite").alias("_done")).distinct()
+        rewrite = F.regexp_extract("path", rf"/{REWRITE_PREFIX}([0-9a-f]+)-[^/]*$", 1)
+        listed = listed.join(done, rewrite == F.col("_done"), "left").where((rewrite == "") | F.col("_done").isNotNull())
+    return listed.select(F.regexp_replace("path", "^file:///", "file:/").alias("file_path"), F.col("length").alias("file_size"))
 
 
 def live_files(spark: SparkSession, root: str) -> list[str]:
-    """Data files of the table at ``root`` that no layout job has replaced."""
-    gone = set(removed_files(spark, root))
-    return [norm_path(f) for f in spark.read.parquet(root).inputFiles() if norm_path(f) not in gone]
+    """Names of the table's current data files."""
+    return [r.file_path for r in live_listing(spark, root).select("file_path").collect()]
 
 
-def read_live(spark: SparkSession, root: str) -> DataFrame:
-    """Read the current rows of ``root``, partition columns included, skipping replaced files."""
-    gone = removed_files(spark, root)
-    if not gone:
-        return spark.read.parquet(root)
-    gone = set(gone)
-    files = [f for f in map(norm_path, spark.read.parquet(root).inputFiles()) if f not in gone]
-    schema = spark.read.parquet(root).schema
+def read_files(spark: SparkSession, root: str, files: Sequence[str], text: Sequence[str] = ()) -> DataFrame:
+    """Rows of some files of a table, partition columns included; columns in ``text`` as text."""
+    schema = table_schema(spark, root, text)
     if not files:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*files)
+    return spark.read.schema(schema).option("basePath", root).parquet(*files).select(*schema.fieldNames())
+
+
+def read_live(spark: SparkSession, root: str, text: Sequence[str] = ()) -> DataFrame:
+    """Read the current rows of ``root``, partition columns included, skipping replaced files."""
+    if _journal(spark, root) is not None:
+        return read_files(spark, root, live_files(spark, root), text)
+    schema = table_schema(spark, root, text)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+
 
+def partition_columns(spark: SparkSession, root: str) -> list[str]:
+    """The columns that the table's folders are named after."""
+    first = live_listing(spark, root).select("file_path").first()
+    below = first.file_path.split(root.split("://")[-1].removeprefix("file:").rstrip("/"), 1)[-1] if first else ""
+    return re.findall(r"/([^/=]+)=(?=[^/]*/)", below)
 
 
 def files_needed(spark: SparkSession, path: str, target_bytes: int = 128 << 20) -> int:

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from lakeshore.sources.tables import declare_schema
 
 CODECS = ("zstd", "snappy")
 
@@ -43,6 +46,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.parquet(path)
+    if mode != "append" and any(isinstance(df.schema[c].dataType, StringType) for c in partition_by):
+        declare_schema(df.sparkSession, path, df.schema)
 
 
 def write_compressed(df: DataFrame, path: str, codec: str = "zstd", **kwargs) -> None:

@@ -13,12 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeshore.functions.clickstream import FIELD_NAMES
 from lakeshore.functions.dates import parse_event_instant
 from lakeshore.operators import changes as ch
 from lakeshore.operators import medallion
 from lakeshore.sources import writes
+from lakeshore.sources.tables import read_live
 from lakeshore.streaming import runner
 
 
@@ -45,6 +47,9 @@ def clean_to_silver(bronze_stream: DataFrame, silver_path: str, quarantine_path:
     runner.run_until_caught_up(runner.for_each_batch(bronze_stream, handle, checkpoint))
 
 
+EXACT_TYPE = "event_type_sent"
+
+
 def typed_ingest(messages: DataFrame, path: str, checkpoint: str, fail_fast: bool = True) -> None:
     """Broker JSON to typed clickstream rows partitioned by event type, exactly once.
 
@@ -59,10 +64,16 @@ def typed_ingest(messages: DataFrame, path: str, checkpoint: str, fail_fast: boo
         checked = classified.where(F.coalesce(stop.cast("boolean"), F.lit(True)))
     else:
         checked = classified.where(reason.isNull())
-    rows = checked.select(*[F.col("_payload")[n].alias(n) for n in FIELD_NAMES])
+    # A folder name can't tell an empty event type from a missing one, so the text itself stays in the files.
+    rows = checked.select(*[F.col("_payload")[n].alias(n) for n in FIELD_NAMES], F.col("_payload.event_type").alias(EXACT_TYPE))
     runner.run_until_caught_up(runner.to_parquet(rows, path, checkpoint, partition_by=["event_type"]))
 
 
+def read_typed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows written by :func:`typed_ingest`, event types exactly as they were sent."""
+    return spark.read.parquet(path).withColumn("event_type", F.col(EXACT_TYPE)).select(*FIELD_NAMES)
+
+
 def message_digest() -> "Column":
     """SHA-256 of (key, value) with null markers: the identity of a message's copies."""
     def part(c: str):
@@ -361,14 +372,17 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
         raise ValueError("the partition column must be one of the keys or generated from them")
     spark = changes.sparkSession
     feed = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]  # batch numbers start anew with each checkpoint
+    if partition_by in keys and isinstance(initial.schema[partition_by].dataType, StringType):
+        # Folder names don't keep empty text, so the key stays in the files and the folders get a column of their own.
+        partition_by, partition_expr = f"{partition_by}_folder", F.nullif(F.col(partition_by), F.lit(""))
     part_keys = list(keys) if partition_by in keys else list(keys) + [partition_by]
 
     def with_part(df: DataFrame) -> DataFrame:
         return df if partition_by in keys else df.withColumn(partition_by, partition_expr)
 
     if not _exists(spark, target_root):
-        (with_part(initial).withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
-         .transform(writes.spread, [partition_by]).write.partitionBy(partition_by).parquet(target_root))
+        first = with_part(initial).withColumn(KEY_VERSION, F.lit(None).cast("bigint")).withColumn(TOMBSTONE, F.lit(False))
+        writes.write_table(first, target_root, partition_by=[partition_by])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = with_part(batch)
@@ -376,7 +390,7 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
         marker = f"{target_root}/_staging/{feed}/done={batch_id}"
         if not _exists(spark, marker):
             touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
-            current = spark.read.parquet(target_root)
+            current = read_live(spark, target_root)
             hit = F.col(partition_by).isin([t for t in touched if t is not None])
             current = current.where(hit | F.col(partition_by).isNull() if None in touched else hit)
             upsert_batch(current, batch, part_keys, update).write.mode("overwrite").parquet(staging)
@@ -390,8 +404,8 @@ def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, chec
 
 def read_upserted(spark: SparkSession, target_root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current rows of a table maintained by :func:`upsert_stream` (tombstones left out)."""
-    rows = spark.read.parquet(target_root).where(~F.col(TOMBSTONE)).drop(KEY_VERSION, TOMBSTONE)
-    return rows.select(*columns) if columns else rows
+    rows = read_live(spark, target_root).where(~F.col(TOMBSTONE)).drop(KEY_VERSION, TOMBSTONE)
+    return rows.select(*columns) if columns else rows.select(*[c for c in rows.columns if not c.endswith("_folder")])
 
 
 def stamp_time(stream: DataFrame, path: str, checkpoint: str, clock: dt.datetime | None = None) -> None:
