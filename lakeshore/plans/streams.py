@@ -90,12 +90,17 @@ def hourly_event_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.latest_window_counts(spark, f"{work}/table")
 
 
-def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the silver backlog in event-time order under a ten-second watermark; counts per minute."""
-    from lakeshore.plans.clickstream import silver_rows
+def stream_watermark(spark: SparkSession, folder: str, backlog_share: float = 0.8) -> DataFrame:
+    """Replay the oldest silver rows in event-time order, then take the others as they arrived; counts per minute.
+
+    Under a ten-second watermark, rows that arrive late drop; their number is stored beside the counts."""
+    from lakeshore.plans.clickstream import silver_rows, written
 
     work = scratch_path(spark, "watermark")
-    return pipelines.replay_in_event_time_order(spark, silver_rows(spark, folder), work)
+    silver = written(silver_rows(spark, folder), "silver")
+    arrived = F.unix_micros("ingest_timestamp")
+    now = silver.agg(F.percentile_approx(arrived, backlog_share, 10_000)).first()[0] or 0
+    return pipelines.replay_in_event_time_order(spark, silver.where(arrived <= now), work, live=silver.where(arrived > now))
 
 
 def stream_append(spark: SparkSession, folder: str) -> DataFrame:

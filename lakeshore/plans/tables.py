@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakeshore.operators import changes as ch
-from lakeshore.operators import quality
+from lakeshore.operators import clones, quality
 from lakeshore.plans.cases import CASE_KEYS, case_changes, county_cases
 from lakeshore.sources import catalog, writes
-from lakeshore.session import scratch_path, unique_name
+from lakeshore.session import scratch_path, table_path, unique_name
 
 
 def load_cases_partitioned(spark: SparkSession, cases: DataFrame, name: str, location: str) -> DataFrame:
@@ -116,24 +116,12 @@ def copy_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clone_at_version(spark: SparkSession, folder: str, version: int = 20, target: str | None = None) -> DataFrame:
-    """A new table holding the source's state at ``version``; later source changes never reach it."""
-    changes = case_changes(spark, folder)
-    return clone_state(spark, changes, version, target or scratch_path(spark, "clone"),
-                       source_location=changes.inputFiles()[0])
-
+    """A table of its own that starts from the source's state at ``version`` and shares the source's files.
 
-def clone_state(spark: SparkSession, changes: DataFrame, version: int, target: str,
-                source_location: str | None = None) -> DataFrame:
-    """Write the state at ``version`` to ``target``; the pinned version is kept in ``_clone``."""
-    if source_location and target.rstrip("/") == source_location.rstrip("/"):
-        raise ValueError("a table cannot be cloned onto itself")
-    if catalog.location_has_data(spark, target):
-        raise ValueError(f"clone target {target} already holds rows")
-    state = ch.as_of_version(changes, CASE_KEYS, version)
-    state.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(version, source_location)], "source_version bigint, source string") \
-        .write.mode("overwrite").parquet(f"{target.rstrip('/')}/_clone")
-    return spark.read.parquet(target)
+    Later changes of either never reach the other."""
+    target = target or scratch_path(spark, "clone")
+    clones.clone(spark, table_path(folder, "case_changes"), version, target)
+    return clones.read_clone(spark, target, CASE_KEYS)
 
 
 def refresh_if_stale(spark: SparkSession, folder: str, last_seen: int = 30) -> DataFrame:
@@ -183,7 +171,6 @@ def projected_copy_at_version(spark: SparkSession, folder: str, version: int | N
 
 def ingest_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Append the records of every valid request body; rejected requests go to a reject table."""
-    from lakeshore.session import table_path
     from lakeshore.sources import ingest
 
     work = scratch_path(spark, "ingest")

@@ -65,7 +65,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
-def _side_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame | None:
+def side_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame | None:
     """A side table under ``root``, or None if it doesn't exist yet."""
     try:
         return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
@@ -127,7 +127,7 @@ def _note(spark: SparkSession, root: str, rows: DataFrame) -> None:
 
 
 def _journal(spark: SparkSession, root: str) -> DataFrame | None:
-    return _side_table(spark, root, REMOVED_DIR, JOURNAL_SCHEMA)
+    return side_table(spark, root, REMOVED_DIR, JOURNAL_SCHEMA)
 
 
 def without_removed(spark: SparkSession, root: str, rows: DataFrame, column: str = "file_path",

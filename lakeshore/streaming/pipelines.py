@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -74,7 +74,7 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("event_type", F.col(EXACT_TYPE)).select(*FIELD_NAMES)
 
 
-def message_digest() -> "Column":
+def message_digest() -> Column:
     """SHA-256 of (key, value) with null markers: the identity of a message's copies."""
     def part(c: str):
         return F.coalesce(F.concat(F.lit(b"\x01"), F.col(c)), F.lit(b"\x00"))
@@ -152,42 +152,50 @@ def minute_counts(stream: DataFrame, delay: str = "10 seconds") -> DataFrame:
                     "event_type", F.col("count").alias("events")))
 
 
-def replay_in_event_time_order(spark: SparkSession, backlog: DataFrame, work: str, chunks: int = 8,
-                               delay: str = "10 seconds") -> DataFrame:
-    """Replay a backlog through :func:`minute_counts` in event-time order.
-
-    The backlog is saved once (reliable checkpoint), cut into ``chunks`` equal event-time ranges,
-    and each range is appended to a staging folder in order and drained by the same streaming
-    query before the next arrives; the watermark therefore advances range by range, and only rows
-    that are late in event time are dropped. A last row, too far ahead for its own window to close,
-    moves the watermark past all others, so the windows still open at the end are written too. Rows
-    without a readable event time are not counted. Returns the counts written.
+def in_steps(rows: DataFrame, order: Column, steps: int, path: str) -> Iterator[DataFrame]:
+    """The rows in ``steps`` parts of about equal size, one after another by ``order``; each is stored once."""
+    spark = rows.sparkSession
+    shares = [i / steps for i in range(1, steps)]
+    cuts = rows.select(F.percentile_approx(F.unix_micros(order), shares, 10_000)).first()[0] if shares else []
+    step = F.size(F.filter(F.lit(sorted(set(cuts or []))).cast("array<bigint>"), lambda cut: cut < F.unix_micros(order)))
+    rows.withColumn("step", step).write.partitionBy("step").parquet(path)
+    for found in sorted(r.step for r in spark.read.parquet(path).select("step").distinct().collect()):
+        yield spark.read.schema(rows.schema).parquet(f"{path}/step={found}")
+
+
+def replay_in_event_time_order(spark: SparkSession, backlog: DataFrame, work: str, chunks: int = 4,
+                               delay: str = "10 seconds", live: DataFrame | None = None, arrival: str = "ingest_timestamp",
+                               live_chunks: int = 8) -> DataFrame:
+    """Replay a backlog through :func:`minute_counts` in event-time order, then follow ``live`` rows as they arrive.
+
+    Every chunk becomes one file, and the stream takes one file for each micro-batch, so the watermark advances
+    chunk by chunk; take more chunks for a longer backlog. No row of the backlog is late. Live rows come by
+    their ``arrival`` time, and those drop whose window lay behind the watermark already one micro-batch earlier
+    (Spark lets others in). A last row, too far ahead for its own
+    window to close, moves the watermark past all others, so the windows still open at the end are written
+    too. Rows without a readable event time are not counted. Returns the counts written; the numbers of counted
+    and dropped rows are stored in ``<work>/report``.
     """
-    staged = (backlog.withColumn("_ts", parse_event_instant("event_time")).where(F.col("_ts").isNotNull())
-              .checkpoint(eager=True))
-    bounds = staged.agg(F.min("_ts").alias("lo"), F.max("_ts").alias("hi")).first()
     schema = backlog.schema
-    if bounds.lo is None:
+    files = f"{work}/arrivals"
+    parts = [(backlog, None, chunks)] + ([(live, F.col(arrival), live_chunks)] if live is not None else [])
+    for i, (rows, order, steps) in enumerate(parts):
+        timed = rows.withColumn("_ts", parse_event_instant("event_time")).where(F.col("_ts").isNotNull())
+        for part in in_steps(timed, F.col("_ts") if order is None else order, steps, f"{work}/staged-{i}"):
+            part.coalesce(1).write.mode("append").parquet(files)
+    if not _exists(spark, files):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, event_type string, events bigint")
-    span = (bounds.hi - bounds.lo) / chunks
-    edges = [bounds.lo + span * i for i in range(chunks)] + [bounds.hi]
-
-    def drain(rows: DataFrame) -> None:
-        rows.select(*schema.fieldNames()).write.mode("append").parquet(f"{work}/staging")
-        source = spark.readStream.schema(schema).parquet(f"{work}/staging")
-        runner.run_until_caught_up(runner.to_parquet(minute_counts(source, delay), f"{work}/counts",
-                                                     f"{work}/checkpoint"))
-
-    for i in range(chunks):
-        low, high = edges[i], edges[i + 1]
-        cond = (F.col("_ts") >= F.lit(low)) & ((F.col("_ts") < F.lit(high)) if i < chunks - 1
-                                              else (F.col("_ts") <= F.lit(high)))
-        drain(staged.where(cond))
-    ahead = F.max("_ts") + F.expr("interval 61 seconds") + F.lit(delay).cast("interval")
+    readable, latest = spark.read.parquet(files).agg(F.count("*"), F.max("_ts")).first()
+    ahead = F.lit(latest).cast("timestamp") + F.expr("interval 61 seconds") + F.lit(delay).cast("interval")
     closing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields}
-    closing["event_time"] = F.date_format("_ahead", "yyyy-MM-dd'T'HH:mm:ssXXX")
-    drain(staged.agg(ahead.alias("_ahead")).select(*[c.alias(name) for name, c in closing.items()]))
-    return spark.read.parquet(f"{work}/counts")
+    closing["event_time"] = F.date_format(F.to_utc_timestamp(ahead, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    spark.range(1).coalesce(1).select(*[c.alias(name) for name, c in closing.items()]).write.mode("append").parquet(files)
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(files)
+    runner.run_until_caught_up(runner.to_parquet(minute_counts(source, delay), f"{work}/counts", f"{work}/checkpoint"))
+    counts = spark.read.parquet(f"{work}/counts")
+    counted = F.coalesce(F.sum("events"), F.lit(0))
+    counts.agg(counted.alias("counted"), (F.lit(readable) - counted).alias("dropped")).write.parquet(f"{work}/report")
+    return counts
 
 
 # --------------------------------------------------------------------------- change feeds
@@ -355,7 +363,7 @@ def _struct_of(target: DataFrame, cols: Sequence[str]):
 
 def upsert_stream(changes: DataFrame, target_root: str, initial: DataFrame, checkpoint: str,
                   keys: Sequence[str], update: Sequence[str], partition_by: str,
-                  partition_expr: "Column | None" = None) -> str:
+                  partition_expr: Column | None = None) -> str:
     """Merge a change stream into a table partitioned by ``partition_by``.
 
     ``partition_by`` is one of the keys, or the name of a column generated by ``partition_expr``

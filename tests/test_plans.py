@@ -1,10 +1,12 @@
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import parse_event_instant
-from lakeshore.operators import layout
+from lakeshore.operators import changes as ch
+from lakeshore.operators import clones, layout
 from lakeshore.plans import cases, clickstream, shop, streams, tables, taxi
 from lakeshore.session import scratch_path, unique_name
 from lakeshore.sources import catalog
@@ -124,12 +126,29 @@ def test_copy_keeps_partitioning_and_properties(spark, small):
 
 
 def test_clone_refuses_non_empty_target(spark, small):
-    changes = cases.case_changes(spark, small)
     target = scratch_path(spark, "clone")
-    rows = tables.clone_state(spark, changes, 5, target)
+    rows = tables.clone_at_version(spark, small, 5, target)
     assert rows.count() == cases.as_of_version(spark, small, 5).count()
-    with pytest.raises(ValueError):
-        tables.clone_state(spark, changes, 5, target)
+    with pytest.raises(ValueError, match="already holds"):
+        tables.clone_at_version(spark, small, 5, target)
+    with pytest.raises(ValueError, match="does not exist"):
+        tables.clone_at_version(spark, small, 500)
+
+
+def test_clone_and_source_change_apart(spark):
+    """A key table with changes made up for the test."""
+    schema = "k string, n int, _change_type string, _commit_version bigint, _commit_timestamp timestamp"
+    at, source, target = dt.datetime(2024, 1, 1), scratch_path(spark, "source"), scratch_path(spark, "clone")
+    change = lambda *rows: spark.createDataFrame([(*r, at) for r in rows], schema)
+    change(("a", 1, "insert", 0), ("b", 2, "insert", 1), ("a", 5, "update_postimage", 2)).write.parquet(source)
+    clones.clone(spark, source, 1, target)
+    assert not catalog.location_has_data(spark, target)  # no row is copied
+    assert clones.commit_to_clone(spark, target, change(("b", 2, "delete", 0), ("c", 3, "insert", 0)).drop("_commit_version")) == 2
+    change(("b", 9, "update_postimage", 3)).write.mode("append").parquet(source)
+    assert clones.commit_to_clone(spark, target, change(("c", 4, "update_postimage", 0)).drop("_commit_version")) == 3
+    assert sorted(map(tuple, clones.read_clone(spark, target, ["k"]).collect())) == [("a", 1), ("c", 4)]
+    assert sorted(map(tuple, clones.read_clone(spark, target, ["k"], 1).collect())) == [("a", 1), ("b", 2)]
+    assert sorted(map(tuple, ch.state_at(spark.read.parquet(source), ["k"], 3).collect())) == [("a", 5), ("b", 9)]
 
 
 def test_bits_round_trip_and_flatten(spark, small):

@@ -175,3 +175,15 @@ def test_event_time_replay_counts_all_windows(spark):
     assert len(closed) < len(times) == counts.agg(F.sum("events")).first()[0]
     assert counts.agg(F.max("window_start")).first()[0] == max(times).replace(second=0)
     assert counts.where(F.col("window_start") == dt.datetime(2024, 10, 1, 12, 0)).count() == 2
+
+
+def test_late_live_rows_drop_and_are_counted(spark):
+    """Rows made up for the test: an ordered backlog, then live rows of which one is minutes late."""
+    base, work = dt.datetime(2024, 10, 1, 12), scratch_path(spark, "live")
+    row = lambda seconds, arrived: ((base + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%SZ"), "view", base + dt.timedelta(seconds=arrived))
+    schema = "event_time string, event_type string, ingest_timestamp timestamp"
+    backlog = spark.createDataFrame([row(s, 900 - s) for s in range(0, 600, 30)], schema)
+    live = spark.createDataFrame([row(610, 1000), row(700, 1100), row(400, 1200), row(695, 1300)], schema)
+    counts = pipelines.replay_in_event_time_order(spark, backlog, work, live=live, live_chunks=4)
+    assert counts.agg(F.sum("events")).first()[0] == 23
+    assert tuple(spark.read.parquet(f"{work}/report").first()) == (23, 1)
