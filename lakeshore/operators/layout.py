@@ -414,6 +414,52 @@ def clustering_keys(spark: SparkSession, name: str) -> list[str]:
     return json.loads(catalog.table_properties(spark, name).get(CLUSTER_KEYS_PROPERTY, "[]"))
 
 
+def overlaps(stats: DataFrame, key: str) -> DataFrame:
+    """For each file of a statistics table, how many other files share part of its range of ``key``.
+
+    A file overlaps all files that begin before it ends, but for those that ended before it begins; both are
+    running counts along the sorted ends of all ranges."""
+    from pyspark.sql import Window
+
+    ends = stats.where(F.col(MIN + key).isNotNull()).select("file_path", F.explode(F.array(
+        F.struct(F.col(MIN + key).alias("at"), F.lit(0).alias("end")), F.struct(F.col(MAX + key).alias("at"), F.lit(1).alias("end")))).alias("_e"))
+    # Two short rows for each file: one task can sort them.
+    along = Window.partitionBy(F.lit(0)).orderBy("_e.at", "_e.end").rowsBetween(Window.unboundedPreceding, 0)
+    begun, ended = F.sum(1 - F.col("_e.end")).over(along), F.sum(F.col("_e.end")).over(along)
+    # Files that begin where others begin come in any order, so each takes the count at its own end.
+    counted = ends.select("file_path", "_e.end", begun.alias("_begun"), ended.alias("_ended"))
+    return counted.groupBy("file_path").agg(
+        (F.max(F.when(F.col("end") == 1, F.col("_begun"))) - F.max(F.when(F.col("end") == 0, F.col("_ended"))) - 1).alias("overlaps"))
+
+
+def recluster(spark: SparkSession, root: str, keys: Sequence[str], allowed: int = 4, target_bytes: int = 128 << 20) -> CompactReport:
+    """Sort the files again whose ranges of the first key overlap more than ``allowed`` others, and no other file.
+
+    After an append to a clustered table these are the new files, which reach across many old ones. They become
+    files with narrow ranges in one last step; a stop before it changes nothing."""
+    from lakeshore.operators.softdelete import POSITION, read_marks
+
+    before = tables.live_listing(spark, root)
+    wide = overlaps(collect_file_stats(spark, root), keys[0]).where(F.col("overlaps") > allowed)
+    picked = before.join(wide.select(tables.plain_path(F.col("file_path")).alias("file_path")), "file_path", "left_semi").collect()
+    n = before.count()
+    if not picked:
+        return CompactReport(n, n, 0)
+    files = [r.file_path for r in picked]
+    parts = tables.partition_columns(spark, root)
+    found = tables.read_files(spark, root, files, text=parts)
+    rows = found.select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    rows = rows.join(read_marks(spark, root), POSITION, "left_anti").select(*found.columns)
+    # No fewer files than before: each new one then covers a narrow range.
+    count = max(len(files), math.ceil(sum(r.file_size for r in picked) / target_bytes))
+    rewrite = tables.begin_rewrite(spark, root)
+    (rows.repartitionByRange(count, *parts, *keys, F.xxhash64(*found.columns)).sortWithinPartitions(*parts, *keys)
+     .write.mode("append").options(**tables.rewrite_options(rewrite)).partitionBy(*parts).parquet(root))
+    tables.finish_rewrite(spark, root, rewrite, files)
+    collect_file_stats(spark, root)
+    return CompactReport(n, tables.live_listing(spark, root).count(), len(files))
+
+
 # --------------------------------------------------------------------------- Bloom filters
 
 def bloom_indexed_write(df: DataFrame, path: str, column: str, fpp: float = 0.05, headroom: float = 1.25) -> int:

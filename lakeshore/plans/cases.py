@@ -279,6 +279,12 @@ WHERE NOT EXISTS (SELECT 1 FROM now_state a WHERE {_SAME_KEY})
 """
 
 
+def restore_to_time(spark: SparkSession, folder: str, when: dt.datetime = dt.datetime(2021, 6, 21, tzinfo=UTC),
+                    commit_time: dt.datetime = dt.datetime(2021, 8, 1, tzinfo=UTC)) -> DataFrame:
+    """The change rows that return the cases table to how it stood at a time, appended as its next version."""
+    return restore_table(spark, folder, when, commit_time)
+
+
 def case_history_periods(spark: SparkSession, folder: str) -> DataFrame:
     """From when to when each county row held its values, by version and commit time."""
     return history.value_periods(case_changes(spark, folder), CASE_KEYS)

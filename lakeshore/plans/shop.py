@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import quality, relational
@@ -135,6 +135,50 @@ def cluster_by(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def recluster_appended_events(spark: SparkSession, folder: str, cutoff: str = "2024-11-15") -> DataFrame:
+    """Cluster the older events on the user, append the newer ones, and sort again only the files that overlap most."""
+    from lakeshore.operators import layout
+    from lakeshore.sources import tables
+
+    root = scratch_path(spark, "clustered")
+    events = shop_events(spark, folder)
+    size = tables.files_needed(spark, table_path(folder, "shop_events"))
+    older = events.where(F.col("event_time") < cutoff)
+    older.repartitionByRange(8 * size, "user_id").sortWithinPartitions("user_id").write.parquet(root)
+    events.where(F.col("event_time") >= cutoff).repartition(2 * size).write.mode("append").parquet(root)
+    layout.recluster(spark, root, ["user_id"])
+    return tables.read_live(spark, root)
+
+
+RECLUSTER_APPENDED_EVENTS_SQL = "SELECT * FROM shop_events"
+
+
+def shop_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category the users who view, then put something in the cart, then buy."""
+    steps = shop_events(spark, folder).groupBy("category_id", "user_id", "event_type", "event_time").agg(F.lit(1).alias("_one"))
+    at = lambda kind: F.when(F.col("event_type") == F.lit(kind), F.col("event_time"))
+    user = Window.partitionBy("category_id", "user_id")
+    viewed = steps.withColumn("_viewed", F.min(at("view")).over(user)).where(F.col("_viewed").isNotNull())
+    # The first cart after the first view leaves the most time for a purchase.
+    users = viewed.groupBy("category_id", "user_id").agg(
+        F.min(F.when(at("cart") >= F.col("_viewed"), F.col("event_time"))).alias("carted"), F.max(at("purchase")).alias("bought"))
+    funnel = users.groupBy("category_id").agg(F.count("*").alias("viewers"), F.count("carted").alias("carters"),
+                                              F.count_if(F.col("bought") >= F.col("carted")).alias("buyers"))
+    return funnel.withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
+SHOP_FUNNEL_SQL = """
+SELECT v.category_id, count(DISTINCT v.user_id) AS viewers, count(DISTINCT c.user_id) AS carters,
+  count(DISTINCT p.user_id) AS buyers, count(DISTINCT p.user_id) / count(DISTINCT v.user_id) AS conversion
+FROM (SELECT * FROM shop_events WHERE event_type = 'view') v
+LEFT JOIN (SELECT * FROM shop_events WHERE event_type = 'cart') c
+  ON c.category_id = v.category_id AND c.user_id = v.user_id AND c.event_time >= v.event_time
+LEFT JOIN (SELECT * FROM shop_events WHERE event_type = 'purchase') p
+  ON p.category_id = c.category_id AND p.user_id = c.user_id AND p.event_time >= c.event_time
+GROUP BY v.category_id
+"""
+
+
 def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Read Parquet by path through SQL: the file is exposed as a view and queried by name."""
     view = unique_name("shop_events_view")

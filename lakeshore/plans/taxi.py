@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import utc_date
@@ -113,8 +113,13 @@ DEFAULT_SKIP_FILTER = [("PULocationID", "=", 1), ("trip_distance", ">", 10)]
 
 
 def skip_files(spark: SparkSession, folder: str, conditions=None) -> DataFrame:
-    """Trips matching filter tuples, reading only files whose statistics allow a match."""
-    report = layout.skip_files(spark, stats_table(spark, folder), conditions or DEFAULT_SKIP_FILTER)
+    """Trips matching filter tuples, reading only files whose statistics allow a match.
+
+    The numbers of files opened and skipped are stored beside the table, in ``<table>-report``."""
+    root = stats_table(spark, folder)
+    report = layout.skip_files(spark, root, conditions or DEFAULT_SKIP_FILTER)
+    counts = spark.createDataFrame([(report.files_opened, report.files_skipped)], "files_opened int, files_skipped int")
+    counts.write.parquet(f"{root}-report")
     return report.rows
 
 
@@ -122,11 +127,63 @@ SKIP_FILES_SQL = "SELECT * FROM taxi_trips WHERE PULocationID = 1 AND trip_dista
 
 
 def zorder_rewrite(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
-    """Trips rewritten in Z-order of pickup and dropoff zone."""
-    target = scratch_path(spark, "taxi-zorder")
-    layout.zorder_rewrite(spark, taxi_trips(spark, folder), ["PULocationID", "DOLocationID"], target,
-                          files or tables.files_needed(spark, table_path(folder, "taxi_trips")))
-    return spark.read.parquet(target)
+    """Trips rewritten in Z-order of pickup and dropoff zone; see :func:`zorder_any_columns`."""
+    return zorder_any_columns(spark, folder, ("PULocationID", "DOLocationID"), files)
+
+
+def zorder_any_columns(spark: SparkSession, folder: str,
+                       columns: tuple[str, ...] = ("tpep_pickup_datetime", "RatecodeID", "store_and_fwd_flag"), files: int | None = None) -> DataFrame:
+    """Trips rewritten in Z-order of any columns.
+
+    How many files a search for one trip opens before and after is stored beside the table, in ``<table>-report``."""
+    trips, target = taxi_trips(spark, folder), scratch_path(spark, "taxi-zorder-any")
+    unknown = [c for c in columns if c not in trips.columns or columns.count(c) > 1]
+    if unknown or not columns:
+        raise ValueError(f"unknown or repeated columns: {unknown}")
+    files = files or max(8, tables.files_needed(spark, table_path(folder, "taxi_trips")))
+    at_random = scratch_path(spark, "taxi-random")
+    trips.repartition(files).write.parquet(at_random)
+    layout.zorder_rewrite(spark, trips, columns, target, files)
+    known = trips.select(*columns).dropna().first()
+    point = known.asDict() if known else {}
+    opened = [layout.files_touching(layout.collect_file_stats(spark, root), point) for root in (at_random, target)]
+    spark.createDataFrame([tuple(opened)], "files_before int, files_after int").write.parquet(f"{target}-report")
+    return tables.read_live(spark, target)
+
+
+ZORDER_ANY_COLUMNS_SQL = "SELECT * FROM taxi_trips"
+
+
+def taxi_peak_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and hour the greatest number of trips under way at once, and when that was first so.
+
+    Trips are cut at the hours they reach into, so every hour is counted by itself and a busy vendor's trips are
+    spread over many tasks."""
+    hour = 3_600_000_000
+    trips = taxi_trips(spark, folder).distinct().select(
+        "VendorID", F.unix_micros("tpep_pickup_datetime").alias("a"), F.unix_micros("tpep_dropoff_datetime").alias("b")).where("a < b")
+    hours = trips.withColumn("h", F.explode(F.sequence(F.floor(F.col("a") / hour), F.floor((F.col("b") - 1) / hour))))
+    begin, end = F.greatest("a", F.col("h") * hour), F.col("h") * hour + hour
+    steps = hours.select("VendorID", "h", (F.col("a") >= F.col("h") * hour).cast("int").alias("_new"), F.explode(F.array_compact(F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("more")), F.when(F.col("b") < end, F.struct(F.col("b").alias("at"), F.lit(-1).alias("more")))))).alias("_s"))
+    moments = steps.groupBy("VendorID", "h", "_s.at").agg(F.sum("_s.more").alias("more"), F.sum(F.when(F.col("_s.more") == 1, F.col("_new"))).alias("new"))
+    under_way = F.sum("more").over(Window.partitionBy("VendorID", "h").orderBy("at"))
+    busiest = moments.withColumn("n", under_way).groupBy("VendorID", "h").agg(
+        F.coalesce(F.sum("new"), F.lit(0)).alias("started"), F.max("n").alias("peak"), F.min_by("at", F.struct(-F.col("n"), F.col("at"))).alias("at"))
+    return busiest.select("VendorID", F.timestamp_micros(F.col("h") * hour).alias("hour"), "started", "peak", F.timestamp_micros("at").alias("peak_time"))
+
+
+TAXI_PEAK_TRIPS_SQL = """
+WITH trips AS (SELECT DISTINCT * FROM taxi_trips WHERE tpep_pickup_datetime < tpep_dropoff_datetime),
+t AS (SELECT VendorID, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM trips),
+hours AS (SELECT *, unnest(generate_series(date_trunc('hour', a), date_trunc('hour', b - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour FROM t),
+starts AS (SELECT DISTINCT VendorID, hour, greatest(a, hour) AS at FROM hours),
+busy AS (SELECT s.VendorID, s.hour, s.at, count(*) AS n FROM starts s JOIN hours h
+  ON h.VendorID = s.VendorID AND h.hour = s.hour AND h.a <= s.at AND h.b > s.at GROUP BY ALL),
+started AS (SELECT VendorID, hour, count(*) FILTER (WHERE a >= hour) AS started FROM hours GROUP BY ALL)
+SELECT b.VendorID, b.hour, any_value(s.started) AS started, max(b.n) AS peak, arg_min(b.at, (-b.n, b.at)) AS peak_time
+FROM busy b JOIN started s ON s.VendorID = b.VendorID AND s.hour = b.hour GROUP BY b.VendorID, b.hour
+"""
 
 
 def _interleave_sql(a: str, b: str, width: int) -> str:

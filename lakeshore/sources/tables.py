@@ -147,7 +147,7 @@ def live_listing(spark: SparkSession, root: str) -> DataFrame:
     """The table's current data files as rows of plain ``file_path`` and ``file_size``; no file is opened."""
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
-    listed = listed.where(~F.col("path").rlike(r"/_[^/]*/"))
+    listed = listed.where(~F.col("path").rlike(r"/_[^/=]*/"))
     journal = _journal(spark, root)
     if journal is not None:
         listed = without_removed(spark, root, listed, "path", encoded=False)

@@ -104,3 +104,12 @@ def test_skipped_files_are_reported(spark, small):
     report = layout.skip_files(spark, root, [("PULocationID", "=", 1)])
     assert report.files_opened + report.files_skipped == tables.live_listing(spark, root).count()
     assert report.rows.count() == tables.read_live(spark, root).where("PULocationID = 1").count()
+
+
+def test_partition_columns_may_begin_with_an_underscore(spark):
+    root = scratch_path(spark, "underscore")
+    rows = spark.range(40).select("id", (F.col("id") % 2).alias("_version"))
+    rows.repartition(8).write.partitionBy("_version").parquet(root)
+    assert layout.compact_selected(spark, root, ["_version"], where=F.col("_version") == 1).files_rewritten > 1
+    assert sorted(tables.read_live(spark, root).collect()) == sorted(rows.collect())
+    assert tables.partition_columns(spark, root) == ["_version"]
