@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -37,10 +38,11 @@ class Words(NamedTuple):
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in consecutive pieces of about ``limit`` text bytes; a longer text is a piece of its own."""
+    """The batch in consecutive pieces of about ``limit`` bytes of a text or binary column; a longer value is a
+    piece of its own."""
     if batch.num_rows == 0:
         return
-    size = text_bytes(batch.column(column))[1]
+    size = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(size, size[at] + limit, side="right")) - 1)

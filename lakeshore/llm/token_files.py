@@ -1,17 +1,20 @@
 """Token files: ids in document order under a canonical Huffman code.
 
 Code lengths come from the exact counts of all ids and are limited, so one table lookup decodes a
-symbol. Ids are written in blocks of whole documents. A block can be read alone, and the bit offset
-of every CHECKPOINT-th id is kept, so all its stretches are decoded side by side. The container is
-Parquet: writes commit whole, and any storage that Spark reads will do.
+symbol. Each document is encoded where it was tokenized, and only its bits move to their place. They are
+written in blocks of whole documents. A block can be read alone, and the bit offset of every CHECKPOINT-th
+id of a document is kept, so all stretches of a block are decoded side by side. The container is Parquet:
+writes commit whole, and any storage that Spark reads will do.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,8 @@ from lakeshore.llm.tables import stored
 from lakeshore.llm.text_arrays import slices
 from lakeshore.llm.token_ids import ended_ids
 
-#: Longest code in bits, ids between two bit offsets, and ids after which a block is closed.
-LONGEST, CHECKPOINT, BLOCK = 16, 256, 1 << 18
+#: Ids between two bit offsets, and ids after which a block is closed.
+CHECKPOINT, BLOCK = 256, 1 << 18
 #: Stands for a missing doc_id in the files.
 NO_ID = -(1 << 63)
 BLOCKS = "part int, before long, n_ids long, doc_ids binary, lengths binary, offsets binary, bits binary"
@@ -56,7 +59,15 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     return tokens.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
+def longest_code(ids: int) -> int:
+    """The limit of code lengths in bits: 16, or more where there are too many ids to code them well."""
+    longest = max(16, math.ceil(math.log2(max(ids, 1))) + 2)
+    if longest > 25:
+        raise ValueError(f"{ids} different ids are more than a vocabulary of 8 million")
+    return longest
+
+
+def code_lengths(counts: np.ndarray, longest: int = 16) -> np.ndarray:
     """Lengths of the best prefix code whose codes have at most ``longest`` bits (package-merge)."""
     n = len(counts)
     if n > 1 << longest:
@@ -88,64 +99,93 @@ class Code:
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         order = np.lexsort((ids, lengths))
-        self.ids, self.lengths = ids[order].astype(np.uint32), lengths[order].astype(np.uint64)
-        span = np.uint64(1) << (np.uint64(LONGEST) - self.lengths)
+        self.longest = longest = longest_code(len(ids))
+        ids, lengths = ids[order].astype(np.uint32), lengths[order].astype(np.uint64)
+        span = np.uint64(1) << (np.uint64(longest) - lengths)
         first = np.cumsum(span) - span
         size = int(ids.max()) + 1 if len(ids) else 0
-        self.code, self.length = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
-        self.code[self.ids], self.length[self.ids] = first << np.uint64(64 - LONGEST), self.lengths
-        self.symbol, self.step = np.zeros(1 << LONGEST, np.uint32), np.ones(1 << LONGEST, np.int64)
+        self.code, self.length = np.zeros(size, np.uint64), np.zeros(size, np.uint8)
+        self.code[ids], self.length[ids] = first << np.uint64(64 - longest), lengths
+        self.symbol, self.step = np.zeros(1 << longest, np.uint32), np.ones(1 << longest, np.uint8)
         used = int(span.sum())
-        self.symbol[:used], self.step[:used] = np.repeat(self.ids, span.astype(np.int64)), np.repeat(self.lengths.astype(np.int64), span.astype(np.int64))
-
-    def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bits as bytes, and the bit offset of every CHECKPOINT-th id."""
-        length = self.length[ids]
-        at = np.cumsum(length) - length
-        word = (at >> np.uint64(5)).astype(np.int64)
-        sums = np.add.reduceat(self.code[ids] >> (at & np.uint64(31)), np.flatnonzero(np.diff(word, prepend=-1)))
-        out = np.zeros(len(sums) + 2, np.uint64)
-        out[:-2] = sums >> np.uint64(32)
-        out[1:-1] |= sums & np.uint64(0xFFFFFFFF)
-        return out.astype(">u4").view(np.uint8), at[::CHECKPOINT].astype("<u4")
-
-    def decode(self, bits: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
-        """All stretches of a block at once, one table lookup for each id."""
-        bits = bits.astype(np.uint32)
-        window = bits[:-2] << 16 | bits[1:-1] << 8 | bits[2:]
-        out, at = np.zeros((CHECKPOINT, len(offsets)), np.uint32), offsets.astype(np.int64)
-        for i in range(min(CHECKPOINT, n)):
-            here = window[np.minimum(at >> 3, len(window) - 1)] >> (8 - (at & 7)).astype(np.uint32) & 0xFFFF
-            out[i] = self.symbol[here]
+        self.symbol[:used], self.step[:used] = np.repeat(ids, span.astype(np.int64)), np.repeat(lengths.astype(np.uint8), span.astype(np.int64))
+
+    def encode(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bits of documents as bytes, where each document starts in them (plus the end), and the bit place
+        of each id. ``first`` tells where each document's ids start, plus the end; none is empty."""
+        ends = np.cumsum(self.length[ids], dtype=np.int64)
+        at = ends - self.length[ids]
+        begin = at[first[:-1]]
+        size = np.diff(np.append(begin, ends[-1:])) + 7 >> 3
+        byte = np.concatenate([[0], np.cumsum(size)])
+        at += np.repeat(byte[:-1] * 8 - begin, np.diff(first))
+        # No two codes start more than 32 bits apart, so every word of 32 bits has one.
+        sums = np.add.reduceat(self.code[ids] >> (at & 31).astype(np.uint64), np.flatnonzero(np.diff(at >> 5, prepend=-1))) if len(ids) else np.zeros(0, np.uint64)
+        out = np.zeros(len(sums) + 1, np.uint64)
+        out[:-1] = sums >> np.uint64(32)
+        out[1:] |= sums & np.uint64(0xFFFFFFFF)
+        return out.astype(">u4").view(np.uint8)[: byte[-1]], byte, at
+
+    def decode(self, bits: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The ids of a block's documents; all stretches at once, one table lookup for each id."""
+        bits = np.append(bits, np.zeros(4, np.uint8)).astype(np.uint32)
+        window = bits[:-3] << 24 | bits[1:-2] << 16 | bits[2:-1] << 8 | bits[3:]
+        stretches = -(-lengths // CHECKPOINT)
+        size = np.full(len(offsets), CHECKPOINT)
+        size[np.cumsum(stretches) - 1] = lengths - (stretches - 1) * CHECKPOINT
+        out, at = np.zeros((len(offsets), size.max(initial=0)), np.uint32), offsets.copy()
+        mask, spare = np.uint32((1 << self.longest) - 1), 32 - self.longest
+        for i in range(out.shape[1]):
+            here = window[np.minimum(at >> 3, len(window) - 1)] >> (spare - (at & 7)).astype(np.uint32) & mask
+            out[:, i] = self.symbol[here]
             at += self.step[here]
-        return out.T.reshape(-1)[:n]
+        return out[np.arange(out.shape[1]) < size[:, None]]
 
 
-def encode_blocks(code: Code):
-    """From sorted (part, doc_id, ids) rows its blocks, each with the ids that its part has before it."""
+def encoded(tokens: DataFrame, code: Code) -> DataFrame:
+    """Each document's bits, the places of its checkpoints in them, and its number of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, np.ndarray]] = []
-        part, before, size = None, 0, 0
-
-        def closed() -> pa.RecordBatch:
-            ids = np.concatenate([x for _, x in held])
-            bits, offsets = code.encode(ids)
-            row = [part, before, len(ids), np.array([d for d, _ in held], "<i8").tobytes(), np.array([len(x) for _, x in held], "<u4").tobytes(), offsets.tobytes(), bits.tobytes()]
-            kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=["part", "before", "n_ids", "doc_ids", "lengths", "offsets", "bits"])
-
         for batch in batches:
-            for p, doc, ids in zip(batch.column("part").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("ids")):
-                if held and (size >= BLOCK or p != part):
-                    yield closed()
-                    held, size, before = [], 0, before + size if p == part else 0
-                part = p
-                held.append((doc, np.frombuffer(ids.as_buffer(), "<u4")))
-                size += len(held[-1][1])
-        if held:
-            yield closed()
-
-    return run
+            for part in slices(batch, "ids", 1 << 22):
+                runs = part.column("ids")
+                length = pc.binary_length(runs).to_numpy().astype(np.int64) // 4
+                first = np.concatenate([[0], np.cumsum(length)])
+                ids = np.frombuffer(b"".join(x.as_buffer() for x in runs), "<u4")
+                bits, byte, at = code.encode(ids, first)
+                stretches = -(-length // CHECKPOINT)
+                start = np.concatenate([[0], np.cumsum(stretches)])
+                within = np.arange(start[-1]) - np.repeat(start[:-1], stretches)
+                marks = at[np.repeat(first[:-1], stretches) + within * CHECKPOINT] - np.repeat(byte[:-1] * 8, stretches)
+                columns = [pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(to.astype(np.int32)), pa.py_buffer(data)])
+                           for to, data in ((start * 8, marks.astype("<i8")), (byte, np.ascontiguousarray(bits)))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(length), *columns], names=["doc_id", "n", "offsets", "bits"])
+
+    return tokens.mapInArrow(run, "doc_id long, n long, offsets binary, bits binary")
+
+
+def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From encoded documents in (part, doc_id) order the blocks, each with the ids that its part has before it."""
+    held: list[tuple] = []
+    part, before, size = None, 0, 0
+
+    def closed() -> pa.RecordBatch:
+        docs, lengths, offsets, bits = zip(*held)
+        start = np.cumsum([0, *map(len, bits[:-1])]) * 8
+        marks = np.concatenate([np.frombuffer(o, "<i8") + s for o, s in zip(offsets, start)])
+        row = [part, before, size, np.array(docs, "<i8").tobytes(), np.array(lengths, "<i8").tobytes(), marks.astype("<i8").tobytes(), b"".join(bits)]
+        kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=["part", "before", "n_ids", "doc_ids", "lengths", "offsets", "bits"])
+
+    for batch in batches:
+        for p, *document in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "n", "offsets", "bits"))):
+            if held and (size >= BLOCK or p != part):
+                yield closed()
+                held, size, before = [], 0, before + size if p == part else 0
+            part = p
+            held.append(tuple(document))
+            size += document[1]
+    if held:
+        yield closed()
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
@@ -156,14 +196,14 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     spark = tokens.sparkSession
     tokens = tokens.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     counts = np.array(sorted(map(tuple, id_counts(tokens).collect())), np.int64).reshape(-1, 2)
-    lengths = code_lengths(counts[:, 1])
+    lengths = code_lengths(counts[:, 1], longest_code(len(counts)))
     spark.createDataFrame(pa.table({"id": counts[:, 0], "length": lengths})).coalesce(1).write.parquet(f"{path}/code")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = F.array(*[F.lit(i / parts) for i in range(1, parts)]) if parts > 1 else F.array(F.lit(0.5))
     bounds = sorted(set(tokens.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []))
     part = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda b: b < F.col("doc_id")))
-    (tokens.withColumn("part", part).repartitionById(len(bounds) + 1, F.col("part")).sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(encode_blocks(Code(counts[:, 0], lengths)), BLOCKS)
+    (encoded(tokens, Code(counts[:, 0], lengths)).withColumn("part", part).repartitionById(len(bounds) + 1, F.col("part"))
+     .sortWithinPartitions("doc_id", "bits").mapInArrow(gather_blocks, BLOCKS)
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
@@ -178,8 +218,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = code.decode(np.frombuffer(row["bits"], np.uint8), np.frombuffer(row["offsets"], "<u4"), row["n_ids"]).astype("<u4")
-                ends = np.concatenate([[0], np.cumsum(np.frombuffer(row["lengths"], "<u4"), dtype=np.int64)])
+                lengths = np.frombuffer(row["lengths"], "<i8")
+                ids = code.decode(np.frombuffer(row["bits"], np.uint8), np.frombuffer(row["offsets"], "<i8"), lengths).astype("<u4")
+                ends = np.concatenate([[0], np.cumsum(lengths)])
                 runs = pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts[row["part"]] + row["before"] + ends[:-1]), runs], names=["doc_id", "start", "ids"])
 

@@ -13,7 +13,7 @@ from lakeshore.llm.bpe_counts import count_tokens
 from lakeshore.llm.language import fit_languages, identify_languages
 from lakeshore.llm.packing import best_fit, document_pieces, fewest_bins, pack
 from lakeshore.llm.source_mix import mix_sources, poisson_count
-from lakeshore.llm.token_files import Code, code_lengths, token_round_trip
+from lakeshore.llm.token_files import Code, code_lengths, read_token_files, token_round_trip, write_token_files
 from lakeshore.llm.token_ids import token_ids
 from lakeshore.session import scratch_path
 
@@ -70,8 +70,24 @@ def test_huffman_code_is_short_limited_and_exact():
     assert code_lengths(np.array([5, 9, 12, 13, 16, 45])).tolist() == [4, 4, 3, 3, 3, 1]
     ids = np.arange(80) * 7
     code, text = Code(ids, lengths), np.random.default_rng(1).choice(ids, 100_000)
-    bits, offsets = code.encode(text)
-    assert (code.decode(bits, offsets, len(text)) == text).all()
+    first = np.array([0, 1, 256, 257, 1000, 70_000, 100_000])
+    bits, start, at = code.encode(text, first)
+    assert len(bits) == start[-1] and (at[first[:-1]] == start[:-1] * 8).all()
+    places = [i for a, b in zip(first, first[1:]) for i in range(a, b, 256)]
+    assert (code.decode(bits, at[places], np.diff(first)) == text).all()
+
+
+def test_token_files_of_a_large_vocabulary(spark):
+    """Ids made up for the test: more than 16 bits can number, and some far apart."""
+    random = np.random.default_rng(2)
+    ids = np.concatenate([np.arange(90_000), [2_000_000, 3_000_001]]).astype("<u4")
+    random.shuffle(ids)
+    cuts = [0, 1, 2, 300, 50_000, len(ids)]
+    rows = [(i, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    path = scratch_path(spark, "large-vocabulary")
+    write_token_files(spark.createDataFrame(rows, "doc_id long, ids binary"), path)
+    got = read_token_files(spark, path).orderBy("doc_id").collect()
+    assert [(r.doc_id, bytes(r.ids)) for r in got] == rows and [r.start for r in got] == cuts[:-1]
 
 
 def test_packing_places_every_piece_once(spark, docs, empty, tokenizers):
