@@ -89,15 +89,19 @@ class PieceMemory:
         hashes = range_hashes(data, at[:-1], at[1:])
         if len(self.known) > REMEMBERED:
             self.forget()
+        order = np.argsort(hashes)  # ascending look-ups stay close together in memory
+        hashes = hashes[order]
         near = np.searchsorted(self.known, hashes)
-        new = np.append(self.known, np.uint64(0))[near] != hashes
-        new |= near == len(self.known)
+        new = near == len(self.known)
+        new[~new] = self.known[near[~new]] != hashes[~new]
         if new.any():
-            self.learn(hashes[new], coded.dictionary.filter(pa.array(new)).to_pylist())
+            self.learn(hashes[new], coded.dictionary.take(pa.array(order[new])).to_pylist())
             near = np.searchsorted(self.known, hashes)
-        place = self.place[near][coded.indices.to_numpy()]
-        start = self.start[place]
-        size = self.start[place + 1] - start
+        place = np.empty(len(near), np.int64)
+        place[order] = self.place[near]
+        begin = self.start[place]
+        count, at = self.start[place + 1] - begin, coded.indices.to_numpy()
+        start, size = begin[at], count[at]
         return ragged_take(self.flat, start, size), np.concatenate([[0], np.cumsum(size)])[first]
 
 
