@@ -23,11 +23,12 @@ from lakeshore.llm.token_ids import ended_ids
 GROUP = 8192
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, id_bytes: int = 0) -> DataFrame:
     """Each document's ids, ended by ``end_id``, in pieces (doc_id, piece, start, length, ids_crc32).
 
     Only documents of more than ``capacity`` ids are cut; their first piece takes the remainder and
-    all others are full. A null text is empty and has its end id alone."""
+    all others are full. A null text is empty and has its end id alone. With ``id_bytes`` (2 or 4) the pieces
+    carry their ``ids`` too, as little-endian integers of that size; an id that doesn't fit is an error."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
             ids, at = ended_ids(part.column("text"), tokenizer, end_id)
@@ -39,12 +40,18 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
             start = np.maximum(end - capacity, 0)
             data = memoryview(ids).cast("B")
             crc = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip((at[row] + start).tolist(), (at[row] + end).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(end - start), pa.array(crc, pa.int64())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = {"doc_id": part.column("doc_id").take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(start),
+                       "length": pa.array(end - start), "ids_crc32": pa.array(crc, pa.int64())}
+            if id_bytes:
+                if len(ids) and int(ids.max()) >> 8 * id_bytes:
+                    raise ValueError(f"ids of this tokenizer don't fit {id_bytes} bytes")
+                # The pieces stand one after another, as their ids do.
+                bounds = np.append(0, np.cumsum(end - start)) * id_bytes
+                columns["ids"] = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids.astype(f"<u{id_bytes}"))])
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if id_bytes else ""))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,3 +126,14 @@ def pack(pieces: DataFrame, capacity: int = 2048, group: int = GROUP) -> DataFra
         closed = packed.where("not open").drop("open")
         done = closed if done is None else done.unionByName(closed)
         rest, before, turn = packed.where("open").select(*schema), bins, turn + 1
+
+
+def whole_sequences(packed: DataFrame) -> DataFrame:
+    """From packed pieces that carry their ids one row for each sequence, ready for training.
+
+    ``ids`` are those of all its pieces in order; ``doc_ids`` and ``lengths`` tell which document each stretch
+    comes from. A sequence has no more pieces than tokens, so none is large."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.reduce("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces")).select(
+        "sequence_id", "n_tokens", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"), joined.alias("ids"))
