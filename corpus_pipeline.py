@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.language import UNKNOWN, fit_languages, identify_languages
-from lakeshore.llm.packing import document_pieces, pack
+from lakeshore.llm.packing import document_pieces, pack, whole_sequences
 from lakeshore.llm.queries import tokenizer_file
 from lakeshore.llm.repeated_passages import remove_repeated_passages
 from lakeshore.llm.simhash import drop_near_duplicates
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their place in sequences of 2048 tokens."""
-    return pack(document_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0))
+    """Sequences of at most 2048 tokens with their ids (two bytes each) and the documents they come from."""
+    return whole_sequences(pack(document_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0, id_bytes=2)))
 
 
 STAGES = [
