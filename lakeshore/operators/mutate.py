@@ -87,7 +87,7 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Se
     Keys match null-safely. A source with several rows for one key is refused; ``check_keys=False``
     saves that pass where the source is known to have one row for each key. A left join keeps a hot
     target key splittable by adaptive skew handling (a full outer join is not); source rows to insert
-    are found against the target's distinct keys, which are pre-aggregated in each task.
+    are found against the target's keys that the source has too.
     """
     unknown = {c for clause in clauses for c in clause.values or ()} - set(target.columns)
     if unknown:
@@ -106,7 +106,9 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Se
     merged = chosen.select(*_clause_values(target, matching, lambda c: F.col(f"target.`{c}`")))
     if not inserting:
         return merged
-    known = target.select(*keys).distinct().alias("known")
+    # Only target keys that the source has matter; a small source is sent to the target's tasks for this.
+    known = target.alias("target").join(source.select(*keys).alias("source"), _same_keys("target", "source", keys), "left_semi")
+    known = known.select(*keys).distinct().alias("known")
     fresh = source.alias("source").join(known, _same_keys("source", "known", keys), "left_anti")
     fresh = _with_clause(fresh, inserting).where("_clause is not null")
     return merged.unionByName(fresh.select(*_clause_values(target, inserting, lambda c: F.lit(None))))
