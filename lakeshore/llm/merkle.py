@@ -1,9 +1,10 @@
 """Merkle fingerprints of texts: sections over paragraphs over phrases.
 
 Sections end at blank lines, paragraphs at line breaks. A phrase ends at a space that follows a
-punctuation mark or one of a few frequent letters, so where it ends depends on nothing but the text
-beside it, and an insertion changes only the phrase that it falls into. Each level's digest covers the digests below it, so equal roots mean equal texts, and
-going down where digests differ leads to the edited phrases. Only SQL functions are used.
+punctuation mark or one of a few letters, or after certain signs of scripts without spaces. So where it
+ends depends on nothing but the text beside it, and an insertion changes only the phrase that it falls into.
+Each level's digest covers the digests below it, so equal roots mean equal texts, and going down where
+digests differ leads to the edited phrases. Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.tables import without
 
-SECTION_END, LINE_END, PHRASE_END = r"(?<=\n\n)(?!\n)", r"(?<=\n)", r"(?<=[^\p{L}\p{N}\s] |[denst] )"
+#: Letters before a space that end a phrase: some of the Latin, Greek, Cyrillic, Arabic, Indic and Korean ones.
+WORD_ENDS = "denst\u03b1-\u03b7\u0430-\u0438\u0627-\u062f\u0915-\u0924\uac00-\ub0ff"
+#: Signs of scripts without spaces that end a phrase by themselves: their punctuation and some frequent characters.
+SIGNS = "\u3001\u3002\uff01\uff0c\uff1f\u306b-\u306f\u4e00-\u4eff\u0e01-\u0e07"
+SECTION_END, LINE_END = r"(?<=\n\n)(?!\n)", r"(?<=\n)"
+PHRASE_END = rf"(?<= )(?<=[^\p{{L}}\p{{N}}\s] |[{WORD_ENDS}] )|(?<=[{SIGNS}])"  # most places fail at the first look back
 
 
 def merkle_tree(text: Column) -> Column:

@@ -163,3 +163,15 @@ def test_text_without_cuts_keeps_its_bytes(docs):
     before = {r.doc_id: r.text for r in docs.collect()}
     after = remove_repeated_passages(docs, 13).where("n_removed = 0").collect()
     assert after and all(hashlib.md5((before[r.doc_id] or "").encode()).digest() == hashlib.md5((r.text or "").encode()).digest() for r in after)
+
+
+@pytest.mark.parametrize("letters, space", [("абвгдежзиклмнопрстуя", " "), ("的一是不了人我在有他这中大来上国个到说们为子和你地出道也时年得就那要下以生会自着去之过家学对可她里后小么心多天而能好都然没日于起还发成事只作当想看文无开手十用主行方又如前所本见经头面公同三已老从动两长", ""), ("αβγδεζηθικλμνοπρσ", " "), ("가나다라마바사아자차카타파하", " ")])
+def test_edited_texts_of_other_scripts_stay_alike(spark, letters, space):
+    random = np.random.default_rng(3)
+    text = space.join("".join(random.choice(list(letters), 4)) for _ in range(300))
+    other = space.join("".join(random.choice(list(letters), 4)) for _ in range(300))
+    cut = len(text) // 4
+    rows = add_merkle_trees(spark.createDataFrame([(0, text), (1, text[:-cut] + other[:cut]), (2, other)], "doc_id long, text string"))
+    a, b, c = (r.fingerprint for r in rows.orderBy("doc_id").collect())
+    near, far = spark.createDataFrame([(a, b), (a, c)], "a string, b string").select(likeness(F.col("a"), F.col("b")).alias("x")).collect()
+    assert near.x > 0.5 and far.x < 0.1
