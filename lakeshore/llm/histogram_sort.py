@@ -90,7 +90,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.001)
     total = keys.agg(F.sum("size")).first()[0] or 0
     target = as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
     pieces = -(-total // (shards * target)) or 1
-    cuts = splitters(keys, total, shards * pieces, int(tolerance * total / shards)) if total else np.zeros(shards - 1, np.int64)
+    near = min(int(tolerance * total / shards), target // 4)  # cuts within a shard must be fit for its parts too
+    cuts = splitters(keys, total, shards * pieces, near) if total else np.zeros(shards - 1, np.int64)
     rows = np.concatenate([[0], below(keys, cuts)[1]]) if len(cuts) else np.zeros(1, np.int64)
     before = rows - np.repeat(rows[::pieces], pieces)
 

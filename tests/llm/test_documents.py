@@ -9,9 +9,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakeshore.llm import quality_rules
+from lakeshore.llm import histogram_sort, quality_rules
 from lakeshore.llm.components import components
-from lakeshore.llm.histogram_sort import shard_by_bytes
+from lakeshore.llm.histogram_sort import shard_by_bytes, splitters
 from lakeshore.llm.merkle import add_merkle_trees, changed_phrases, likeness
 from lakeshore.llm.repeated_passages import remove_repeated_passages
 from lakeshore.llm.simhash import drop_near_duplicates, near_duplicates
@@ -34,6 +34,20 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
         assert sorted(part.slot) == list(range(len(part)))
 
 
+def test_parts_of_large_shards_stay_near_the_wanted_size(spark, monkeypatch):
+    """A shard of many parts: with a loose tolerance for shards, the cuts between parts stay close."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096b")
+    found = []
+    monkeypatch.setattr(histogram_sort, "splitters", lambda *a: found.append(a[3]) or splitters(*a))
+    try:
+        rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 40).cast("int")).alias("text"))
+        got = shard_by_bytes(rows, 2, tolerance=0.5).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert found == [1024] and got.groupby("shard").slot.apply(lambda s: sorted(s) == list(range(len(s)))).all()
+    assert abs(got.groupby("shard")["size"].sum().diff().iloc[1]) <= 2 * (1024 + 40)
+
+
 def test_shards_of_odd_and_empty_tables(docs, empty):
     got = shard_by_bytes(docs, 4).collect()
     assert len(got) == docs.count() and {r.size for r in got if r.text is None} == {1}
