@@ -40,13 +40,17 @@ def file_stats_wide(df: DataFrame, n: int = 32) -> DataFrame:
 
     ``df`` must read files directly (it uses ``_metadata.file_path``). The aggregate is partial per
     task, so each task ships one row per file it read.
+
+    Texts have no fixed size, and for their minimum alone Spark would sort all rows of a task by file. Beside a
+    collected value (here the file's size) it keeps one buffer per file instead, however many rows a file has.
     """
     cols = indexed_columns(df.schema, n)
-    aggs = [F.count(F.lit(1)).alias("num_records")]
+    aggs = [F.count(F.lit(1)).alias("num_records"), F.collect_set("_metadata.file_size").alias("_sizes")]
     for c in cols:
         aggs += [F.min(c).alias(MIN + c), F.max(c).alias(MAX + c),
                  F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(NULLS + c)]
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
+    stats = df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
+    return stats.where(F.size("_sizes") > 0).drop("_sizes")
 
 
 def _as_text(col: Column, dtype: T.DataType, session_tz: str) -> Column:

@@ -1,4 +1,4 @@
-from lakeshore.operators import medallion
+from lakeshore.operators import layout, medallion
 from lakeshore.plans import clickstream, shop
 from lakeshore.session import scratch_path
 from lakeshore.sources import files, writes
@@ -37,3 +37,8 @@ def test_delete_predicate_reaches_the_scan(spark, small):
     from lakeshore.plans import cases
     plan = plan_of(cases.delete_where(spark, small))
     assert "PushedFilters: [Or(" in plan
+
+
+def test_file_statistics_of_texts_need_no_sort(spark, small):
+    plan = plan_of(layout.file_stats_wide(shop.shop_events(spark, small)))
+    assert "HashAggregate" in plan and "Sort" not in plan
