@@ -42,3 +42,10 @@ def test_delete_predicate_reaches_the_scan(spark, small):
 def test_file_statistics_of_texts_need_no_sort(spark, small):
     plan = plan_of(layout.file_stats_wide(shop.shop_events(spark, small)))
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_stored_messages_hold_text_only_where_rejected(spark):
+    # Made-up payloads: one event, one that is no JSON.
+    rows = spark.createDataFrame([(bytearray(b'{"user_id": 1}'),), (bytearray(b"{oops"),)], "value binary")
+    stored = medallion.without_accepted_text(medallion.classify(rows)).select("_text", "_reason").collect()
+    assert sorted(map(tuple, stored), key=str) == [("{oops", "malformed"), (None, None)]
