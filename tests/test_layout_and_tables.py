@@ -57,6 +57,18 @@ def test_file_skipping_equals_full_scan(spark):
     assert report.files_skipped > 0
 
 
+def test_files_are_skipped_by_their_texts(spark):
+    rows = spark.range(2000).select(F.format_string("%04d", "id").alias("name"), F.when(F.col("id") >= 1000, F.col("id")).alias("n"))
+    root = scratch_path(spark, "skip-texts")
+    writes.write_table(rows.repartitionByRange(8, "name"), root)
+    stats = layout.collect_file_stats(spark, root)
+    assert "Sort" not in layout.file_stats_wide(spark.read.parquet(root))._jdf.queryExecution().executedPlan().toString()
+    bounds = stats.agg(F.min("min__name"), F.max("max__name"), F.sum("nulls__n"), F.sum("num_records")).first()
+    assert tuple(bounds) == ("0000", "1999", 1000, 2000)
+    report = layout.skip_files(spark, root, [("name", ">=", "1990")])
+    assert (report.rows.count(), report.files_opened) == (10, 1)
+
+
 def test_soft_delete_purge_and_stats(spark):
     rows = spark.range(100).select(F.col("id").cast("int").alias("id"), (F.col("id") % 10).alias("g"))
     root = scratch_path(spark, "soft")
